@@ -6,9 +6,11 @@ audits, where repeats must count) or on the distinct rows (analytics, where
 an identical repeated row must count once).
 
 Removing repeats uses the table key, since rows equal in their key are
-copies.  Tables that are joined on ``order_id`` are clustered by
-``order_id`` while they are deduplicated, so the deduplicating shuffle is
-also the one the later join needs and Spark adds no second exchange.
+copies.  ``dropDuplicates`` keeps Spark's map-side partial aggregation, so
+copies collapse inside each input partition before the shuffle: even a row
+repeated so often that its copies make up a third of the table reaches the
+reducer as one row per map task.  Deduplicating ``market_orders`` on
+``order_id`` leaves it hash-partitioned by the key its joins use.
 """
 
 from __future__ import annotations
@@ -19,16 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketlens.sources import schemas
 
-# Columns each table is clustered by while repeated rows are removed.  The
-# child tables of an order are clustered by order_id, the key of their joins.
-_CLUSTER_BY: dict[str, tuple[str, ...]] = {
-    "market_orders": ("order_id",),
-    "order_items": ("order_id",),
-    "order_payments": ("order_id",),
-    "order_reviews": ("order_id",),
-    "customers": ("customer_id",),
-}
-
 # Tables whose key is unique in the stored data need no deduplication.
 _UNIQUE = {"products", "sellers", "category_translation"}
 
@@ -50,9 +42,6 @@ def distinct_rows(name: str, df: DataFrame) -> DataFrame:
         return df.distinct()
     if name in _UNIQUE:
         return df
-    cluster = _CLUSTER_BY.get(name)
-    if cluster and tuple(cluster) != tuple(key):
-        df = df.repartition(*cluster)
     return df.dropDuplicates(list(key))
 
 
