@@ -39,8 +39,10 @@ def mean_days(micros: Column | str, scale: int) -> Column:
 
 
 def month_label(ts: Column | str) -> Column:
-    """Calendar month as text ``YYYY-MM``."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """Calendar month as text ``YYYY-MM``, read from the wall-clock fields
+    (no time zone conversion)."""
+    c = _col(ts)
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
 
 
 def month_start(ts: Column | str) -> Column:
@@ -53,6 +55,11 @@ def weekday_number(ts: Column | str) -> Column:
     return F.dayofweek(_col(ts)) - 1
 
 
+# English day names, Sunday first, as ``dayofweek`` numbers them (1..7).
+DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def weekday_name(ts: Column | str) -> Column:
     """English day name right-padded with spaces to 9 characters."""
-    return F.rpad(F.date_format(_col(ts), "EEEE"), 9, " ")
+    names = F.array(*[F.lit(n) for n in DAY_NAMES])
+    return F.rpad(F.element_at(names, F.dayofweek(_col(ts))), 9, " ")
