@@ -149,24 +149,55 @@ def weighted_prefix(
 def value_ranks(
     df: DataFrame, value: str, name: str, descending: bool = False, nulls_first: bool = False
 ) -> DataFrame:
-    """Add ``name``: the SQL ``rank()`` of ``value`` over all rows.
+    """Add ``name``: the SQL ``rank()`` of ``value`` over all rows."""
+    return value_ranks_many(df, [(value, name, descending, nulls_first)])
 
+
+def value_ranks_many(
+    df: DataFrame, specs: Sequence[tuple[str, str, bool, bool]]
+) -> DataFrame:
+    """Add SQL ``rank()`` columns for several numeric values in one pass.
+
+    Each spec is ``(value column, rank column, descending, nulls_first)``.
     Rows with equal values share a rank and the next value skips ahead.  The
     rank of a value is one plus the number of rows ordered before it, taken
-    from a table of counts per distinct value, so no window holds all rows.
+    from counts per distinct value; the count tables of all specs are ordered
+    together (spec number first), so one range pass serves every rank.
     NULLs sort first or last as asked and compare equal to each other.
     """
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    if nulls_first:
-        order = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_first()
-    else:
-        order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ml_c"))
-    ranked = weighted_prefix(counts, [order], "_ml_c", "_ml_upto")
-    ranks = ranked.select(
-        F.col(value).alias("_ml_v"), (F.col("_ml_upto") - F.col("_ml_c") + 1).cast("int").alias(name)
+    parts = []
+    for i, (value, _, descending, nulls_first) in enumerate(specs):
+        v = F.col(value).cast("decimal(38,10)")
+        parts.append(
+            df.groupBy(v.alias("_ml_v"))
+            .agg(F.count(F.lit(1)).alias("_ml_c"))
+            .select(
+                F.lit(i).alias("_ml_kind"),
+                F.when(F.col("_ml_v").isNull(), F.lit(0 if nulls_first else 2))
+                .otherwise(F.lit(1))
+                .alias("_ml_null"),
+                (-F.col("_ml_v") if descending else F.col("_ml_v")).alias("_ml_key"),
+                "_ml_v",
+                "_ml_c",
+            )
+        )
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    order = [F.col("_ml_kind").asc(), F.col("_ml_null").asc(), F.col("_ml_key").asc_nulls_first()]
+    ranked = weighted_prefix(counts, order, "_ml_c", "_ml_upto", total="_ml_all")
+    # Every spec counts all rows of ``df``, so spec i starts after i * n rows.
+    n = (F.col("_ml_all") / F.lit(len(specs))).cast("long")
+    ranked = ranked.select(
+        "_ml_kind",
+        "_ml_v",
+        (F.col("_ml_upto") - F.col("_ml_c") - F.col("_ml_kind") * n + 1).cast("int").alias("_ml_rank"),
     )
-    return df.join(ranks, df[value].eqNullSafe(ranks["_ml_v"])).drop("_ml_v")
+    out = df
+    for i, (value, name, _, _) in enumerate(specs):
+        r = ranked.where(F.col("_ml_kind") == i).select(F.col("_ml_v"), F.col("_ml_rank").alias(name))
+        out = out.join(r, out[value].cast("decimal(38,10)").eqNullSafe(r["_ml_v"])).drop("_ml_v")
+    return out
 
 
 def continuous_percentiles(

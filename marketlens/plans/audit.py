@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import dates, exact, labels
+from marketlens.operators.ordering import stable
 from marketlens.operators.profiling import count_where, one_row
 from marketlens.plans import sqltext as q
 from marketlens.plans.customers import AS_OF_SQL, reporting_date
@@ -143,7 +144,12 @@ def state_median_scores(audit: DataFrame) -> DataFrame:
 
 def backfill(audit: DataFrame) -> DataFrame:
     """Fill NULL scores with the state median (states compare exactly;
-    rows with a NULL state, or in a state without scores, stay NULL)."""
+    rows with a NULL state, or in a state without scores, stay NULL).
+
+    The audit is read twice (medians, then the fill), so it is materialised
+    once in the checkpoint folder rather than derived twice from the tables.
+    """
+    audit = stable(audit)
     med = state_median_scores(audit)
     return audit.join(med, "customer_state", "left").select(
         *[

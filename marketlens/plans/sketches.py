@@ -14,10 +14,10 @@ from marketlens.functions import dates
 from marketlens.plans.customers import PERSON, delivered_people
 from marketlens.sources.tables import Marketplace, query_job
 
-# Relative standard deviation of the distinct-count sketch.  0.005 gives
-# 2^16 registers (about 48 KB per group) and a standard error near 0.4%,
-# so a 2% error bound is five standard errors away.
-PEOPLE_RSD = 0.005
+# Log2 of the distinct-count sketch size.  2^16 slots give a relative
+# standard error near 0.4%, so a 2% error bound is five standard errors
+# away; small groups are counted exactly before the sketch fills.
+PEOPLE_LG_K = 16
 
 # Accuracy of the percentile sketch: the rank error is at most n / accuracy.
 PRICE_ACCURACY = 10_000
@@ -25,9 +25,14 @@ PRICE_FRACTIONS = (0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 @query_job
-def monthly_unique_customers_approx(t: Marketplace, rsd: float = PEOPLE_RSD) -> DataFrame:
+def monthly_unique_customers_approx(t: Marketplace, lg_k: int = PEOPLE_LG_K) -> DataFrame:
     """Per purchase month of delivered orders: exact distinct orders and an
-    approximate count of distinct people (HyperLogLog++)."""
+    approximate count of distinct people from a HyperLogLog sketch.
+
+    The sketch is a compact binary buffer per month that partial
+    aggregation merges across partitions; unlike a register-per-column
+    buffer, its size does not grow the generated code.
+    """
     rows = delivered_people(t).select(
         "order_id", PERSON, dates.month_label("order_purchase_timestamp").alias("month")
     )
@@ -35,7 +40,7 @@ def monthly_unique_customers_approx(t: Marketplace, rsd: float = PEOPLE_RSD) ->
         rows.groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
-            F.approx_count_distinct(PERSON, rsd).cast("double").alias("approx_people"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, lg_k)).cast("double").alias("approx_people"),
         )
         .orderBy("month")
     )

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,12 +143,12 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise ValueError(f"table {name}: stored columns {got} differ from the declared {want}")
 
 
-def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into (stored rows, quarantined rows with rules).
+def flag_rows(name: str, df: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` with ``_ml_rules``: the rules each breaks.
 
-    A row is quarantined when its key has a NULL part, when its key is
-    shared by rows that differ, when ``review_score`` is outside 1..5, or
-    when a non-NULL customer or seller state is not two characters.
+    A row breaks a rule when its key has a NULL part, when its key is shared
+    by rows that differ, when ``review_score`` is outside 1..5, or when a
+    non-NULL customer or seller state is not two characters.
     """
     _, key = schemas.TABLES[name]
     rows = df.distinct()
@@ -164,14 +166,18 @@ def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         if col in df.columns:
             checks.append((f"{col}_length", F.col(col).isNotNull() & (F.length(col) != 2)))
     if not checks:
-        return rows, rows.limit(0).withColumn("_ml_rules", F.array().cast("array<string>"))
+        return rows.withColumn("_ml_rules", F.array().cast("array<string>"))
     broken = F.filter(
         F.array(*[F.when(c, F.lit(rule)) for rule, c in checks]), lambda x: x.isNotNull()
     )
-    flagged = rows.withColumn("_ml_rules", broken)
-    data_cols = df.columns
-    good = flagged.where(F.size("_ml_rules") == 0).select(*data_cols)
-    bad = flagged.where(F.size("_ml_rules") > 0).select(*data_cols, "_ml_rules")
+    return rows.withColumn("_ml_rules", broken).select(*df.columns, "_ml_rules")
+
+
+def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split distinct rows into (stored rows, quarantined rows with rules)."""
+    flagged = flag_rows(name, df)
+    good = flagged.where(F.size("_ml_rules") == 0).select(*df.columns)
+    bad = flagged.where(F.size("_ml_rules") > 0)
     return good, bad
 
 
@@ -195,10 +201,15 @@ def warehouse_load(spark: SparkSession, path: str, target: str | None = None) ->
     for name in schemas.TABLES:
         check_schema(spark, path, name)
     target = target or output_root(spark, "warehouse", path)
-    quarantined, reports = [], []
+    quarantined, reports, kept = [], [], []
     for name, (schema, _) in schemas.TABLES.items():
         raw = read_table(spark, path, name)
-        good, bad = validate_table(name, raw)
+        # Flag each table once; the stored and the quarantined rows are both
+        # read from the persisted result instead of validating twice.
+        flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(flagged)
+        good = flagged.where(F.size("_ml_rules") == 0).select(*raw.columns)
+        bad = flagged.where(F.size("_ml_rules") > 0)
         stored = VersionedTable(spark, f"{target}/{name}", schema).write(good)
         bad_rows = bad.select(
             F.lit(name).alias("table_name"),
@@ -210,6 +221,8 @@ def warehouse_load(spark: SparkSession, path: str, target: str | None = None) ->
     q_table = VersionedTable(spark, f"{target}/quarantine", QUARANTINE).write(
         reduce(DataFrame.unionByName, quarantined)
     )
+    for flagged in kept:
+        flagged.unpersist()
     q_counts = q_table.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     counts = reduce(
         DataFrame.unionByName,
