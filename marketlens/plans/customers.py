@@ -11,13 +11,14 @@ of them (almost everyone has exactly one order).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import dates, exact
 from marketlens.functions.exact import DAY_MICROS
-from marketlens.functions.labels import rfm_segment
+from marketlens.functions.labels import SEGMENT_RULES, SegmentRule, rfm_segment
 from marketlens.operators.ordering import continuous_percentiles, global_ntile, stable
 from marketlens.operators.profiling import count_where, one_row
 from marketlens.plans import sqltext as q
@@ -84,7 +85,7 @@ def score_rfm(m: DataFrame, keys: list[str], tiles: int = 5) -> DataFrame:
     return global_ntile(m, [F.col("monetary_value").asc(), *_tie(keys)], tiles, "m_score")
 
 
-def _labelled(m: DataFrame, keys: list[str]) -> DataFrame:
+def _labelled(m: DataFrame, keys: list[str], rules: Sequence[SegmentRule] = SEGMENT_RULES) -> DataFrame:
     return m.select(
         *keys,
         "frequency",
@@ -94,26 +95,28 @@ def _labelled(m: DataFrame, keys: list[str]) -> DataFrame:
         "f_score",
         "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).alias("rfm_total"),
-        rfm_segment("r_score", "f_score", "m_score").alias("customer_segment"),
+        rfm_segment("r_score", "f_score", "m_score", rules).alias("customer_segment"),
     )
 
 
 @query_job
-def rfm_scores(t: Marketplace, as_of=None, tiles: int = 5) -> DataFrame:
+def rfm_scores(
+    t: Marketplace, as_of=None, tiles: int = 5, rules: Sequence[SegmentRule] = SEGMENT_RULES
+) -> DataFrame:
     """RFM per person and state over delivered items, scored in quintiles
-    and labelled with a segment, highest total first."""
+    and labelled with the first matching segment rule, highest total first."""
     keys = [PERSON, STATE]
-    return _labelled(score_rfm(rfm_metrics(t, keys, as_of), keys, tiles), keys).orderBy(
+    return _labelled(score_rfm(rfm_metrics(t, keys, as_of), keys, tiles), keys, rules).orderBy(
         F.col("rfm_total").desc(), PERSON, STATE
     )
 
 
 @query_job
-def customer_segments(t: Marketplace, as_of=None) -> DataFrame:
+def customer_segments(t: Marketplace, as_of=None, rules: Sequence[SegmentRule] = SEGMENT_RULES) -> DataFrame:
     """The customer segment mart: ``rfm_scores`` without the total, one row
     per person and state."""
     keys = [PERSON, STATE]
-    return _labelled(score_rfm(rfm_metrics(t, keys, as_of), keys), keys).drop("rfm_total")
+    return _labelled(score_rfm(rfm_metrics(t, keys, as_of), keys), keys, rules).drop("rfm_total")
 
 
 def _rfm_sql(keys: str, tie: str, f_score: str | None = None, m_value: str = "monetary_value") -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import dates, labels
 from marketlens.plans import sqltext as q
 from marketlens.plans.customers import cohort_retention_mart, customer_segments
+from marketlens.plans.audit import first_review_scores
 from marketlens.plans.revenue import english_category
 from marketlens.sources.tables import Marketplace, query_job
 
@@ -26,15 +27,23 @@ MART_COLUMNS = (
 
 
 @query_job
-def order_master(t: Marketplace) -> DataFrame:
+def order_master(t: Marketplace, one_review_per_order: bool = False) -> DataFrame:
     """One row per order item and matching review, any order status, with
-    customer, product category, seller and delivery status."""
+    customer, product category, seller and delivery status.
+
+    With ``one_review_per_order`` each item joins only its order's earliest
+    review (then lowest review id), so a second review no longer repeats the
+    item's revenue.
+    """
     orders = t.distinct(
         "market_orders", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
     )
     items = t.distinct("order_items", "product_id", "seller_id", "price", "freight_value")
-    reviews = t.distinct("order_reviews", "review_score").select("order_id", "review_score")
+    if one_review_per_order:
+        reviews = first_review_scores(t)
+    else:
+        reviews = t.distinct("order_reviews", "review_score").select("order_id", "review_score")
     people = t.distinct("customers", "customer_unique_id", "customer_state", "customer_city")
     rows = (
         items.join(orders, "order_id")

@@ -170,14 +170,15 @@ def _reviews_per_order(t: Marketplace) -> DataFrame:
 
 
 @query_job
-def category_pareto(t: Marketplace) -> DataFrame:
+def category_pareto(t: Marketplace, one_review_per_order: bool = False) -> DataFrame:
     """Delivered revenue per English category, largest first, with share
     and running share.
 
     Each item is joined to its order's reviews, so an item of an order with
     two reviews counts twice.  The reviews are summed per order first and the
     item is weighted by their number, which gives the same sums without
-    multiplying rows.
+    multiplying rows.  With ``one_review_per_order`` every item counts once
+    and the score is its order's mean review score.
     """
     items = t.distinct("order_items", "product_id", "price")
     orders = delivered_orders(t).select("order_id")
@@ -187,7 +188,7 @@ def category_pareto(t: Marketplace) -> DataFrame:
         .join(english_category(t), "product_id")
         .join(reviews, "order_id", "left")
     )
-    weight = F.greatest(F.coalesce(F.col("n_reviews"), F.lit(0)), F.lit(1))
+    weight = F.lit(1) if one_review_per_order else F.greatest(F.coalesce(F.col("n_reviews"), F.lit(0)), F.lit(1))
     grouped = rows.groupBy("category").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.sum(F.col("price") * weight).alias("gross_revenue"),
