@@ -76,18 +76,26 @@ def _tie(keys: list[str]) -> list[Column]:
     return [F.col(k).asc() for k in keys]
 
 
-def score_rfm(m: DataFrame, keys: list[str], tiles: int = 5) -> DataFrame:
+def score_rfm(m: DataFrame, keys: list[str], tiles: int = 5, materialise: bool = True) -> DataFrame:
     """Add quintile scores: recency descending, frequency and monetary
-    ascending, ties by ``keys``; 5 is best."""
-    m = stable(m)
+    ascending, ties by ``keys``; 5 is best.
+
+    ``m`` is read once per score, so it is first materialised in the
+    checkpoint folder unless it is already cheap to read again.
+    """
+    if materialise:
+        m = stable(m)
     m = global_ntile(m, [F.col("recency_days").desc(), *_tie(keys)], tiles, "r_score")
     m = global_ntile(m, [F.col("frequency").asc(), *_tie(keys)], tiles, "f_score")
     return global_ntile(m, [F.col("monetary_value").asc(), *_tie(keys)], tiles, "m_score")
 
 
-def _labelled(m: DataFrame, keys: list[str], rules: Sequence[SegmentRule] = SEGMENT_RULES) -> DataFrame:
+def _labelled(
+    m: DataFrame, keys: list[str], rules: Sequence[SegmentRule] = SEGMENT_RULES, extra: Sequence[str] = ()
+) -> DataFrame:
     return m.select(
         *keys,
+        *extra,
         "frequency",
         "monetary_value",
         "recency_days",
@@ -444,20 +452,25 @@ WHERE orders_per_customer <= 10 GROUP BY 1 ORDER BY 1
 def customer_360(t: Marketplace, as_of=None) -> DataFrame:
     """One row per person with a delivered order: cohort, first and last
     purchase, orders, spend, days to the second purchase, spend decile and
-    RFM segment (scored per person), for customer-level targeting."""
+    RFM segment (scored per person), for customer-level targeting.
+
+    Spend deciles and RFM scores are cut from one materialised per-person
+    table (spend is the RFM monetary value), so the joins behind it run once.
+    """
     p = first_two_purchases(t)
-    deciles = person_deciles(t).select(PERSON, "spend", "decile")
-    segments = person_segments(t, as_of).select(PERSON, "customer_segment")
+    keys = [PERSON]
+    m = stable(rfm_metrics(t, keys, as_of))
+    m = global_ntile(m, [F.col("monetary_value").asc(), F.col(PERSON).asc()], 10, "decile")
+    scored = _labelled(score_rfm(m, keys, materialise=False), keys, extra=["decile"])
     return (
-        p.join(deciles, PERSON, "left")
-        .join(segments, PERSON, "left")
+        p.join(scored, PERSON, "left")
         .select(
             PERSON,
             dates.month_start("first_purchase").alias("cohort"),
             "first_purchase",
             "last_purchase",
             "delivered_orders",
-            F.coalesce(F.col("spend"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
+            F.coalesce(F.col("monetary_value"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
             dates.days_between("first_purchase", "second_purchase", 1).cast("decimal(20,1)").alias("days_to_repeat"),
             "decile",
             "customer_segment",

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -188,40 +189,43 @@ QUARANTINE = schemas.T.StructType([
 ])
 
 
-def warehouse_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+def _load_one(spark: SparkSession, path: str, target: str, name: str):
+    """Validate and store one table; returns (raw, stored, quarantined, flagged)."""
+    schema, _ = schemas.TABLES[name]
+    raw = read_table(spark, path, name)
+    # Flag the table once; the stored and the quarantined rows are both read
+    # from the persisted result instead of validating twice.
+    flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
+    good = flagged.where(F.size("_ml_rules") == 0).select(*raw.columns)
+    stored = VersionedTable(spark, f"{target}/{name}", schema).write(good)
+    bad = flagged.where(F.size("_ml_rules") > 0).select(
+        F.lit(name).alias("table_name"),
+        F.array_join("_ml_rules", ",").alias("rule"),
+        F.to_json(F.struct(*raw.columns)).alias("row"),
+    )
+    return raw, stored, bad, flagged
+
+
+def warehouse_load(spark: SparkSession, path: str, target: str | None = None, parallel: int = 4) -> DataFrame:
     """Load, validate and store the nine tables under ``path``.
 
     Every table's columns and types are checked before anything is
     written, so a mismatch stores nothing.  Each table is then stored as a
     new committed version under ``target/<table>``, with quarantined rows
     (table name, broken rules, the row as JSON) under
-    ``target/quarantine``.  Returns rows read, stored and quarantined per
-    table.
+    ``target/quarantine``.  The tables are independent, so up to
+    ``parallel`` of them are submitted to the cluster at once.  Returns rows
+    read, stored and quarantined per table.
     """
     for name in schemas.TABLES:
         check_schema(spark, path, name)
     target = target or output_root(spark, "warehouse", path)
-    quarantined, reports, kept = [], [], []
-    for name, (schema, _) in schemas.TABLES.items():
-        raw = read_table(spark, path, name)
-        # Flag each table once; the stored and the quarantined rows are both
-        # read from the persisted result instead of validating twice.
-        flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(flagged)
-        good = flagged.where(F.size("_ml_rules") == 0).select(*raw.columns)
-        bad = flagged.where(F.size("_ml_rules") > 0)
-        stored = VersionedTable(spark, f"{target}/{name}", schema).write(good)
-        bad_rows = bad.select(
-            F.lit(name).alias("table_name"),
-            F.array_join("_ml_rules", ",").alias("rule"),
-            F.to_json(F.struct(*raw.columns)).alias("row"),
-        )
-        quarantined.append(bad_rows)
-        reports.append((name, raw, stored))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        loaded = dict(zip(schemas.TABLES, pool.map(lambda n: _load_one(spark, path, target, n), schemas.TABLES)))
     q_table = VersionedTable(spark, f"{target}/quarantine", QUARANTINE).write(
-        reduce(DataFrame.unionByName, quarantined)
+        reduce(DataFrame.unionByName, [bad for _, _, bad, _ in loaded.values()])
     )
-    for flagged in kept:
+    for _, _, _, flagged in loaded.values():
         flagged.unpersist()
     q_counts = q_table.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     counts = reduce(
@@ -231,7 +235,7 @@ def warehouse_load(spark: SparkSession, path: str, target: str | None = None) ->
                 raw.agg(F.count(F.lit(1)).alias("rows_read")),
                 stored.agg(F.count(F.lit(1)).alias("rows_stored")),
             ).select(F.lit(name).alias("table_name"), "rows_read", "rows_stored")
-            for name, raw, stored in reports
+            for name, (raw, stored, _, _) in loaded.items()
         ],
     )
     return counts.join(q_counts, "table_name", "left").select(
@@ -273,20 +277,28 @@ MART_NAMES = ("order_master", "customer_segments", "cohort_retention")
 def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
     """Build the three marts from the tables under ``path``, store each as
     a new committed snapshot under ``target/<mart>``, register each by name
-    as a temporary view of the stored snapshot, and return rows per mart."""
+    as a temporary view of the stored snapshot, and return rows per mart.
+    The three marts are independent and are built concurrently."""
     t = Marketplace.from_path(spark, path)
     target = target or output_root(spark, "marts", path)
-    built = {
-        "order_master": order_master(t),
-        "customer_segments": customer_segments(t, as_of),
-        "cohort_retention": cohort_retention_mart(t),
+    builders = {
+        "order_master": lambda: order_master(t),
+        "customer_segments": lambda: customer_segments(t, as_of),
+        "cohort_retention": lambda: cohort_retention_mart(t),
     }
+
+    def publish(name: str) -> DataFrame:
+        df = builders[name]()
+        return VersionedTable(spark, f"{target}/{name}", df.schema).write(df)
+
+    with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
+        stored = dict(zip(MART_NAMES, pool.map(publish, MART_NAMES)))
     counts = []
     for name in MART_NAMES:
-        df = built[name]
-        stored = VersionedTable(spark, f"{target}/{name}", df.schema).write(df)
-        stored.createOrReplaceTempView(name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count"))
+        stored[name].createOrReplaceTempView(name)
+        counts.append(
+            stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count")
+        )
     return reduce(DataFrame.unionByName, counts)
 
 
