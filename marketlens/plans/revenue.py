@@ -1,9 +1,10 @@
 """Revenue trends: monthly revenue, weekday pattern, category revenue.
 
 Revenue is the sum of item prices (freight excluded) over items of orders
-whose status is exactly ``delivered``.  Items are first summed per order -
-they are clustered by ``order_id`` already, so this needs no shuffle - and
-then joined to the orders on ``order_id``.
+whose status is exactly ``delivered``.  Items are first summed per order
+(with map-side partial sums) and then joined to the orders on ``order_id``,
+the key the deduplicated orders are already partitioned by, so the join
+moves one row per order rather than one per item.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import dates, exact
-from marketlens.operators.profiling import one_row
 from marketlens.functions.labels import is_delivered
+from marketlens.operators.profiling import one_row
 from marketlens.plans import sqltext as q
 from marketlens.sources.tables import Marketplace, query_job
 

@@ -57,7 +57,23 @@ def _snapshot_sink(folder: str, schema: StructType):
     return write
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    Deduplication without a watermark keeps one entry per distinct key; the
+    RocksDB store holds that on local disk with bounded memory and snapshots
+    it into the checkpoint, where the default store keeps it all in memory.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) in (None, ""):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _run(df: DataFrame, sink, checkpoint: str, mode: str = "complete") -> None:
+    prefer_rocksdb_state(df.sparkSession)
     query = (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
