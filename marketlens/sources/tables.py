@@ -5,12 +5,13 @@ decides per table whether it works on the rows as given (profiling and
 audits, where repeats must count) or on the distinct rows (analytics, where
 an identical repeated row must count once).
 
-Removing repeats uses the table key, since rows equal in their key are
-copies.  ``dropDuplicates`` keeps Spark's map-side partial aggregation, so
-copies collapse inside each input partition before the shuffle: even a row
-repeated so often that its copies make up a third of the table reaches the
-reducer as one row per map task.  Deduplicating ``market_orders`` on
-``order_id`` leaves it hash-partitioned by the key its joins use.
+Rows equal in their key are copies.  Both ways of removing them used here
+(``dropDuplicates`` on the key, ``distinct`` over the projected columns) keep
+Spark's map-side partial aggregation, so copies collapse inside each input
+partition before the shuffle: even a row repeated so often that its copies
+make up a third of the table reaches the reducers as one row per map task.
+Orders and customers are deduplicated on their key, which leaves them
+hash-partitioned by the key their joins use.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ from marketlens.sources import schemas
 # Tables whose key is unique in the stored data need no deduplication.
 _UNIQUE = {"products", "sellers", "category_translation"}
 
+# Tables deduplicated on their key, so the result comes out hash-partitioned
+# by the key their joins use.  Other tables use a hash ``distinct`` over the
+# projected columns, which aggregates faster than keeping the first value of
+# each string column and whose partitioning is not reused anyway.
+_BY_KEY = {"market_orders", "customers"}
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``<path>/<name>.parquet`` with the table's declared schema."""
@@ -34,15 +41,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def distinct_rows(name: str, df: DataFrame) -> DataFrame:
     """Remove identical repeated rows of one table, keeping one copy.
 
-    Keyed tables deduplicate on the key; the key-less geolocation table on
-    all columns.
+    Rows equal in the key are copies, so keeping one row per key and
+    keeping one row per distinct value of all (projected) columns agree.
     """
     _, key = schemas.TABLES[name]
     if key is None:
         return df.distinct()
     if name in _UNIQUE:
         return df
-    return df.dropDuplicates(list(key))
+    if name in _BY_KEY:
+        return df.dropDuplicates(list(key))
+    return df.distinct()
 
 
 class Marketplace:
