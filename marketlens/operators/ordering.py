@@ -16,7 +16,7 @@ the same results with the work spread over the cluster:
 
 Checkpoints go to the session's checkpoint folder (``spark.checkpoint.dir``
 or ``SparkContext.setCheckpointDir``), which on a cluster must be shared
-storage.
+storage; see ``ensure_checkpoint_dir`` for the fallback when none is set.
 """
 
 from __future__ import annotations
@@ -35,20 +35,23 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails when none is configured."""
+    """The session's checkpoint folder.
+
+    Uses the folder already set on the SparkContext, else
+    ``spark.checkpoint.dir``; only when neither is set does it set one, a
+    ``_checkpoints`` folder under ``spark.sql.warehouse.dir``, the storage
+    the session keeps its tables in (shared storage on a cluster).
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir (or "
-        "SparkContext.setCheckpointDir) to shared storage before running "
-        "queries that order rows globally."
-    )
+    if not conf:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        conf = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
 
 
 def stable(df: DataFrame) -> DataFrame:
