@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.exact import fraction
+from marketlens.functions import dates
+from marketlens.functions.exact import DAY_MICROS, fraction
 from marketlens.functions.labels import MART_LATE, MART_ON_TIME
 from marketlens.operators.profiling import count_where
+from marketlens.plans import sqltext as q
 from marketlens.plans.customers import (
     COHORT_RETENTION_MART_SQL,
     CUSTOMER_SEGMENTS_SQL,
@@ -26,6 +28,8 @@ from marketlens.plans.marts import ORDER_MASTER_SQL, order_master
 from marketlens.sources.tables import Marketplace, query_job
 
 _MART = f"WITH m AS ({ORDER_MASTER_SQL})\n"
+_US = q.micros("order_purchase_timestamp", "order_delivered_customer_date")
+_MEAN_DAYS = f"CAST(sum({_US}) AS DOUBLE) / nullif(count({_US}) * {q.DAY_MICROS}.0, 0)"
 _SEG = f"WITH s AS ({CUSTOMER_SEGMENTS_SQL})\n"
 
 
@@ -33,6 +37,14 @@ def _mean_double(c: str):
     return fraction(F.sum(c), F.count(c))
 
 
+def _mean_delivery_days():
+    """Mean delivery days of mart rows with a delivery date, from the exact
+    sum of elapsed microseconds divided once, so the result does not depend
+    on the order rows are added in."""
+    us = dates.elapsed_micros("order_purchase_timestamp", "order_delivered_customer_date")
+    return fraction(F.sum(us.cast("decimal(38,0)")), F.count(us) * F.lit(DAY_MICROS))
+
+
 def revenue_kpis_of(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Gross, freight and net revenue, orders, people, average order value
     and freight share over mart rows, optionally per ``by`` columns."""
@@ -183,7 +195,7 @@ def operations_kpis_of(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         count_where(status == F.lit(MART_ON_TIME)).alias("_on_time"),
         F.count(F.lit(1)).alias("_rows"),
         F.countDistinct("seller_id").alias("active_sellers"),
-        _mean_double("actual_delivery_days").alias("avg_delivery_days"),
+        _mean_delivery_days().alias("avg_delivery_days"),
         _mean_double("review_score").alias("avg_review_score"),
     )
     return agg.select(
@@ -203,9 +215,9 @@ def operations_kpis(t: Marketplace) -> DataFrame:
     return operations_kpis_of(order_master(t))
 
 
-OPERATIONS_KPIS_SQL = _MART + """
+OPERATIONS_KPIS_SQL = _MART + f"""
 SELECT CAST(count(*) FILTER (WHERE delivery_status = 'Late') AS DOUBLE) / nullif(count(*), 0) AS late_delivery_rate,
-       count(DISTINCT seller_id) AS active_sellers, avg(actual_delivery_days) AS avg_delivery_days,
+       count(DISTINCT seller_id) AS active_sellers, {_MEAN_DAYS} AS avg_delivery_days,
        CAST(count(*) FILTER (WHERE delivery_status = 'On Time') AS DOUBLE) / nullif(count(*), 0) AS on_time_rate,
        avg(review_score) AS avg_review_score, count(*) FILTER (WHERE delivery_status = 'Late') AS late_rows
 FROM m
@@ -233,7 +245,7 @@ def state_delivery_kpis(t: Marketplace) -> DataFrame:
     """Per customer state: mean delivery days and late rate over mart rows,
     highest late rate first."""
     agg = order_master(t).groupBy("customer_state").agg(
-        _mean_double("actual_delivery_days").alias("avg_delivery_days"),
+        _mean_delivery_days().alias("avg_delivery_days"),
         count_where(F.col("delivery_status") == F.lit(MART_LATE)).alias("_late"),
         F.count(F.lit(1)).alias("_rows"),
     )
@@ -242,8 +254,8 @@ def state_delivery_kpis(t: Marketplace) -> DataFrame:
     ).orderBy(F.col("late_rate").desc(), F.col("customer_state").asc())
 
 
-STATE_DELIVERY_KPIS_SQL = _MART + """
-SELECT customer_state, avg(actual_delivery_days) AS avg_delivery_days,
+STATE_DELIVERY_KPIS_SQL = _MART + f"""
+SELECT customer_state, {_MEAN_DAYS} AS avg_delivery_days,
        CAST(count(*) FILTER (WHERE delivery_status = 'Late') AS DOUBLE) / count(*) AS late_rate
 FROM m GROUP BY customer_state ORDER BY late_rate DESC, customer_state
 """
