@@ -128,6 +128,46 @@ def global_ntile(
     return ranked.withColumn(name, tile_of(pos, n, k)).drop(pos, n)
 
 
+def global_ntiles(
+    df: DataFrame, keys: Sequence[str], specs: Sequence[tuple[str, str, bool, int]]
+) -> DataFrame:
+    """Add several ``ntile`` columns, each over its own numeric order, in one
+    range pass.
+
+    Each spec is ``(tile column, value column, descending, tiles)``; ties are
+    broken by ``keys`` ascending, which must identify a row.  The orderings
+    are stacked as one narrow table (spec number, value, keys), ordered
+    once, and the tiles are pivoted back per key - one sort of the stacked
+    keys instead of one full sort of ``df`` per tile.  ``ntile`` puts NULLs
+    first in ascending and last in descending order, as SQL does.
+    """
+    parts = []
+    for i, (_, value, descending, _) in enumerate(specs):
+        v = F.col(value).cast("decimal(38,10)")
+        null_rank = F.when(v.isNull(), F.lit(2 if descending else 0)).otherwise(F.lit(1))
+        parts.append(
+            df.select(
+                *keys,
+                F.lit(i).alias("_ml_kind"),
+                null_rank.alias("_ml_null"),
+                (-v if descending else v).alias("_ml_v"),
+            )
+        )
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    order = [F.col("_ml_kind").asc(), F.col("_ml_null").asc(), F.col("_ml_v").asc(), *[F.col(k).asc() for k in keys]]
+    ranked = global_row_number(stacked, order, "_ml_pos", total="_ml_all")
+    n = (F.col("_ml_all") / F.lit(len(specs))).cast("long")
+    local = F.col("_ml_pos") - F.col("_ml_kind") * n
+    tiles = [
+        F.max(F.when(F.col("_ml_kind") == i, tile_of(local, n, k))).alias(name)
+        for i, (name, _, _, k) in enumerate(specs)
+    ]
+    wide = ranked.groupBy(*keys).agg(*tiles)
+    return df.join(wide, list(keys))
+
+
 def weighted_prefix(
     df: DataFrame,
     order_by: Sequence[Column | str],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import dates, exact
 from marketlens.functions.exact import DAY_MICROS
 from marketlens.functions.labels import SEGMENT_RULES, SegmentRule, rfm_segment
-from marketlens.operators.ordering import continuous_percentiles, global_ntile, stable
+from marketlens.operators.ordering import continuous_percentiles, global_ntile, global_ntiles, stable
 from marketlens.operators.profiling import count_where, one_row
 from marketlens.plans import sqltext as q
 from marketlens.plans.revenue import _items_per_order, delivered_orders
@@ -76,18 +76,30 @@ def _tie(keys: list[str]) -> list[Column]:
     return [F.col(k).asc() for k in keys]
 
 
-def score_rfm(m: DataFrame, keys: list[str], tiles: int = 5, materialise: bool = True) -> DataFrame:
+def score_rfm(
+    m: DataFrame,
+    keys: list[str],
+    tiles: int = 5,
+    materialise: bool = True,
+    extra: Sequence[tuple[str, str, bool, int]] = (),
+) -> DataFrame:
     """Add quintile scores: recency descending, frequency and monetary
     ascending, ties by ``keys``; 5 is best.
 
-    ``m`` is read once per score, so it is first materialised in the
-    checkpoint folder unless it is already cheap to read again.
+    ``m`` is read twice (to stack the orderings and to join the tiles
+    back), so it is first materialised in the checkpoint folder unless it is
+    already cheap to read again.  ``extra`` adds more tiles to the same pass
+    (``global_ntiles`` specs).
     """
     if materialise:
         m = stable(m)
-    m = global_ntile(m, [F.col("recency_days").desc(), *_tie(keys)], tiles, "r_score")
-    m = global_ntile(m, [F.col("frequency").asc(), *_tie(keys)], tiles, "f_score")
-    return global_ntile(m, [F.col("monetary_value").asc(), *_tie(keys)], tiles, "m_score")
+    specs = [
+        ("r_score", "recency_days", True, tiles),
+        ("f_score", "frequency", False, tiles),
+        ("m_score", "monetary_value", False, tiles),
+        *extra,
+    ]
+    return global_ntiles(m, keys, specs)
 
 
 def _labelled(
@@ -209,9 +221,8 @@ def rfm_skew_corrected(t: Marketplace, as_of=None, cap: str = "0.99", tiles: int
     m = stable(rfm_metrics(t, keys, as_of))
     cut = continuous_percentiles(m, "monetary_value", [cap]).select(F.col("p0").alias("_cap"))
     m = one_row(m, cut).withColumn("_capped", F.least(F.col("monetary_value"), F.col("_cap")))
-    m = global_ntile(m, [F.col("recency_days").desc(), *_tie(keys)], tiles, "r_score")
+    m = global_ntiles(m, keys, [("r_score", "recency_days", True, tiles), ("m_score", "_capped", False, tiles)])
     m = m.withColumn("f_score", _fixed_frequency_score(F.col("frequency")))
-    m = global_ntile(m, [F.col("_capped").asc(), *_tie(keys)], tiles, "m_score")
     return _labelled(m, keys).orderBy(F.col("rfm_total").desc(), PERSON, STATE)
 
 
@@ -455,13 +466,12 @@ def customer_360(t: Marketplace, as_of=None) -> DataFrame:
     RFM segment (scored per person), for customer-level targeting.
 
     Spend deciles and RFM scores are cut from one materialised per-person
-    table (spend is the RFM monetary value), so the joins behind it run once.
+    table (spend is the RFM monetary value) in one stacked range pass.
     """
     p = first_two_purchases(t)
     keys = [PERSON]
-    m = stable(rfm_metrics(t, keys, as_of))
-    m = global_ntile(m, [F.col("monetary_value").asc(), F.col(PERSON).asc()], 10, "decile")
-    scored = _labelled(score_rfm(m, keys, materialise=False), keys, extra=["decile"])
+    deciles = [("decile", "monetary_value", False, 10)]
+    scored = _labelled(score_rfm(rfm_metrics(t, keys, as_of), keys, extra=deciles), keys, extra=["decile"])
     return (
         p.join(scored, PERSON, "left")
         .select(

@@ -94,3 +94,18 @@ def test_percentiles_interpolate_exactly(spark, n):
 def test_percentiles_of_nothing_have_no_row(spark):
     df = spark.createDataFrame([(None,)], "x decimal(10,2)")
     assert continuous_percentiles(df, "x", ["0.5"]).count() == 0
+
+
+@pytest.mark.parametrize("n,parts", [(1, 1), (7, 2), (1234, 9)])
+def test_stacked_ntiles_equal_builtin(spark, n, parts):
+    from marketlens.operators.ordering import global_ntiles
+
+    df = spark.createDataFrame(_rows(n, n + 1), "key string, f int, m decimal(10,2)").repartition(parts)
+    got = global_ntiles(df, ["key"], [("a", "f", True, 5), ("b", "m", False, 10), ("c", "m", True, 3)])
+    want = df.select(
+        "key",
+        F.ntile(5).over(Window.orderBy(F.col("f").desc(), "key")).alias("a"),
+        F.ntile(10).over(Window.orderBy(F.col("m").asc(), "key")).alias("b"),
+        F.ntile(3).over(Window.orderBy(F.col("m").desc(), "key")).alias("c"),
+    )
+    assert sorted(got.select("key", "a", "b", "c").collect()) == sorted(want.collect())
