@@ -62,13 +62,13 @@ def _length_broken(column: str, limit: int | str) -> Column:
     return c.isNotNull() & (F.length(c) > limit)
 
 
-def _rules_row(table: str, pairs: list[tuple[str, Column]], df: DataFrame) -> DataFrame:
-    """One aggregate over ``df``, unpivoted to (table_name, rule, violations)."""
-    agg = df.agg(*[count_where(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(pairs)])
+def _unpivot(table: str, agg: DataFrame, rules: list[str]) -> DataFrame:
+    """Turn a one-row aggregate with columns ``_r0``, ``_r1``, ... into
+    (table_name, rule, violations) rows."""
     rows = F.explode(
         F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.col(f"_r{i}").alias("violations"))
-            for i, (rule, _) in enumerate(pairs)
+            F.struct(F.lit(rule).alias("rule"), F.col(f"_r{i}").cast("long").alias("violations"))
+            for i, rule in enumerate(rules)
         ])
     )
     return agg.select(rows.alias("r")).select(
@@ -79,7 +79,12 @@ def _rules_row(table: str, pairs: list[tuple[str, Column]], df: DataFrame) -> Da
 @query_job
 def constraint_violations(t: Marketplace) -> DataFrame:
     """Rows breaking each schema rule, one row per (table, rule), zero
-    counts included; every stored row counts, repeats included."""
+    counts included; every stored row counts, repeats included.
+
+    Each table is read once: its value rules are counted per key while the
+    rows per key are counted for the key rule (partial aggregation keeps a
+    hot key cheap), then summed.  Foreign keys are anti joins.
+    """
     parts = []
     for name, (_, key) in schemas.TABLES.items():
         df = t.table(name)
@@ -89,16 +94,21 @@ def constraint_violations(t: Marketplace) -> DataFrame:
         if name == "order_reviews":
             s = F.col("review_score")
             pairs.append(("check:review_score", s.isNotNull() & ((s < 1) | (s > 5))))
-        parts.append(_rules_row(name, pairs, df))
+        rules = [rule for rule, _ in pairs]
         if key:
-            per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
+            per_key = df.groupBy(*key).agg(
+                F.count(F.lit(1)).alias("_c"),
+                *[count_where(cond).alias(f"_k{i}") for i, (_, cond) in enumerate(pairs)],
+            )
             has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-            parts.append(
-                per_key.agg(
-                    F.coalesce(F.sum(F.when(has_null | (F.col("_c") > 1), F.col("_c"))), F.lit(0))
-                    .cast("long").alias("violations")
-                ).select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), "violations")
+            agg = per_key.agg(
+                *[F.coalesce(F.sum(f"_k{i}"), F.lit(0)).alias(f"_r{i}") for i in range(len(pairs))],
+                F.coalesce(F.sum(F.when(has_null | (F.col("_c") > 1), F.col("_c"))), F.lit(0)).alias(f"_r{len(pairs)}"),
             )
+            rules.append("primary_key")
+        else:
+            agg = df.agg(*[count_where(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(pairs)])
+        parts.append(_unpivot(name, agg, rules))
     for child, col, parent, pcol in FOREIGN_KEYS:
         broken = missing_from(t.table(child).where(F.col(col).isNotNull()), col, t.table(parent), pcol)
         parts.append(

@@ -72,16 +72,23 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
 
 
-def _run(df: DataFrame, sink, checkpoint: str, mode: str = "complete") -> None:
+def _start(df: DataFrame, sink, checkpoint: str, mode: str = "complete"):
     prefer_rocksdb_state(df.sparkSession)
-    query = (
+    return (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+
+
+def _run(*queries) -> None:
+    """Start the streaming queries together and wait until each has read
+    everything available."""
+    started = [_start(*q) for q in queries]
+    for query in started:
+        query.awaitTermination()
 
 
 def _latest(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -115,8 +122,10 @@ def order_volume_stream(
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    _run(orders, _snapshot_sink(f"{root}/orders", _MONTH_COUNT), f"{root}/checkpoints/orders")
-    _run(people, _snapshot_sink(f"{root}/people", _MONTH_COUNT), f"{root}/checkpoints/people")
+    _run(
+        (orders, _snapshot_sink(f"{root}/orders", _MONTH_COUNT), f"{root}/checkpoints/orders"),
+        (people, _snapshot_sink(f"{root}/people", _MONTH_COUNT), f"{root}/checkpoints/people"),
+    )
     o = _latest(spark, f"{root}/orders", _MONTH_COUNT).withColumnRenamed("n", "order_count")
     p = _latest(spark, f"{root}/people", _MONTH_COUNT).withColumnRenamed("n", "unique_customers")
     return o.join(p, o["month"].eqNullSafe(p["month"]), "left").select(
@@ -165,8 +174,10 @@ def payment_method_stream(
         .groupBy("payment_type")
         .agg(F.count("order_id").alias("order_count"))
     )
-    _run(totals, _snapshot_sink(f"{root}/totals", _TYPE_TOTALS), f"{root}/checkpoints/totals")
-    _run(orders, _snapshot_sink(f"{root}/orders", _TYPE_ORDERS), f"{root}/checkpoints/orders")
+    _run(
+        (totals, _snapshot_sink(f"{root}/totals", _TYPE_TOTALS), f"{root}/checkpoints/totals"),
+        (orders, _snapshot_sink(f"{root}/orders", _TYPE_ORDERS), f"{root}/checkpoints/orders"),
+    )
     a = _latest(spark, f"{root}/totals", _TYPE_TOTALS)
     b = _latest(spark, f"{root}/orders", _TYPE_ORDERS)
     return a.join(b, a["payment_type"].eqNullSafe(b["payment_type"]), "left").select(
@@ -221,5 +232,5 @@ def delivery_audit_stream(
         new = rows.join(earlier, "order_id", "left_anti").select(*AUDIT_COLUMNS)
         new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    _run(orders, append, f"{root}/checkpoints/audit", mode="append")
+    _run((orders, append, f"{root}/checkpoints/audit", "append"))
     return _read_audit(spark, folder).select(*AUDIT_COLUMNS)
