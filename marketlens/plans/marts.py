@@ -45,13 +45,14 @@ def order_master(t: Marketplace, one_review_per_order: bool = False) -> DataFram
     else:
         reviews = t.distinct("order_reviews", "review_score").select("order_id", "review_score")
     people = t.distinct("customers", "customer_unique_id", "customer_state", "customer_city")
-    rows = (
-        items.join(orders, "order_id")
-        .join(reviews, "order_id", "left")
-        .join(people, "customer_id")
-        .join(english_category(t), "product_id")
-        .join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    # Join each side to its dimensions while its rows are still narrow, then
+    # meet on order_id: the joins on order_id share one partitioning, and
+    # the rows multiplied by reviews are never shuffled again.
+    items = items.join(english_category(t), "product_id").join(
+        t.sellers.select("seller_id", "seller_state"), "seller_id"
     )
+    orders = orders.join(people, "customer_id")
+    rows = items.join(orders, "order_id").join(reviews, "order_id", "left")
     buy = F.col("order_purchase_timestamp")
     return rows.select(
         "order_id",
