@@ -42,7 +42,7 @@ def month_label(ts: Column | str) -> Column:
     """Calendar month as text ``YYYY-MM``, read from the wall-clock fields
     (no time zone conversion)."""
     c = _col(ts)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def month_start(ts: Column | str) -> Column:

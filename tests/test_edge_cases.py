@@ -21,7 +21,7 @@ def _bundle(spark, **rows):
 
 
 def _order(oid, status="delivered", buy=T0, got=None, est=None, cust="c1"):
-    return (oid, cust, status, buy, None, None, got, est or buy + dt.timedelta(days=10))
+    return (oid, cust, status, buy, None, None, got, est or (buy or T0) + dt.timedelta(days=10))
 
 
 def test_round_div_is_half_away_from_zero(spark):
@@ -116,3 +116,21 @@ def test_copies_count_once_in_analytics_but_twice_in_audits(spark):
     assert quality.duplicate_orders(t).collect()[0].occurrences == 2
     assert delivery.classify_deliveries(t).count() == 1
     assert t.clean.orders.where(F.col("order_id") == "o1").count() == 1
+
+
+def test_null_purchase_time_has_a_null_month(spark):
+    from marketlens.plans import quality
+
+    orders = [_order("o1"), _order("o2", buy=None)]
+    got = {r.month: r.order_count for r in quality.monthly_order_volume(_bundle(spark, market_orders=orders)).collect()}
+    assert got == {"2020-03": 1, None: 1}
+
+
+def test_retention_starts_at_100_and_classes_sum_to_total(spark, sf001):
+    from marketlens.plans import customers
+
+    t = Marketplace.from_path(spark, sf001)
+    zero = customers.cohort_retention(t).where(F.col("period") == 0)
+    assert zero.where(F.col("retention_rate_pct") != D("100.00")).count() == 0
+    r = payments.payment_reconciliation(t).first()
+    assert r.exact_match + r.rounding_diff + r.material_mismatch == r.total_orders
