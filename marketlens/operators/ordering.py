@@ -7,9 +7,10 @@ the same results with the work spread over the cluster:
 1. range-partition the rows on the full sort key (value plus a unique
    tie-breaker, so even one value holding most rows is split across
    partitions) and sort within each partition;
-2. checkpoint, so both later reads see the same range bounds and row order
-   (range bounds are sampled, and the rows feeding the exchange may arrive in
-   a different order on a recomputation);
+2. materialise the result with each row's partition and position inside
+   it stored as columns, so both later reads see the same range bounds and
+   row order (range bounds are sampled, and the rows feeding the exchange may
+   arrive in a different order on a recomputation);
 3. count per partition - a table with one row per partition, so its size is
    bounded by the partition count and it can be broadcast;
 4. add each partition's offset to the position or running sum inside it.
@@ -21,6 +22,7 @@ storage; see ``ensure_checkpoint_dir`` for the fallback when none is set.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -55,9 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and
+    read it back, cutting its lineage.
+
+    A written table is columnar and compressed and is read back with
+    vectorised scans, which costs far less I/O than a row-serialised RDD
+    checkpoint of the same rows; later reads see exactly the written rows
+    even if executors are lost.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-stable/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
