@@ -211,10 +211,12 @@ def delivery_audit_stream(
     """Add each delivered order arriving on the order stream under ``path``
     to the delivery audit once, and return the audit.
 
-    Customers and reviews are read whole.  Each micro-batch writes its new
-    rows to ``batch_id=<n>``, skipping orders stored by earlier batches, so a
-    replayed batch rewrites the same rows and a row once written never
-    changes.  ``flagged_at`` is the time the batch ran.
+    Customers and reviews are read whole.  Streaming deduplication on
+    ``order_id`` (state kept in the checkpoint) passes each order on once, in
+    the batch where it first arrives, so no batch has to read the audit
+    written so far.  Each micro-batch writes its rows to ``batch_id=<n>``; a
+    batch replayed after a failure rewrites the same folder, and a row once
+    written never changes.  ``flagged_at`` is the time the batch ran.
     """
     root = state_path or output_root(spark, "delivery_audit_stream", path)
     folder = f"{root}/audit"
@@ -228,9 +230,7 @@ def delivery_audit_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         stamp = F.localtimestamp()
         rows = audit_candidates(t, now="1970-01-01 00:00:00", orders=batch).withColumn("flagged_at", stamp)
-        earlier = _read_audit(spark, folder).where(F.col("batch_id") < batch_id).select("order_id")
-        new = rows.join(earlier, "order_id", "left_anti").select(*AUDIT_COLUMNS)
-        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     _run((orders, append, f"{root}/checkpoints/audit", "append"))
     return _read_audit(spark, folder).select(*AUDIT_COLUMNS)

@@ -49,3 +49,24 @@ def test_audit_stream_equals_batch_insert(spark, odd, scratch_dir):
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
     assert sorted(again.collect()) == sorted(streamed.collect())
     assert streamed.where(F.col("flagged_at").isNull()).count() == 0
+
+
+def test_audit_stream_restart_adds_each_order_once(spark, odd, scratch_dir):
+    staged = os.path.join(scratch_dir, "staged")
+    _split(spark, odd, "market_orders", staged, 5)
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(f"{live}/market_orders.parquet")
+    for name in ("customers", "order_reviews"):
+        read_table(spark, odd, name).write.parquet(f"{live}/{name}.parquet")
+    files = sorted(f for f in os.listdir(f"{staged}/market_orders.parquet") if f.endswith(".parquet"))
+    state = os.path.join(scratch_dir, "state")
+    for f in files[:2]:
+        os.link(f"{staged}/market_orders.parquet/{f}", f"{live}/market_orders.parquet/{f}")
+    jobs.delivery_audit_stream(spark, live, state, max_files_per_trigger=1)
+    for f in files[2:]:
+        os.link(f"{staged}/market_orders.parquet/{f}", f"{live}/market_orders.parquet/{f}")
+    streamed = jobs.delivery_audit_stream(spark, live, state, max_files_per_trigger=1)
+    batch = audit.delivery_audit_insert.job(spark, odd)
+    cols = [c for c in audit.AUDIT_COLUMNS if c != "flagged_at"]
+    assert streamed.count() == streamed.select("order_id").distinct().count()
+    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
