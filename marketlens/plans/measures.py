@@ -48,10 +48,17 @@ def _mean_delivery_days():
 def revenue_kpis_of(m: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Gross, freight and net revenue, orders, people, average order value
     and freight share over mart rows, optionally per ``by`` columns."""
-    agg = m.groupBy(*by).agg(
-        F.sum("price").alias("gross_revenue"),
-        F.sum("freight_value").alias("freight_revenue"),
-        F.countDistinct("order_id").alias("total_orders"),
+    # An order belongs to exactly one person, so summing per (order, person)
+    # first leaves one row per order: orders are then a plain count and only
+    # people need a distinct count, instead of expanding every mart row once
+    # per distinct count.
+    per_order = m.groupBy(*by, "order_id", "customer_unique_id").agg(
+        F.sum("price").alias("_gross"), F.sum("freight_value").alias("_freight")
+    )
+    agg = per_order.groupBy(*by).agg(
+        F.sum("_gross").alias("gross_revenue"),
+        F.sum("_freight").alias("freight_revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.countDistinct("customer_unique_id").alias("unique_customers"),
     )
     return agg.select(
