@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.functions import dates, labels
@@ -72,15 +73,15 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str = "complete"):
+def _start(df: DataFrame, sink, checkpoint: str, mode: str = "complete", interval: str | None = None):
     prefer_rocksdb_state(df.sparkSession)
-    return (
+    writer = (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _run(*queries) -> None:
@@ -91,6 +92,11 @@ def _run(*queries) -> None:
         query.awaitTermination()
 
 
+def _keep_running(queries, interval: str) -> list[StreamingQuery]:
+    """Start the streaming queries on a processing-time trigger."""
+    return [_start(df, sink, checkpoint, mode, interval) for df, sink, checkpoint, mode in queries]
+
+
 def _latest(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return VersionedTable(spark, folder, schema).latest_or_empty()
 
@@ -98,21 +104,8 @@ def _latest(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 _MONTH_COUNT = StructType([StructField("month", schemas.T.StringType()), StructField("n", LongType())])
 
 
-def order_volume_stream(
-    spark: SparkSession,
-    path: str,
-    state_path: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Keep orders and customer ids per purchase month current from the
-    order stream under ``path``; returns the monthly counts so far.
-
-    Two streaming queries share the source: one counts distinct orders per
-    month (deduplicated on ``order_id``), the other distinct customer ids per
-    month (deduplicated on month and id).  Their sinks are joined on read.
-    """
-    root = state_path or output_root(spark, "order_volume_stream", path)
-    src = stream_table(spark, path, "market_orders", max_files_per_trigger).select(
+def _order_volume_queries(spark: SparkSession, path: str, root: str, max_files: int | None):
+    src = stream_table(spark, path, "market_orders", max_files).select(
         "order_id", "customer_id", dates.month_label("order_purchase_timestamp").alias("month")
     )
     orders = src.dropDuplicates(["order_id"]).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
@@ -122,17 +115,47 @@ def order_volume_stream(
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    _run(
-        (orders, _snapshot_sink(f"{root}/orders", _MONTH_COUNT), f"{root}/checkpoints/orders"),
-        (people, _snapshot_sink(f"{root}/people", _MONTH_COUNT), f"{root}/checkpoints/people"),
-    )
-    o = _latest(spark, f"{root}/orders", _MONTH_COUNT).withColumnRenamed("n", "order_count")
-    p = _latest(spark, f"{root}/people", _MONTH_COUNT).withColumnRenamed("n", "unique_customers")
+    return [
+        (orders, _snapshot_sink(f"{root}/orders", _MONTH_COUNT), f"{root}/checkpoints/orders", "complete"),
+        (people, _snapshot_sink(f"{root}/people", _MONTH_COUNT), f"{root}/checkpoints/people", "complete"),
+    ]
+
+
+def order_volume_current(spark: SparkSession, state_path: str) -> DataFrame:
+    """The monthly order and customer-id counts stored so far."""
+    o = _latest(spark, f"{state_path}/orders", _MONTH_COUNT).withColumnRenamed("n", "order_count")
+    p = _latest(spark, f"{state_path}/people", _MONTH_COUNT).withColumnRenamed("n", "unique_customers")
     return o.join(p, o["month"].eqNullSafe(p["month"]), "left").select(
         o["month"], "order_count", F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers")
     )
 
 
+def order_volume_stream(
+    spark: SparkSession,
+    path: str,
+    state_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring the orders and customer ids per purchase month up to date with
+    the order stream under ``path`` and return the monthly counts.
+
+    Two streaming queries share the source: one counts distinct orders per
+    month (deduplicated on ``order_id``), the other distinct customer ids per
+    month (deduplicated on month and id).  Their sinks are joined on read.
+    """
+    root = state_path or output_root(spark, "order_volume_stream", path)
+    _run(*_order_volume_queries(spark, path, root, max_files_per_trigger))
+    return order_volume_current(spark, root)
+
+
+def start_order_volume_stream(
+    spark: SparkSession, path: str, state_path: str, interval: str = "1 minute", max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Keep the monthly order counts current, one micro-batch per
+    ``interval``; read them with ``order_volume_current``."""
+    return _keep_running(_order_volume_queries(spark, path, state_path, max_files_per_trigger), interval)
+
+
 ORDER_VOLUME_STREAM_SQL = """
 SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, count(DISTINCT order_id) AS order_count,
        count(DISTINCT customer_id) AS unique_customers
@@ -150,16 +173,8 @@ _TYPE_ORDERS = StructType([
 ])
 
 
-def payment_method_stream(
-    spark: SparkSession,
-    path: str,
-    state_path: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Keep distinct payment rows, distinct orders and paid value per
-    payment method current from the payment stream under ``path``."""
-    root = state_path or output_root(spark, "payment_method_stream", path)
-    src = stream_table(spark, path, "order_payments", max_files_per_trigger)
+def _payment_queries(spark: SparkSession, path: str, root: str, max_files: int | None):
+    src = stream_table(spark, path, "order_payments", max_files)
     totals = (
         src.dropDuplicates(["order_id", "payment_sequential"])
         .groupBy("payment_type")
@@ -174,18 +189,43 @@ def payment_method_stream(
         .groupBy("payment_type")
         .agg(F.count("order_id").alias("order_count"))
     )
-    _run(
-        (totals, _snapshot_sink(f"{root}/totals", _TYPE_TOTALS), f"{root}/checkpoints/totals"),
-        (orders, _snapshot_sink(f"{root}/orders", _TYPE_ORDERS), f"{root}/checkpoints/orders"),
-    )
-    a = _latest(spark, f"{root}/totals", _TYPE_TOTALS)
-    b = _latest(spark, f"{root}/orders", _TYPE_ORDERS)
+    return [
+        (totals, _snapshot_sink(f"{root}/totals", _TYPE_TOTALS), f"{root}/checkpoints/totals", "complete"),
+        (orders, _snapshot_sink(f"{root}/orders", _TYPE_ORDERS), f"{root}/checkpoints/orders", "complete"),
+    ]
+
+
+def payment_method_current(spark: SparkSession, state_path: str) -> DataFrame:
+    """The payment totals per method stored so far."""
+    a = _latest(spark, f"{state_path}/totals", _TYPE_TOTALS)
+    b = _latest(spark, f"{state_path}/orders", _TYPE_ORDERS)
     return a.join(b, a["payment_type"].eqNullSafe(b["payment_type"]), "left").select(
         a["payment_type"], "payment_rows", F.coalesce("order_count", F.lit(0)).cast("long").alias("order_count"),
         "total_payment_value",
     )
 
 
+def payment_method_stream(
+    spark: SparkSession,
+    path: str,
+    state_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring distinct payment rows, distinct orders and paid value per
+    payment method up to date with the payment stream under ``path``."""
+    root = state_path or output_root(spark, "payment_method_stream", path)
+    _run(*_payment_queries(spark, path, root, max_files_per_trigger))
+    return payment_method_current(spark, root)
+
+
+def start_payment_method_stream(
+    spark: SparkSession, path: str, state_path: str, interval: str = "1 minute", max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Keep the payment totals current, one micro-batch per ``interval``;
+    read them with ``payment_method_current``."""
+    return _keep_running(_payment_queries(spark, path, state_path, max_files_per_trigger), interval)
+
+
 PAYMENT_METHOD_STREAM_SQL = """
 SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS order_count,
        CAST(sum(payment_value) AS DECIMAL(38,2)) AS total_payment_value
@@ -202,6 +242,28 @@ def _read_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_AUDIT_BATCHES).parquet(folder)
 
 
+def _audit_queries(spark: SparkSession, path: str, root: str, max_files: int | None):
+    folder = f"{root}/audit"
+    t = Marketplace.from_path(spark, path)
+    orders = (
+        stream_table(spark, path, "market_orders", max_files)
+        .where(labels.is_delivered() & F.col("order_delivered_customer_date").isNotNull())
+        .dropDuplicates(["order_id"])
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stamp = F.localtimestamp()
+        rows = audit_candidates(t, now="1970-01-01 00:00:00", orders=batch).withColumn("flagged_at", stamp)
+        rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    return [(orders, append, f"{root}/checkpoints/audit", "append")]
+
+
+def delivery_audit_current(spark: SparkSession, state_path: str) -> DataFrame:
+    """The audit rows the stream has written so far."""
+    return _read_audit(spark, f"{state_path}/audit").select(*AUDIT_COLUMNS)
+
+
 def delivery_audit_stream(
     spark: SparkSession,
     path: str,
@@ -219,18 +281,13 @@ def delivery_audit_stream(
     written never changes.  ``flagged_at`` is the time the batch ran.
     """
     root = state_path or output_root(spark, "delivery_audit_stream", path)
-    folder = f"{root}/audit"
-    t = Marketplace.from_path(spark, path)
-    orders = (
-        stream_table(spark, path, "market_orders", max_files_per_trigger)
-        .where(labels.is_delivered() & F.col("order_delivered_customer_date").isNotNull())
-        .dropDuplicates(["order_id"])
-    )
+    _run(*_audit_queries(spark, path, root, max_files_per_trigger))
+    return delivery_audit_current(spark, root)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.localtimestamp()
-        rows = audit_candidates(t, now="1970-01-01 00:00:00", orders=batch).withColumn("flagged_at", stamp)
-        rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    _run((orders, append, f"{root}/checkpoints/audit", "append"))
-    return _read_audit(spark, folder).select(*AUDIT_COLUMNS)
+def start_delivery_audit_stream(
+    spark: SparkSession, path: str, state_path: str, interval: str = "1 minute", max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Keep the audit current, one micro-batch per ``interval``; read it
+    with ``delivery_audit_current``."""
+    return _keep_running(_audit_queries(spark, path, state_path, max_files_per_trigger), interval)

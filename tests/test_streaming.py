@@ -70,3 +70,22 @@ def test_audit_stream_restart_adds_each_order_once(spark, odd, scratch_dir):
     cols = [c for c in audit.AUDIT_COLUMNS if c != "flagged_at"]
     assert streamed.count() == streamed.select("order_id").distinct().count()
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+@pytest.mark.parametrize("name", ["order_volume", "payment_method", "delivery_audit"])
+def test_continuous_streams_reach_the_batch_result(spark, odd, scratch_dir, name):
+    state = os.path.join(scratch_dir, name)
+    running = getattr(jobs, f"start_{name}_stream")(spark, odd, state, interval="1 second")
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    current = getattr(jobs, f"{name}_current")(spark, state)
+    if name == "delivery_audit":
+        cols = [c for c in audit.AUDIT_COLUMNS if c != "flagged_at"]
+        batch = audit.delivery_audit_insert.job(spark, odd)
+        assert sorted(current.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    else:
+        assert_matches(current, duck(odd), getattr(jobs, f"{name.upper()}_STREAM_SQL"))
