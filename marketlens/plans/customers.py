@@ -364,25 +364,24 @@ def first_two_purchases(t: Marketplace) -> DataFrame:
     delivered orders, and the second purchase time (equal to the first when
     two orders share the earliest time; NULL with one order).
 
-    Two aggregations instead of a per-person sorted window, so a person with
-    a very large number of orders never lands whole in one task.
+    The (order, person, time) rows are materialised once; the earliest time
+    per person is joined back to them and one aggregation derives the rest.
+    No per-person sorted window is used, so a person with a very large number
+    of orders never lands whole in one task (adaptive execution splits a hot
+    key of the join).
     """
-    rows = delivered_people(t).select("order_id", PERSON, "order_purchase_timestamp")
+    rows = stable(delivered_people(t).select("order_id", PERSON, "order_purchase_timestamp"))
     ts = F.col("order_purchase_timestamp")
-    firsts = rows.groupBy(PERSON).agg(
-        F.min(ts).alias("first_purchase"),
+    firsts = rows.groupBy(PERSON).agg(F.min(ts).alias("_first"))
+    first = F.col("_first")
+    p = rows.join(firsts, PERSON).groupBy(PERSON).agg(
+        F.min(first).alias("first_purchase"),
         F.max(ts).alias("last_purchase"),
         F.count(F.lit(1)).alias("delivered_orders"),
+        count_where(ts == first).alias("_at_first"),
+        F.min(F.when(ts > first, ts)).alias("_next"),
     )
-    seconds = (
-        rows.join(firsts.select(PERSON, "first_purchase"), PERSON)
-        .groupBy(PERSON)
-        .agg(
-            count_where(ts == F.col("first_purchase")).alias("_at_first"),
-            F.min(F.when(ts > F.col("first_purchase"), ts)).alias("_next"),
-        )
-    )
-    return firsts.join(seconds, PERSON).withColumn(
+    return p.withColumn(
         "second_purchase",
         F.when(F.col("_at_first") >= 2, F.col("first_purchase")).otherwise(F.col("_next")),
     ).drop("_at_first", "_next")
