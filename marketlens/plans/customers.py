@@ -22,7 +22,7 @@ from marketlens.functions.labels import SEGMENT_RULES, SegmentRule, rfm_segment
 from marketlens.operators.ordering import continuous_percentiles, global_ntile, global_ntiles, stable
 from marketlens.operators.profiling import count_where, one_row
 from marketlens.plans import sqltext as q
-from marketlens.plans.revenue import _items_per_order, delivered_orders
+from marketlens.plans.revenue import items_per_order, delivered_orders
 from marketlens.sources.tables import Marketplace, query_job
 
 PERSON = "customer_unique_id"
@@ -62,7 +62,7 @@ def rfm_metrics(t: Marketplace, keys: list[str], as_of=None) -> DataFrame:
     monetary value (sum of price) and recency in days from the last
     purchase date to ``as_of``."""
     extra = [k for k in keys if k != PERSON]
-    rows = _items_per_order(t).join(delivered_people(t, *extra), "order_id")
+    rows = items_per_order(t).join(delivered_people(t, *extra), "order_id")
     m = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").cast("decimal(38,2)").alias("monetary_value"),
@@ -245,7 +245,7 @@ RFM_SKEW_CORRECTED_SQL = (
 
 def person_deciles(t: Marketplace, tiles: int = 10) -> DataFrame:
     """Per person with delivered items: spend and its decile (10 highest)."""
-    rows = _items_per_order(t).join(delivered_people(t), "order_id")
+    rows = items_per_order(t).join(delivered_people(t), "order_id")
     spend = rows.groupBy(PERSON).agg(F.sum("revenue").cast("decimal(38,2)").alias("spend"))
     return global_ntile(stable(spend), [F.col("spend").asc(), F.col(PERSON).asc()], tiles, "decile")
 

@@ -109,7 +109,7 @@ FROM w ORDER BY month
 """
 
 
-def _items_per_order(t: Marketplace) -> DataFrame:
+def items_per_order(t: Marketplace) -> DataFrame:
     """Distinct items summed per order: item rows, price and freight."""
     return t.distinct("order_items", "price", "freight_value").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
@@ -127,7 +127,7 @@ def weekday_pattern(t: Marketplace) -> DataFrame:
         dates.weekday_number("order_purchase_timestamp").alias("dow_num"),
         dates.weekday_name("order_purchase_timestamp").alias("day_of_week"),
     )
-    grouped = _items_per_order(t).join(orders, "order_id").groupBy("dow_num", "day_of_week").agg(
+    grouped = items_per_order(t).join(orders, "order_id").groupBy("dow_num", "day_of_week").agg(
         F.sum("items").alias("total_orders"),
         exact.round_div(
             exact.scaled(F.sum("revenue"), 2), exact.whole(F.sum("items")) * F.lit(100), 2
@@ -239,7 +239,7 @@ FROM g ORDER BY gross_revenue DESC, category
 def review_score_value(t: Marketplace) -> DataFrame:
     """Per review score (NULL its own group): reviewed orders that have
     items and their mean item price over review-item pairs."""
-    per_order = _items_per_order(t)
+    per_order = items_per_order(t)
     pairs = t.distinct("order_reviews", "review_score").join(per_order, "order_id")
     grouped = pairs.groupBy("review_score").agg(
         F.countDistinct("order_id").alias("order_count"),
@@ -305,7 +305,7 @@ def revenue_snapshot(t: Marketplace) -> DataFrame:
     """
     people = t.distinct("customers", "customer_unique_id")
     orders = delivered_orders(t, "customer_id").join(people, "customer_id")
-    per_order = _items_per_order(t).join(orders.select("order_id", "customer_unique_id"), "order_id")
+    per_order = items_per_order(t).join(orders.select("order_id", "customer_unique_id"), "order_id")
     totals = per_order.agg(
         F.count(F.lit(1)).alias("total_delivered_orders"),
         F.countDistinct("customer_unique_id").alias("unique_customers"),
