@@ -71,3 +71,15 @@ def test_slicers_filter_and_reject_unknown_columns(spark, sf0001):
 
     with pytest.raises(ValueError):
         measures.slice_mart(m.drop("order_year"), years=[2020])
+
+
+def test_no_single_partition_window_over_people_or_sellers(spark, sf0001):
+    """Global orderings must not sort people or sellers in one task: the only
+    unpartitioned windows allowed are over the per-partition offset tables."""
+    for fn in (customers.rfm_scores, customers.customer_segments, customers.customer_360, sellers.seller_scorecard):
+        df = fn.job(spark, sf0001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        for line in windows:
+            assert "_ml_" in line, f"{fn.__name__}: {line.strip()}"
