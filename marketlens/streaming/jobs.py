@@ -14,6 +14,11 @@ micro-batch stores the whole (small, one row per month or method) result as
 a committed snapshot named by its batch id, so replaying a batch after a
 failure rewrites the same snapshot.  The audit stream appends the new rows
 of each batch to their own batch folder instead.
+
+Each job has two forms: ``<job>_stream`` processes everything that has
+arrived and returns the result (``availableNow`` trigger), and
+``start_<job>_stream`` keeps the queries running on a processing-time
+trigger, with ``<job>_current`` reading the result so far.
 """
 
 from __future__ import annotations
