@@ -23,7 +23,7 @@ from marketlens.operators.profiling import count_where, missing_from, one_row
 from marketlens.plans.customers import customer_segments, cohort_retention_mart
 from marketlens.plans.marts import order_master
 from marketlens.sources import schemas
-from marketlens.sources.storage import VersionedTable, output_root
+from marketlens.sources.storage import VersionedFolder, output_root
 from marketlens.sources.tables import Marketplace, query_job, read_table
 
 STATE = "state"  # marks a column that must hold exactly two characters
@@ -199,7 +199,7 @@ QUARANTINE = schemas.T.StructType([
 ])
 
 
-def _load_one(spark: SparkSession, path: str, target: str, name: str):
+def _load_one(spark: SparkSession, path: str, folder: str, name: str):
     """Validate and store one table; returns (raw, stored, quarantined, flagged)."""
     schema, _ = schemas.TABLES[name]
     raw = read_table(spark, path, name)
@@ -207,7 +207,8 @@ def _load_one(spark: SparkSession, path: str, target: str, name: str):
     # from the persisted result instead of validating twice.
     flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
     good = flagged.where(F.size("_ml_rules") == 0).select(*raw.columns)
-    stored = VersionedTable(spark, f"{target}/{name}", schema).write(good)
+    good.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    stored = read_table(spark, folder, name)
     bad = flagged.where(F.size("_ml_rules") > 0).select(
         F.lit(name).alias("table_name"),
         F.array_join("_ml_rules", ",").alias("rule"),
@@ -216,27 +217,37 @@ def _load_one(spark: SparkSession, path: str, target: str, name: str):
     return raw, stored, bad, flagged
 
 
+def latest_load(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest committed load under ``target`` (readable with
+    ``Marketplace.from_path``), or None before the first load."""
+    return VersionedFolder(spark, target).latest()
+
+
 def warehouse_load(spark: SparkSession, path: str, target: str | None = None, parallel: int = 4) -> DataFrame:
     """Load, validate and store the nine tables under ``path``.
 
     Every table's columns and types are checked before anything is
-    written, so a mismatch stores nothing.  Each table is then stored as a
-    new committed version under ``target/<table>``, with quarantined rows
-    (table name, broken rules, the row as JSON) under
-    ``target/quarantine``.  The tables are independent, so up to
-    ``parallel`` of them are submitted to the cluster at once.  Returns rows
-    read, stored and quarantined per table.
+    written, so a mismatch stores nothing.  The load then writes the nine
+    tables (as ``<table>.parquet``) and the quarantined rows (table name,
+    broken rules, the row as JSON, in ``quarantine``) into one new version
+    folder under ``target`` and commits it only when all are written, so the
+    stored tables are always replaced together: a stopped load leaves the
+    previous load current (see ``latest_load``).  The tables are
+    independent, so up to ``parallel`` of them are submitted at once.
+    Returns rows read, stored and quarantined per table.
     """
     for name in schemas.TABLES:
         check_schema(spark, path, name)
-    target = target or output_root(spark, "warehouse", path)
+    versions = VersionedFolder(spark, target or output_root(spark, "warehouse", path))
+    folder = versions.begin()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        loaded = dict(zip(schemas.TABLES, pool.map(lambda n: _load_one(spark, path, target, n), schemas.TABLES)))
-    q_table = VersionedTable(spark, f"{target}/quarantine", QUARANTINE).write(
-        reduce(DataFrame.unionByName, [bad for _, _, bad, _ in loaded.values()])
-    )
+        loaded = dict(zip(schemas.TABLES, pool.map(lambda n: _load_one(spark, path, folder, n), schemas.TABLES)))
+    quarantine = reduce(DataFrame.unionByName, [bad for _, _, bad, _ in loaded.values()])
+    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     for _, _, _, flagged in loaded.values():
         flagged.unpersist()
+    versions.commit(folder)
+    q_table = spark.read.schema(QUARANTINE).parquet(f"{folder}/quarantine")
     q_counts = q_table.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     counts = reduce(
         DataFrame.unionByName,
@@ -285,33 +296,42 @@ MART_NAMES = ("order_master", "customer_segments", "cohort_retention")
 
 
 def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
-    """Build the three marts from the tables under ``path``, store each as
-    a new committed snapshot under ``target/<mart>``, register each by name
-    as a temporary view of the stored snapshot, and return rows per mart.
-    The three marts are independent and are built concurrently."""
+    """Build the three marts from the tables under ``path`` and publish
+    them together as a new committed version under ``target`` (one
+    ``<mart>.parquet`` per mart), replacing the previous snapshot in full;
+    register each stored mart by name as a temporary view and return rows
+    per mart.  The marts are independent and are built concurrently; the
+    version is committed only after all three are written, so dashboards
+    never see a mix of old and new marts (see ``latest_marts``).
+    """
     t = Marketplace.from_path(spark, path)
-    target = target or output_root(spark, "marts", path)
+    versions = VersionedFolder(spark, target or output_root(spark, "marts", path))
+    folder = versions.begin()
     builders = {
         "order_master": lambda: order_master(t),
         "customer_segments": lambda: customer_segments(t, as_of),
         "cohort_retention": lambda: cohort_retention_mart(t),
     }
 
-    def publish(name: str) -> DataFrame:
-        df = builders[name]()
-        return VersionedTable(spark, f"{target}/{name}", df.schema).write(df)
+    def publish(name: str) -> None:
+        builders[name]().write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
 
     with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
-        stored = dict(zip(MART_NAMES, pool.map(publish, MART_NAMES)))
+        list(pool.map(publish, MART_NAMES))
+    versions.commit(folder)
     counts = []
     for name in MART_NAMES:
-        stored[name].createOrReplaceTempView(name)
-        counts.append(
-            stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count")
-        )
+        stored = spark.read.parquet(f"{folder}/{name}.parquet")
+        stored.createOrReplaceTempView(name)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
 
+def latest_marts(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest committed mart snapshot under ``target``."""
+    return VersionedFolder(spark, target).latest()
+
+
 def _publish_sql() -> str:
     from marketlens.plans.customers import COHORT_RETENTION_MART_SQL, CUSTOMER_SEGMENTS_SQL
     from marketlens.plans.marts import ORDER_MASTER_SQL

@@ -81,3 +81,53 @@ class VersionedTable:
         folder = self._folder(nxt)
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
+
+
+class VersionedFolder:
+    """Numbered folders that each hold several tables, committed together.
+
+    A version counts once its ``_COMMITTED`` marker exists, which is written
+    after every table in it has been written; a stopped writer leaves the
+    previous version current.  Tables are stored as ``<name>.parquet``, so a
+    committed version can be read like any table folder.
+    """
+
+    MARKER = "_COMMITTED"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        fs, root, jvm = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/v{version:09d}"
+
+    def latest(self) -> str | None:
+        """The newest committed version's folder, or None."""
+        v = self.versions()
+        return self.folder(v[-1]) if v else None
+
+    def begin(self) -> str:
+        """A fresh folder for the next version (not yet committed)."""
+        fs, root, jvm = _fs(self.spark, self.path)
+        taken = [0]
+        if fs.exists(root):
+            for status in fs.listStatus(root):
+                m = _VERSION.match(status.getPath().getName())
+                if m:
+                    taken.append(int(m.group(1)))
+        return self.folder(max(taken) + 1)
+
+    def commit(self, folder: str) -> None:
+        fs, _, jvm = _fs(self.spark, folder)
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), False).close()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketlens.plans import warehouse
 from marketlens.sources import schemas
 from marketlens.sources.csv_ingest import csv_export, csv_ingest
-from marketlens.sources.storage import VersionedTable
 from marketlens.sources.tables import read_table
 from tests.oracle import assert_matches, duck
 
@@ -54,14 +53,39 @@ def test_warehouse_load_counts_and_rerun(spark, request, folder, scratch_dir):
     for r in first.collect():
         assert r.rows_stored + r.rows_quarantined <= r.rows_read
     warehouse.warehouse_load(spark, path, target)
-    for name, (schema, _) in schemas.TABLES.items():
-        table = VersionedTable(spark, f"{target}/{name}", schema)
-        assert table.versions() == [1, 2]
-        a = spark.read.parquet(f"{target}/{name}/v000000001").collect()
-        b = spark.read.parquet(f"{target}/{name}/v000000002").collect()
+    from marketlens.sources.storage import VersionedFolder
+
+    assert VersionedFolder(spark, target).versions() == [1, 2]
+    assert warehouse.latest_load(spark, target).endswith("v000000002")
+    for name in schemas.TABLES:
+        a = read_table(spark, f"{target}/v000000001", name).collect()
+        b = read_table(spark, f"{target}/v000000002", name).collect()
         assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
 
 
+def test_queries_read_a_committed_load(spark, sf0001, scratch_dir):
+    from marketlens.plans import revenue
+    from marketlens.sources.tables import Marketplace
+
+    target = os.path.join(scratch_dir, "wh")
+    warehouse.warehouse_load(spark, sf0001, target)
+    loaded = Marketplace.from_path(spark, warehouse.latest_load(spark, target))
+    assert revenue.monthly_revenue(loaded).collect() == revenue.monthly_revenue.job(spark, sf0001).collect()
+
+
+def test_uncommitted_load_is_not_current(spark, sf0001, scratch_dir):
+    from marketlens.sources.storage import VersionedFolder
+
+    target = os.path.join(scratch_dir, "wh")
+    warehouse.warehouse_load(spark, sf0001, target)
+    # A later load that stopped before its commit: one table written, no marker.
+    partial = VersionedFolder(spark, target).begin()
+    read_table(spark, sf0001, "sellers").limit(1).write.parquet(f"{partial}/sellers.parquet")
+    assert warehouse.latest_load(spark, target).endswith("v000000001")
+    warehouse.warehouse_load(spark, sf0001, target)
+    assert warehouse.latest_load(spark, target).endswith("v000000003")
+
+
 def test_warehouse_load_rejects_wrong_types(spark, sf0001, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     for name in schemas.TABLES:
@@ -97,3 +121,5 @@ def test_publish_marts(spark, sf0001, scratch_dir):
     assert sorted(spark.table("order_master").collect(), key=str) == sorted(
         order_master.job(spark, sf0001).collect(), key=str
     )
+    warehouse.publish_marts(spark, sf0001, target)
+    assert warehouse.latest_marts(spark, target).endswith("v000000002")
