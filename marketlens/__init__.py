@@ -16,6 +16,10 @@ Layout:
 * ``plans``     - the marketplace queries built from those pieces.
 * ``streaming`` - Structured Streaming jobs that keep results current as
   rows arrive.
+
+``marketlens.catalog.all_jobs()`` names every query as a function of
+(spark, tables folder); ``python -m marketlens QUERY TABLES OUTPUT`` runs one
+and stores its result.
 """
 
 __version__ = "0.1.0"
