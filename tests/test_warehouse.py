@@ -123,3 +123,26 @@ def test_publish_marts(spark, sf0001, scratch_dir):
     )
     warehouse.publish_marts(spark, sf0001, target)
     assert warehouse.latest_marts(spark, target).endswith("v000000002")
+
+
+def test_csv_malformed_row_fails_the_read(spark, scratch_dir):
+    # A made-up review file whose score is not a number.
+    folder = os.path.join(scratch_dir, "bad_csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("review_id,order_id,review_score,review_comment_title,review_comment_message,"
+                "review_creation_date,review_answer_timestamp\n")
+        f.write("r1,o1,five,,,2020-01-01 00:00:00,\n")
+    with pytest.raises(Exception):
+        csv_ingest(spark, folder, "order_reviews").collect()
+
+
+def test_load_rejects_a_renamed_column(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    for name in schemas.TABLES:
+        df = read_table(spark, sf0001, name)
+        if name == "sellers":
+            df = df.withColumnRenamed("seller_city", "city")
+        df.write.parquet(f"{src}/{name}.parquet")
+    with pytest.raises(ValueError):
+        warehouse.warehouse_load(spark, src, os.path.join(scratch_dir, "wh"))
