@@ -83,3 +83,15 @@ def test_no_single_partition_window_over_people_or_sellers(spark, sf0001):
         windows = [line for line in plan.splitlines() if "Window [" in line]
         for line in windows:
             assert "_ml_" in line, f"{fn.__name__}: {line.strip()}"
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    """The delivered-status filter is pushed into the Parquet scan, and
+    scans read only the columns a query uses."""
+    df = revenue.monthly_revenue.job(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    orders_scan = [line for line in plan.splitlines() if "market_orders" in line and "FileScan" in line]
+    assert orders_scan and all("EqualTo(order_status,delivered)" in line for line in orders_scan)
+    assert all("order_approved_at" not in line for line in orders_scan)
+    items_scan = [line for line in plan.splitlines() if "order_items" in line and "FileScan" in line]
+    assert items_scan and all("shipping_limit_date" not in line for line in items_scan)
