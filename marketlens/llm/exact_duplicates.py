@@ -80,13 +80,10 @@ def exact_duplicates(docs: DataFrame, key_bits: int = KEY_BITS, capacity: int =
         squeezed(F.col("text")).alias("body"),
     ).withColumn("key", F.shiftleft(F.xxhash64("body"), 64 - key_bits))
     rows = texts.select("doc_id", "size", "key", F.sha2("body", 256).alias("text_sha256")).checkpoint()
-    entries = rows.groupBy("key").agg(F.count("*").alias("copies"))
+    spans = texts.groupBy("key").agg(F.count("*").alias("copies"), F.min("body").alias("lo"), F.max("body").alias("hi"))
+    entries = spans.select("key", "copies", (F.col("lo") != F.col("hi")).alias("mixed")).checkpoint()
     path = f"{spark.sparkContext.getCheckpointDir()}/exact-index-{uuid.uuid4().hex}"
-    index = write_index(entries, path, capacity)
-
-    shared = index.where("copies > 1").select("key")
-    spans = texts.join(shared, "key").groupBy("key").agg(F.min("body").alias("lo"), F.max("body").alias("hi"))
-    mixed = spans.where("lo != hi").select("key").checkpoint()
+    mixed = write_index(entries, path, capacity).where("mixed").select("key")
     chained = texts.join(mixed, "key").select("doc_id", F.col("body").alias("link"))
     if mixed.isEmpty():
         linked = rows.withColumn("link", F.lit(""))
