@@ -42,19 +42,21 @@ def shingles(text: Column) -> Column:
 def simhash(hashes: Column) -> Column:
     """Fingerprint whose bits are set in over half of the hashes."""
     lanes = F.lit(sum(1 << LANE * i for i in range(64 // LANE)))
-    total = lambda k: F.aggregate(
-        hashes, F.lit(0).cast("long"), lambda n, h: n + F.shiftrightunsigned(h, k).bitwiseAND(lanes)
-    )
-    counts = F.array(*map(total, range(LANE)))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    shifted = lambda value, by: F.call_function("shiftrightunsigned", value, by)
+    total = lambda k: F.aggregate(hashes, zero, lambda n, h: n + shifted(h, k).bitwiseAND(lanes))
 
     def bits(found: Column) -> Column:
-        result = F.lit(0).cast("long")
-        for bit in range(64):
-            ones = F.shiftrightunsigned(found[bit % LANE], bit - bit % LANE).bitwiseAND(F.lit((1 << LANE) - 1))
-            result = result.bitwiseOR(F.when(2 * ones > F.size(hashes), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0)))
-        return result
+        ones = lambda bit: shifted(F.get(found, bit % LANE), bit - bit % LANE).bitwiseAND(F.lit((1 << LANE) - 1))
+        value = lambda bit: F.when(2 * ones(bit) > F.size(hashes), F.call_function("shiftleft", one, bit)).otherwise(zero)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), zero, lambda result, bit: result.bitwiseOR(value(bit)))
+
+    return F.get(F.transform(F.array(F.transform(F.sequence(F.lit(0), F.lit(LANE - 1)), total)), bits), F.lit(0))
+
 
-    return F.get(F.transform(F.array(counts), bits), F.lit(0))
+def constant(numbers: list[int]) -> Column:
+    """An array that the optimizer folds into one constant, much faster than a literal for each number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
 
 
 def blocks(fingerprint: Column, flips: int) -> Column:
@@ -63,7 +65,7 @@ def blocks(fingerprint: Column, flips: int) -> Column:
 
     def block(i: int) -> Column:
         value = F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        return F.transform(F.lit(masks), lambda m: value.bitwiseXOR(m.cast("long")) + (i << BLOCK_BITS))
+        return F.transform(constant(masks), lambda m: value.bitwiseXOR(m) + (i << BLOCK_BITS))
 
     return F.concat(*map(block, range(64 // BLOCK_BITS)))
 
@@ -86,9 +88,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
     under five words are no evidence of a leak and match nothing.  At the end
     of a text, windows may be shorter than the item.
     """
-    items = benchmark.select("item_id", shingles(F.col("text")).alias("own"))
-    items = items.where(F.size("own").between(1, MOST_SHINGLES))
-    items = items.withColumns({"size": F.size("own"), "print": simhash(F.col("own"))}).checkpoint()
+    # Stored before they are used many times, as the optimizer would copy the expressions.
+    items = benchmark.select("item_id", shingles(F.col("text")).alias("own")).checkpoint()
+    items = items.where(F.size("own").between(1, MOST_SHINGLES)).withColumn("size", F.size("own"))
+    items = items.withColumn("print", simhash(F.col("own"))).checkpoint()
     longest = items.agg(F.coalesce(F.max("size"), F.lit(1))).first()[0]
 
     slot = lambda h: F.shiftrightunsigned(h, 64 - MAP_BITS + 5).cast("int")
@@ -98,15 +101,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
     bitmap = [0] * (1 << MAP_BITS - 5)
     for row in marks.agg(F.bit_or(F.call_function("shiftleft", one, bit(F.col("h")))).alias("bits")).collect():
         bitmap[row["slot"]] = row["bits"]  # at most 2^16 rows
-    # Folded into one constant, which is much faster than an array of 2^16 literals.
-    table = F.split(F.lit(",".join(map(str, bitmap))), ",").cast("array<bigint>")
+    table = constant(bitmap)
     marked = lambda h: F.call_function("shiftright", F.get(table, slot(h)), bit(h)).bitwiseAND(one) == 1
 
     hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), shingles(F.col("text")).alias("all"))
     places = F.filter(F.transform("all", lambda h, i: F.when(marked(h), i)), lambda i: i.isNotNull())
-    starts = hashed.withColumn("places", places).where(F.size("places") > 0)
     # Moving a window on to its first shared shingle never loses one, so windows start at those.
-    starts = starts.select("doc_id", F.explode("places").alias("first_word"), "all").select(
+    # The outer form keeps the optimizer from making all shingles twice, to filter first.
+    starts = hashed.select("doc_id", F.explode_outer(places).alias("first_word"), "all").where("first_word is not null").select(
         "doc_id", "first_word", F.slice("all", F.col("first_word") + 1, F.lit(longest)).alias("rest")
     )
     sizes = items.select(F.explode("own").alias("h"), "size").distinct()
