@@ -119,11 +119,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
         .where(F.size(F.filter("window", marked)) >= least * F.col("size"))
     )
     keyed = windows.select("*", simhash(F.col("window")).alias("print")).select("*", F.explode(blocks(F.col("print"), 0)).alias("block"))
-    index = items.select("item_id", "size", "own", F.explode(blocks(F.col("print"), FLIPS)).alias("block"))
+    index = items.select("item_id", "size", F.explode(blocks(F.col("print"), FLIPS)).alias("block"))
     alike = similarity(F.col("window"), F.col("own"))
     best = F.struct("similarity", (-F.col("first_word")).alias("at"), (F.size("window") + SHINGLE_WORDS - 1).alias("n_words"))
     return (
         keyed.join(index, ["size", "block"])
+        .join(items.select("item_id", "own"), "item_id")
         .withColumn("similarity", alike)
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "item_id")
