@@ -42,10 +42,11 @@ def missing_from(child: DataFrame, column: str, parent: DataFrame, parent_column
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row results side by side.
 
-    Each input is a global aggregate (exactly one row), so joining them on a
-    constant key yields one row with no risk of multiplying rows.
+    Each input after the first has at most one row, so joining them on a
+    constant key never multiplies rows.  The columns of an input without a
+    row are NULL, as for percentiles of an empty table.
     """
     out = frames[0].withColumn("_ml_one", F.lit(1))
     for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("_ml_one", F.lit(1))), "_ml_one")
+        out = out.join(F.broadcast(f.withColumn("_ml_one", F.lit(1))), "_ml_one", "left")
     return out.drop("_ml_one")

@@ -43,9 +43,12 @@ def first_review_scores(t: Marketplace) -> DataFrame:
     )
 
 
-def audit_candidates(t: Marketplace, now=None, orders: DataFrame | None = None) -> DataFrame:
+def audit_candidates(
+    t: Marketplace, now=None, orders: DataFrame | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Audit rows for delivered orders with a delivery date and a known
-    customer.  ``orders`` replaces the stored orders (for a stream)."""
+    customer.  ``orders`` replaces the stored orders (for a stream);
+    orders in ``known`` are left out before anything is joined to them."""
     if orders is None:
         orders = t.distinct(
             "market_orders",
@@ -55,6 +58,8 @@ def audit_candidates(t: Marketplace, now=None, orders: DataFrame | None = None)
             "order_estimated_delivery_date",
             where=labels.is_delivered() & F.col("order_delivered_customer_date").isNotNull(),
         )
+    if known is not None:
+        orders = orders.join(known.select("order_id"), "order_id", "left_anti")
     rows = orders.join(t.distinct("customers", "customer_state"), "customer_id").join(
         first_review_scores(t), "order_id", "left"
     )
@@ -76,9 +81,9 @@ def audit_candidates(t: Marketplace, now=None, orders: DataFrame | None = None)
     )
 
 
-def insert_new(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``existing`` unchanged plus candidates whose order id it lacks."""
-    new = candidates.join(existing.select("order_id"), "order_id", "left_anti")
+def insert_new(t: Marketplace, existing: DataFrame, now=None) -> DataFrame:
+    """``existing`` unchanged plus the delivered orders it lacks."""
+    new = audit_candidates(t, now, known=existing)
     return existing.select(*AUDIT_COLUMNS).unionByName(new.select(*AUDIT_COLUMNS))
 
 
@@ -89,7 +94,7 @@ def delivery_audit_insert(t: Marketplace, existing: DataFrame | None = None, now
     rows (default: midnight after the latest purchase)."""
     if existing is None:
         existing = empty_audit(t.spark)
-    return insert_new(existing, audit_candidates(t, now))
+    return insert_new(t, existing, now)
 
 
 DELIVERY_AUDIT_INSERT_SQL = f"""
@@ -224,7 +229,7 @@ def refresh(t: Marketplace, store: VersionedTable, now=None) -> DataFrame:
     run leaves the previous audit in place and a rerun repeats the work.
     """
     current = store.latest_or_empty()
-    updated = backfill(insert_new(current, audit_candidates(t, now)))
+    updated = backfill(insert_new(t, current, now))
     return summarise(store.write(updated))
 
 
@@ -245,6 +250,18 @@ def delivery_audit_refresh(
     return refresh(Marketplace.from_path(spark, path), store, now)
 
 
+def store_new_deliveries(spark: SparkSession, path: str, store_path: str | None = None, now=None) -> DataFrame:
+    """Add newly delivered orders to the stored audit and return its new version."""
+    store = audit_store(spark, store_path or output_root(spark, "delivery_audit_insert", path))
+    return store.write(insert_new(Marketplace.from_path(spark, path), store.latest_or_empty(), now))
+
+
+def store_filled_scores(spark: SparkSession, path: str, store_path: str | None = None, now=None) -> DataFrame:
+    """Fill missing scores of the stored audit, brought up to date, and return its new version."""
+    store = audit_store(spark, store_path or output_root(spark, "delivery_audit_backfill", path))
+    return store.write(backfill(insert_new(Marketplace.from_path(spark, path), store.latest_or_empty(), now)))
+
+
 DELIVERY_AUDIT_REFRESH_SQL = DELIVERY_AUDIT_SUMMARY_SQL
 
 __all__ = [

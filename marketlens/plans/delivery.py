@@ -115,20 +115,25 @@ def state_late_score_gap(t: Marketplace) -> DataFrame:
         F.sum(F.when(~F.col("_late"), m)).alias("so"),
         F.count(F.when(~F.col("_late"), m)).alias("no"),
     )
+    return score_gap(grouped)
+
+
+def score_gap(sums: DataFrame) -> DataFrame:
+    """Means and their difference from each state's sums and counts.
+
+    Each mean is taken at 18 places before subtracting, so the largest number
+    in between is the sum of scores itself and not a product of two sums.
+    """
     unit = F.lit(_UNIT)
-    gap = exact.round_div(
-        exact.whole("so") * F.col("nl") - exact.whole("sl") * F.col("no"),
-        exact.whole("no") * F.col("nl") * unit,
-        3,
-    )
-    return grouped.select(
+    late, on_time = exact.round_div("sl", "nl", 0), exact.round_div("so", "no", 0)
+    return sums.select(
         "customer_state",
         "delivered_orders",
         "late_orders",
         exact.pct("late_orders", "delivered_orders", 2).cast("decimal(10,2)").alias("late_pct"),
-        exact.round_div("sl", exact.whole("nl") * unit, 3).cast("decimal(10,3)").alias("late_avg_score"),
-        exact.round_div("so", exact.whole("no") * unit, 3).cast("decimal(10,3)").alias("on_time_avg_score"),
-        gap.cast("decimal(10,3)").alias("score_gap"),
+        exact.round_div(late, unit, 3).cast("decimal(10,3)").alias("late_avg_score"),
+        exact.round_div(on_time, unit, 3).cast("decimal(10,3)").alias("on_time_avg_score"),
+        exact.round_div(on_time - late, unit, 3).cast("decimal(10,3)").alias("score_gap"),
     )
 
 

@@ -24,10 +24,11 @@ from marketlens.plans.customers import (
     cohort_retention_mart,
     customer_segments,
 )
-from marketlens.plans.marts import ORDER_MASTER_SQL, order_master
+from marketlens.plans.marts import order_master
 from marketlens.sources.tables import Marketplace, query_job
 
-_MART = f"WITH m AS ({ORDER_MASTER_SQL})\n"
+# Reference SQL runs over the order master mart as a table.
+_MART = "WITH m AS (SELECT * FROM order_master)\n"
 _US = q.micros("order_purchase_timestamp", "order_delivered_customer_date")
 _MEAN_DAYS = f"CAST(sum({_US}) AS DOUBLE) / nullif(count({_US}) * {q.DAY_MICROS}.0, 0)"
 _SEG = f"WITH s AS ({CUSTOMER_SEGMENTS_SQL})\n"

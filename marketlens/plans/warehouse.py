@@ -332,17 +332,4 @@ def latest_marts(spark: SparkSession, target: str) -> str | None:
     return VersionedFolder(spark, target).latest()
 
 
-def _publish_sql() -> str:
-    from marketlens.plans.customers import COHORT_RETENTION_MART_SQL, CUSTOMER_SEGMENTS_SQL
-    from marketlens.plans.marts import ORDER_MASTER_SQL
-
-    return (
-        f"SELECT 'order_master' AS mart_name, (SELECT count(*) FROM ({ORDER_MASTER_SQL})) AS row_count "
-        f"UNION ALL SELECT 'customer_segments', (SELECT count(*) FROM ({CUSTOMER_SEGMENTS_SQL})) "
-        f"UNION ALL SELECT 'cohort_retention', (SELECT count(*) FROM ({COHORT_RETENTION_MART_SQL}))"
-    )
-
-
-PUBLISH_MARTS_SQL = _publish_sql()
-
 __all__ = ["constraint_violations", "warehouse_load", "publish_marts"]

@@ -28,15 +28,17 @@ def _fs(spark: SparkSession, path: str):
 def output_root(spark: SparkSession, job: str, source: str) -> str:
     """Folder for a job's stored output when the caller names none.
 
-    Uses ``spark.marketlens.output.dir`` when set, else the session's
-    checkpoint folder (shared storage on a cluster), with one subfolder per
-    job and input folder so outputs of different inputs never mix.
+    Uses ``spark.marketlens.output.dir`` when set, else the configured
+    ``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``, so that the
+    next session with the same settings finds it.  (The context's own
+    checkpoint folder is a new one in each session.)  There is one subfolder
+    per job and input folder, so outputs of different inputs never mix.
     """
-    base = spark.conf.get("spark.marketlens.output.dir", None)
-    if not base:
-        from marketlens.operators.ordering import ensure_checkpoint_dir
-
-        base = ensure_checkpoint_dir(spark)
+    base = (
+        spark.conf.get("spark.marketlens.output.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/marketlens/{job}/{tag}"
 

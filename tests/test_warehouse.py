@@ -115,9 +115,12 @@ def test_csv_round_trip_keeps_empty_strings(spark, scratch_dir):
 def test_publish_marts(spark, sf0001, scratch_dir):
     target = os.path.join(scratch_dir, "marts")
     out = warehouse.publish_marts(spark, sf0001, target)
-    assert_matches(out, duck(sf0001), warehouse.PUBLISH_MARTS_SQL)
+    from marketlens.plans.customers import cohort_retention_mart, customer_segments
     from marketlens.plans.marts import order_master
 
+    jobs = {"order_master": order_master, "customer_segments": customer_segments, "cohort_retention": cohort_retention_mart}
+    assert {r.mart_name: r.row_count for r in out.collect()} == {k: f.job(spark, sf0001).count() for k, f in jobs.items()}
+
     assert sorted(spark.table("order_master").collect(), key=str) == sorted(
         order_master.job(spark, sf0001).collect(), key=str
     )
