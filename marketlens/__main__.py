@@ -5,7 +5,7 @@
     python -m marketlens --list
 
 TABLES is the folder holding ``<table>.parquet`` for the nine tables; OUTPUT
-receives the result, replacing what is there.
+is a new folder for the result.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.tables and args.output):
         parser.error("QUERY, TABLES and OUTPUT are required")
     spark = SparkSession.builder.appName(f"marketlens {args.query}").getOrCreate()
-    jobs[args.query](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    jobs[args.query](spark, args.tables).write.parquet(args.output)
     return 0
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import elapsed_micros
@@ -56,6 +56,18 @@ def delivery_class(delivered: Column | str, estimated: Column | str, early_days:
     )
 
 
+def register_delivery_class(spark: SparkSession) -> None:
+    """Make ``delivery_class(delivered, estimated)`` available in the session's SQL."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION delivery_class(delivered TIMESTAMP_NTZ, estimated TIMESTAMP_NTZ)
+        RETURNS STRING
+        RETURN CASE WHEN delivered IS NULL THEN '{PENDING}'
+                    WHEN delivered > estimated THEN '{LATE}'
+                    WHEN delivered + INTERVAL 7 DAYS <= estimated THEN '{EARLY}'
+                    ELSE '{ON_TIME}' END
+    """)
+
+
 def mart_status(delivered: Column | str, estimated: Column | str) -> Column:
     """The mart's status: ``Late``, else ``Pending`` without delivery, else ``On Time``."""
     return (

@@ -23,7 +23,8 @@ storage; see ``ensure_checkpoint_dir`` for the fallback when none is set.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,6 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _write_aside(df: DataFrame):
+    """Write ``df`` to a new folder in the checkpoint folder, which is removed
+    when the application ends; returns its file system and path."""
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-stable/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.deleteOnExit(path)
+    return fs, path
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the checkpoint folder and
     read it back, cutting its lineage.
@@ -63,12 +76,21 @@ def stable(df: DataFrame) -> DataFrame:
     A written table is columnar and compressed and is read back with
     vectorised scans, which costs far less I/O than a row-serialised RDD
     checkpoint of the same rows; later reads see exactly the written rows
-    even if executors are lost.  Each call writes a new folder.
+    even if executors are lost.  The table lasts until the application ends,
+    as results that read it may be evaluated until then.
     """
-    spark = df.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-stable/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    _, path = _write_aside(df)
+    return df.sparkSession.read.schema(df.schema).parquet(path.toString())
+
+
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` materialised as by ``stable``, for the length of a ``with`` block."""
+    fs, path = _write_aside(df)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path.toString())
+    finally:
+        fs.delete(path, True)
 
 
 def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
@@ -175,8 +197,10 @@ def global_ntiles(
         F.max(F.when(F.col("_ml_kind") == i, tile_of(local, n, k))).alias(name)
         for i, (name, _, _, k) in enumerate(specs)
     ]
-    wide = ranked.groupBy(*keys).agg(*tiles)
-    return df.join(wide, list(keys))
+    wide = ranked.groupBy(*[F.col(k).alias(f"_ml_key_{k}") for k in keys]).agg(*tiles)
+    # NULL is a key value like any other.
+    same = [F.col(k).eqNullSafe(F.col(f"_ml_key_{k}")) for k in keys]
+    return df.join(wide, same).drop(*[f"_ml_key_{k}" for k in keys])
 
 
 def weighted_prefix(

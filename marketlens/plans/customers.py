@@ -57,18 +57,23 @@ def delivered_people(t: Marketplace, *columns: str) -> DataFrame:
     return delivered_orders(t, "customer_id", "order_purchase_timestamp").join(people, "customer_id")
 
 
-def rfm_metrics(t: Marketplace, keys: list[str], as_of=None) -> DataFrame:
-    """Per ``keys`` over delivered items: frequency (distinct orders),
-    monetary value (sum of price) and recency in days from the last
-    purchase date to ``as_of``."""
+def spending(t: Marketplace, keys: list[str]) -> DataFrame:
+    """Per ``keys`` over delivered items: frequency, monetary value and the
+    date of the last purchase."""
     extra = [k for k in keys if k != PERSON]
     rows = items_per_order(t).join(delivered_people(t, *extra), "order_id")
-    m = rows.groupBy(*keys).agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").cast("decimal(38,2)").alias("monetary_value"),
         F.max(F.to_date("order_purchase_timestamp")).alias("_last"),
     )
-    m = _with_as_of(m, t, as_of)
+
+
+def rfm_metrics(t: Marketplace, keys: list[str], as_of=None) -> DataFrame:
+    """Per ``keys`` over delivered items: frequency (distinct orders),
+    monetary value (sum of price) and recency in days from the last
+    purchase date to ``as_of``."""
+    m = _with_as_of(spending(t, keys), t, as_of)
     return m.withColumn("recency_days", F.datediff("_as_of", "_last")).drop("_as_of", "_last")
 
 
@@ -247,7 +252,7 @@ def person_deciles(t: Marketplace, tiles: int = 10) -> DataFrame:
     """Per person with delivered items: spend and its decile (10 highest)."""
     rows = items_per_order(t).join(delivered_people(t), "order_id")
     spend = rows.groupBy(PERSON).agg(F.sum("revenue").cast("decimal(38,2)").alias("spend"))
-    return global_ntile(stable(spend), [F.col("spend").asc(), F.col(PERSON).asc()], tiles, "decile")
+    return global_ntile(spend, [F.col("spend").asc(), F.col(PERSON).asc()], tiles, "decile")
 
 
 @query_job
@@ -367,24 +372,26 @@ def first_two_purchases(t: Marketplace) -> DataFrame:
     The (order, person, time) rows are materialised once; the earliest time
     per person is joined back to them and one aggregation derives the rest.
     No per-person sorted window is used, so a person with a very large number
-    of orders never lands whole in one task (adaptive execution splits a hot
-    key of the join).
+    of orders never lands whole in one task.  Grouping by a struct of the
+    person keeps Spark from reusing the join's partitioning: the aggregation
+    then combines rows before its own shuffle, and adaptive execution is free
+    to split a hot person in the join.
     """
     rows = stable(delivered_people(t).select("order_id", PERSON, "order_purchase_timestamp"))
     ts = F.col("order_purchase_timestamp")
     firsts = rows.groupBy(PERSON).agg(F.min(ts).alias("_first"))
     first = F.col("_first")
-    p = rows.join(firsts, PERSON).groupBy(PERSON).agg(
+    p = rows.join(firsts, PERSON).groupBy(F.struct(PERSON).alias("_who")).agg(
         F.min(first).alias("first_purchase"),
         F.max(ts).alias("last_purchase"),
         F.count(F.lit(1)).alias("delivered_orders"),
         count_where(ts == first).alias("_at_first"),
         F.min(F.when(ts > first, ts)).alias("_next"),
     )
-    return p.withColumn(
-        "second_purchase",
-        F.when(F.col("_at_first") >= 2, F.col("first_purchase")).otherwise(F.col("_next")),
-    ).drop("_at_first", "_next")
+    second = F.when(F.col("_at_first") >= 2, F.col("first_purchase")).otherwise(F.col("_next"))
+    return p.select(
+        f"_who.{PERSON}", "first_purchase", "last_purchase", "delivered_orders", second.alias("second_purchase")
+    )
 
 
 @query_job

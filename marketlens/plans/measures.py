@@ -4,13 +4,16 @@ Each measure has two forms: a function of a mart DataFrame (``*_of``),
 for a mart that is already built or read back from a published snapshot,
 and a query over the raw tables that builds the mart first.  Ratios are
 unrounded fractions (doubles), NULL when the divisor is 0.
+
+Any measure of a mart can be sliced by year, status, state or category:
+``revenue_by_state_of(slice_mart(mart, years=[2017]))``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import dates
@@ -21,8 +24,11 @@ from marketlens.plans import sqltext as q
 from marketlens.plans.customers import (
     COHORT_RETENTION_MART_SQL,
     CUSTOMER_SEGMENTS_SQL,
+    PERSON,
+    STATE,
     cohort_retention_mart,
     customer_segments,
+    spending,
 )
 from marketlens.plans.marts import order_master
 from marketlens.sources.tables import Marketplace, query_job
@@ -127,18 +133,15 @@ def sliced_revenue_kpis(t: Marketplace, years=None, statuses=None, states=None,
 SLICED_REVENUE_KPIS_SQL = REVENUE_KPIS_SQL
 
 
-@query_job
-def revenue_trend_calendar(t: Marketplace) -> DataFrame:
-    """Monthly mart revenue with growth against the previous calendar month
-    (NULL when that month has no rows)."""
-    monthly = order_master(t).groupBy(F.to_date("order_month").alias("order_month")).agg(
+def revenue_trend_calendar_of(m: DataFrame) -> DataFrame:
+    """Monthly revenue over mart rows with growth against the previous
+    calendar month (NULL when that month has no rows)."""
+    monthly = m.groupBy(F.to_date("order_month").alias("order_month")).agg(
         F.sum("price").cast("decimal(38,2)").alias("gross_revenue")
     )
-    prev = monthly.select(
-        F.add_months("order_month", 1).alias("order_month"),
-        F.col("gross_revenue").alias("prev_month_revenue"),
-    )
-    out = monthly.join(prev, "order_month", "left")
+    before = Window.orderBy("order_month")  # one row per month
+    adjacent = F.lag("order_month").over(before) == F.add_months("order_month", -1)
+    out = monthly.withColumn("prev_month_revenue", F.when(adjacent, F.lag("gross_revenue").over(before)))
     return out.select(
         "order_month",
         "gross_revenue",
@@ -147,6 +150,12 @@ def revenue_trend_calendar(t: Marketplace) -> DataFrame:
     ).orderBy("order_month")
 
 
+@query_job
+def revenue_trend_calendar(t: Marketplace) -> DataFrame:
+    """Monthly revenue and its growth over the order master mart."""
+    return revenue_trend_calendar_of(order_master(t))
+
+
 REVENUE_TREND_CALENDAR_SQL = _MART + """, g AS (
   SELECT CAST(order_month AS DATE) AS order_month, CAST(sum(price) AS DECIMAL(38,2)) AS gross_revenue FROM m GROUP BY 1)
 SELECT g.order_month, g.gross_revenue, p.gross_revenue AS prev_month_revenue,
@@ -156,11 +165,10 @@ ORDER BY g.order_month
 """
 
 
-@query_job
-def top_categories(t: Marketplace, n: int = 15) -> DataFrame:
+def top_categories_of(m: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` categories with the highest mart revenue."""
     return (
-        order_master(t)
+        m
         .groupBy("product_category")
         .agg(F.sum("price").cast("decimal(38,2)").alias("gross_revenue"))
         .orderBy(F.col("gross_revenue").desc(), F.col("product_category").asc())
@@ -168,27 +176,43 @@ def top_categories(t: Marketplace, n: int = 15) -> DataFrame:
     )
 
 
+@query_job
+def top_categories(t: Marketplace, n: int = 15) -> DataFrame:
+    """The ``n`` best-selling categories of the order master mart."""
+    return top_categories_of(order_master(t), n)
+
+
 TOP_CATEGORIES_SQL = _MART + """
 SELECT product_category, CAST(sum(price) AS DECIMAL(38,2)) AS gross_revenue FROM m
 GROUP BY 1 ORDER BY gross_revenue DESC, product_category LIMIT 15
 """
 
 
-@query_job
-def revenue_by_state(t: Marketplace) -> DataFrame:
+def revenue_by_state_of(m: DataFrame) -> DataFrame:
     """Mart revenue per customer state, for the dashboard map."""
-    return order_master(t).groupBy("customer_state").agg(
+    return m.groupBy("customer_state").agg(
         F.sum("price").cast("decimal(38,2)").alias("gross_revenue")
     )
 
 
+@query_job
+def revenue_by_state(t: Marketplace) -> DataFrame:
+    """Revenue per customer state over the order master mart."""
+    return revenue_by_state_of(order_master(t))
+
+
 REVENUE_BY_STATE_SQL = _MART + "SELECT customer_state, CAST(sum(price) AS DECIMAL(38,2)) AS gross_revenue FROM m GROUP BY 1"
 
 
+def delivery_status_split_of(m: DataFrame) -> DataFrame:
+    """Mart rows per delivery status."""
+    return m.groupBy("delivery_status").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 @query_job
 def delivery_status_split(t: Marketplace) -> DataFrame:
-    """Mart rows per delivery status."""
-    return order_master(t).groupBy("delivery_status").agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows per delivery status of the order master mart."""
+    return delivery_status_split_of(order_master(t))
 
 
 DELIVERY_STATUS_SPLIT_SQL = _MART + "SELECT delivery_status, count(*) AS row_count FROM m GROUP BY 1"
@@ -232,27 +256,31 @@ FROM m
 """
 
 
-@query_job
-def seller_revenue_vs_review(t: Marketplace) -> DataFrame:
+def seller_revenue_vs_review_of(m: DataFrame) -> DataFrame:
     """Per seller in the mart: revenue, mean review score, distinct orders."""
-    return order_master(t).groupBy("seller_id").agg(
+    return m.groupBy("seller_id").agg(
         F.sum("price").cast("decimal(38,2)").alias("gross_revenue"),
         _mean_double("review_score").alias("avg_review_score"),
         F.countDistinct("order_id").alias("total_orders"),
     )
 
 
+@query_job
+def seller_revenue_vs_review(t: Marketplace) -> DataFrame:
+    """Revenue, review score and orders per seller over the order master mart."""
+    return seller_revenue_vs_review_of(order_master(t))
+
+
 SELLER_REVENUE_VS_REVIEW_SQL = _MART + """
 SELECT seller_id, CAST(sum(price) AS DECIMAL(38,2)) AS gross_revenue, avg(review_score) AS avg_review_score,
        count(DISTINCT order_id) AS total_orders FROM m GROUP BY seller_id
 """
 
 
-@query_job
-def state_delivery_kpis(t: Marketplace) -> DataFrame:
+def state_delivery_kpis_of(m: DataFrame) -> DataFrame:
     """Per customer state: mean delivery days and late rate over mart rows,
     highest late rate first."""
-    agg = order_master(t).groupBy("customer_state").agg(
+    agg = m.groupBy("customer_state").agg(
         _mean_delivery_days().alias("avg_delivery_days"),
         count_where(F.col("delivery_status") == F.lit(MART_LATE)).alias("_late"),
         F.count(F.lit(1)).alias("_rows"),
@@ -262,6 +290,12 @@ def state_delivery_kpis(t: Marketplace) -> DataFrame:
     ).orderBy(F.col("late_rate").desc(), F.col("customer_state").asc())
 
 
+@query_job
+def state_delivery_kpis(t: Marketplace) -> DataFrame:
+    """Delivery days and late rate per customer state over the order master mart."""
+    return state_delivery_kpis_of(order_master(t))
+
+
 STATE_DELIVERY_KPIS_SQL = _MART + f"""
 SELECT customer_state, {_MEAN_DAYS} AS avg_delivery_days,
        CAST(count(*) FILTER (WHERE delivery_status = 'Late') AS DOUBLE) / count(*) AS late_rate
@@ -269,10 +303,15 @@ FROM m GROUP BY customer_state ORDER BY late_rate DESC, customer_state
 """
 
 
+def mart_review_distribution_of(m: DataFrame) -> DataFrame:
+    """Mart rows per review score (NULL is its own group)."""
+    return m.groupBy("review_score").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 @query_job
 def mart_review_distribution(t: Marketplace) -> DataFrame:
-    """Mart rows per review score (NULL is its own group)."""
-    return order_master(t).groupBy("review_score").agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows per review score of the order master mart."""
+    return mart_review_distribution_of(order_master(t))
 
 
 MART_REVIEW_DISTRIBUTION_SQL = _MART + "SELECT review_score, count(*) AS row_count FROM m GROUP BY 1"
@@ -311,39 +350,55 @@ FROM s
 """
 
 
-@query_job
-def segment_profile(t: Marketplace, as_of=None) -> DataFrame:
+def segment_profile_of(s: DataFrame) -> DataFrame:
     """Rows and mean lifetime value per customer segment."""
-    return customer_segments(t, as_of).groupBy("customer_segment").agg(
+    return s.groupBy("customer_segment").agg(
         F.count(F.lit(1)).alias("row_count"), _mean_double("monetary_value").alias("avg_ltv")
     )
 
 
+@query_job
+def segment_profile(t: Marketplace, as_of=None) -> DataFrame:
+    """Rows and mean lifetime value per segment of the customer segment mart."""
+    return segment_profile_of(customer_segments(t, as_of))
+
+
 SEGMENT_PROFILE_SQL = _SEG + """
 SELECT customer_segment, count(*) AS row_count, CAST(sum(monetary_value) AS DOUBLE) / count(monetary_value) AS avg_ltv
 FROM s GROUP BY 1
 """
 
 
-@query_job
-def customers_by_state(t: Marketplace, as_of=None) -> DataFrame:
+def customers_by_state_of(s: DataFrame) -> DataFrame:
     """Customer segment mart rows per customer state."""
-    return customer_segments(t, as_of).groupBy("customer_state").agg(F.count(F.lit(1)).alias("row_count"))
+    return s.groupBy("customer_state").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+@query_job
+def customers_by_state(t: Marketplace) -> DataFrame:
+    """People with delivered items per customer state.  The mart has a row
+    for each, so nobody needs to be scored."""
+    return customers_by_state_of(spending(t, [PERSON, STATE]))
 
 
 CUSTOMERS_BY_STATE_SQL = _SEG + "SELECT customer_state, count(*) AS row_count FROM s GROUP BY 1"
 
 
-@query_job
-def new_vs_returning(t: Marketplace, as_of=None) -> DataFrame:
+def new_vs_returning_of(s: DataFrame) -> DataFrame:
     """Segment mart rows with one delivered order (New) against more
     (Returning)."""
     kind = F.when(F.col("frequency") == 1, F.lit("New")).when(F.col("frequency") > 1, F.lit("Returning"))
-    return customer_segments(t, as_of).groupBy(kind.alias("customer_type")).agg(
+    return s.groupBy(kind.alias("customer_type")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
 
 
+@query_job
+def new_vs_returning(t: Marketplace) -> DataFrame:
+    """People with one delivered order against those with more, without scoring anybody."""
+    return new_vs_returning_of(spending(t, [PERSON, STATE]))
+
+
 NEW_VS_RETURNING_SQL = _SEG + """
 SELECT CASE WHEN frequency = 1 THEN 'New' WHEN frequency > 1 THEN 'Returning' END AS customer_type, count(*) AS row_count
 FROM s GROUP BY 1

@@ -273,7 +273,7 @@ def voucher_impact(t: Marketplace) -> DataFrame:
     review score and mean voucher amount, over order-review pairs."""
     is_voucher = F.col("payment_type") == F.lit(VOUCHER)
     per_order = t.distinct("order_payments", "payment_type", "payment_value").groupBy("order_id").agg(
-        F.max(is_voucher).alias("_used"),
+        F.coalesce(F.max(is_voucher), F.lit(False)).alias("_used"),
         F.sum(F.when(is_voucher, F.col("payment_value"))).alias("_voucher"),
         F.sum("payment_value").alias("_paid"),
     )

@@ -6,6 +6,8 @@ included, because finding repeats and broken rows is their purpose.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ def _pct2(part, whole):
     return exact.pct(part, whole, 2).cast("decimal(10,2)")
 
 
-def _counts(t: Marketplace, label_of=lambda name, label: name) -> DataFrame:
+def _counts(t: Marketplace, label_of=lambda name, label: name, tables=COUNTED_TABLES) -> DataFrame:
     parts = [
         t.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(label_of(name, label)).alias("table_name"), "row_count"
         )
-        for name, label in COUNTED_TABLES
+        for name, label in tables
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -54,9 +56,9 @@ def _counts(t: Marketplace, label_of=lambda name, label: name) -> DataFrame:
 
 
 @query_job
-def row_counts(t: Marketplace) -> DataFrame:
-    """Rows per data table as stored, largest first."""
-    return _counts(t).orderBy(F.col("row_count").desc(), "table_name")
+def row_counts(t: Marketplace, tables: Sequence[str] = tuple(name for name, _ in COUNTED_TABLES)) -> DataFrame:
+    """Rows as stored in each of ``tables``, largest first."""
+    return _counts(t, tables=[(name, name) for name in tables]).orderBy(F.col("row_count").desc(), "table_name")
 
 
 ROW_COUNTS_SQL = " UNION ALL ".join(

@@ -14,11 +14,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import stable
 from marketlens.operators.profiling import count_where, missing_from, one_row
 from marketlens.plans.customers import customer_segments, cohort_retention_mart
 from marketlens.plans.marts import order_master
@@ -110,9 +109,11 @@ def constraint_violations(t: Marketplace) -> DataFrame:
             agg = df.agg(*[count_where(cond).alias(f"_r{i}") for i, (_, cond) in enumerate(pairs)])
         parts.append(_unpivot(name, agg, rules))
     for child, col, parent, pcol in FOREIGN_KEYS:
-        broken = missing_from(t.table(child).where(F.col(col).isNotNull()), col, t.table(parent), pcol)
+        # Counted per value first, so that a value in very many rows joins as one.
+        values = t.table(child).where(F.col(col).isNotNull()).groupBy(col).count()
+        broken = missing_from(values, col, t.table(parent), pcol)
         parts.append(
-            broken.agg(F.count(F.lit(1)).alias("violations")).select(
+            broken.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")).select(
                 F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"), "violations"
             )
         )
@@ -154,42 +155,58 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         raise ValueError(f"table {name}: stored columns {got} differ from the declared {want}")
 
 
-def flag_rows(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows of ``df`` with ``_ml_rules``: the rules each breaks.
-
-    A row breaks a rule when its key has a NULL part, when its key is shared
-    by rows that differ, when ``review_score`` is outside 1..5, or when a
-    non-NULL customer or seller state is not two characters.
-    """
+def _value_rules(name: str) -> list[tuple[str, Column]]:
+    """Rules that a row breaks by its own values; the conditions are never NULL."""
     _, key = schemas.TABLES[name]
-    rows = df.distinct()
     checks: list[tuple[str, Column]] = []
     if key:
-        per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_ml_rows"))
-        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(per_key[k]) for k in key])
-        rows = rows.join(per_key, cond, "left").select(rows["*"], per_key["_ml_rows"])
         checks.append(("null_key", reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])))
-        checks.append(("conflicting_key", F.col("_ml_rows") > 1))
     if name == "order_reviews":
         s = F.col("review_score")
         checks.append(("review_score_range", s.isNotNull() & ((s < 1) | (s > 5))))
-    for col in ("customer_state", "seller_state"):
-        if col in df.columns:
+    for table, col in (("customers", "customer_state"), ("sellers", "seller_state")):
+        if table == name:
             checks.append((f"{col}_length", F.col(col).isNotNull() & (F.length(col) != 2)))
-    if not checks:
-        return rows.withColumn("_ml_rules", F.array().cast("array<string>"))
-    broken = F.filter(
-        F.array(*[F.when(c, F.lit(rule)) for rule, c in checks]), lambda x: x.isNotNull()
-    )
-    return rows.withColumn("_ml_rules", broken).select(*df.columns, "_ml_rules")
+    return checks
 
 
-def validate_table(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into (stored rows, quarantined rows with rules)."""
-    flagged = flag_rows(name, df)
-    good = flagged.where(F.size("_ml_rules") == 0).select(*df.columns)
-    bad = flagged.where(F.size("_ml_rules") > 0)
-    return good, bad
+def conflicting_keys(name: str, df: DataFrame) -> DataFrame:
+    """Keys shared by rows that differ.
+
+    Only the key and a hash of the row are shuffled.  The hash covers which
+    columns are NULL, as Spark's hashes skip those.
+    """
+    _, key = schemas.TABLES[name]
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    same = df.select(*key, row.alias("_ml_row")).groupBy(*key).agg(F.min("_ml_row").alias("_a"), F.max("_ml_row").alias("_b"))
+    return same.where("_a != _b").select(*key)
+
+
+def split_rows(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of a table to keep, and those to quarantine.
+
+    A row is quarantined when its key has a NULL part, when its key is shared
+    by rows that differ, when ``review_score`` is outside 1..5, or when a
+    non-NULL customer or seller state is not two characters.  Quarantined rows
+    name the rules they break in ``_ml_rules``.
+
+    Broken rows are rare, so conflicting keys are found first and stored;
+    the table itself is then shuffled once, to remove repeated rows.
+    """
+    _, key = schemas.TABLES[name]
+    checks = _value_rules(name)
+    marked = df.withColumn("_ml_conflict", F.lit(False))
+    if key:
+        shared = stable(conflicting_keys(name, df)).withColumn("_ml_shared", F.lit(True))
+        checks.append(("conflicting_key", F.col("_ml_conflict")))
+        same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(shared[k]) for k in key])
+        marked = df.join(shared, same, "left").select(
+            *[df[c] for c in df.columns], F.coalesce("_ml_shared", F.lit(False)).alias("_ml_conflict")
+        )
+    broken = F.array_compact(F.array(*[F.when(c, F.lit(rule)) for rule, c in checks])) if checks else F.array()
+    marked = marked.select(*df.columns, broken.cast("array<string>").alias("_ml_rules"))
+    good = marked.where(F.size("_ml_rules") == 0).select(*df.columns).distinct()
+    return good, marked.where(F.size("_ml_rules") > 0).distinct()
 
 
 QUARANTINE = schemas.T.StructType([
@@ -200,21 +217,17 @@ QUARANTINE = schemas.T.StructType([
 
 
 def _load_one(spark: SparkSession, path: str, folder: str, name: str):
-    """Validate and store one table; returns (raw, stored, quarantined, flagged)."""
-    schema, _ = schemas.TABLES[name]
+    """Validate and store one table; returns (raw, stored, quarantined)."""
     raw = read_table(spark, path, name)
-    # Flag the table once; the stored and the quarantined rows are both read
-    # from the persisted result instead of validating twice.
-    flagged = flag_rows(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
-    good = flagged.where(F.size("_ml_rules") == 0).select(*raw.columns)
+    good, broken = split_rows(name, raw)
     good.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     stored = read_table(spark, folder, name)
-    bad = flagged.where(F.size("_ml_rules") > 0).select(
+    bad = broken.select(
         F.lit(name).alias("table_name"),
         F.array_join("_ml_rules", ",").alias("rule"),
         F.to_json(F.struct(*raw.columns)).alias("row"),
     )
-    return raw, stored, bad, flagged
+    return raw, stored, bad
 
 
 def latest_load(spark: SparkSession, target: str) -> str | None:
@@ -242,10 +255,8 @@ def warehouse_load(spark: SparkSession, path: str, target: str | None = None, pa
     folder = versions.begin()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         loaded = dict(zip(schemas.TABLES, pool.map(lambda n: _load_one(spark, path, folder, n), schemas.TABLES)))
-    quarantine = reduce(DataFrame.unionByName, [bad for _, _, bad, _ in loaded.values()])
+    quarantine = reduce(DataFrame.unionByName, [bad for _, _, bad in loaded.values()])
     quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    for _, _, _, flagged in loaded.values():
-        flagged.unpersist()
     versions.commit(folder)
     q_table = spark.read.schema(QUARANTINE).parquet(f"{folder}/quarantine")
     q_counts = q_table.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
@@ -256,7 +267,7 @@ def warehouse_load(spark: SparkSession, path: str, target: str | None = None, pa
                 raw.agg(F.count(F.lit(1)).alias("rows_read")),
                 stored.agg(F.count(F.lit(1)).alias("rows_stored")),
             ).select(F.lit(name).alias("table_name"), "rows_read", "rows_stored")
-            for name, (raw, stored, _, _) in loaded.items()
+            for name, (raw, stored, _) in loaded.items()
         ],
     )
     return counts.join(q_counts, "table_name", "left").select(
@@ -299,8 +310,9 @@ def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_
     """Build the three marts from the tables under ``path`` and publish
     them together as a new committed version under ``target`` (one
     ``<mart>.parquet`` per mart), replacing the previous snapshot in full;
-    register each stored mart by name as a temporary view and return rows
-    per mart.  The marts are independent and are built concurrently; the
+    register each stored mart by name as a view in the session's catalog, which
+    a shared metastore keeps for later sessions, and return rows per mart.  The
+    order master is partitioned by ``order_year``, which most slices name.  The marts are independent and are built concurrently; the
     version is committed only after all three are written, so dashboards
     never see a mix of old and new marts (see ``latest_marts``).
     """
@@ -314,15 +326,20 @@ def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_
     }
 
     def publish(name: str) -> None:
-        builders[name]().write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        mart = builders[name]()
+        columns[name] = mart.columns
+        by = ["order_year"] if name == "order_master" else []
+        mart.write.partitionBy(*by).parquet(f"{folder}/{name}.parquet")
 
+    columns: dict[str, list[str]] = {}
     with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
         list(pool.map(publish, MART_NAMES))
     versions.commit(folder)
     counts = []
     for name in MART_NAMES:
         stored = spark.read.parquet(f"{folder}/{name}.parquet")
-        stored.createOrReplaceTempView(name)
+        # Partitioned columns come last in the files, so the view restores the order.
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns[name])} FROM parquet.`{folder}/{name}.parquet`")
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 

@@ -1,27 +1,35 @@
 """Reading the marketplace tables from comma-separated files.
 
-Files have a header row and columns in the declared order.  A malformed
-row fails the read instead of being dropped.  An unquoted empty field is
+Files have a header row that names the declared columns in their order;
+any other header fails the read.  So does a malformed value, also in a column
+that the query does not use.  An unquoted empty field is
 NULL while a quoted empty field (``""``) stays an empty string, so review
-comments that were left empty on purpose are not counted as missing; review
-text may span lines inside quotes.
+comments that were left empty on purpose are not counted as missing.
+
+Review text may span lines inside quotes, so each review file is read by one
+task: store reviews as many files.  Files of the other tables are split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.sources import schemas
 
+#: Tables whose text may contain line breaks.
+MULTI_LINE = {"order_reviews"}
+
 
 def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table's CSV file(s) at ``path`` with its declared schema."""
     schema, _ = schemas.TABLES[table]
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("enforceSchema", False)
+        .option("multiLine", table in MULTI_LINE)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", None)
@@ -30,14 +38,15 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+    # Always true; it names every column, as Spark checks only values that a query uses.
+    return rows.where(F.size(F.array(*[F.col(c).isNull() for c in schema.fieldNames()])) > 0)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, quoting empty strings so they
-    read back as empty rather than NULL."""
+    """Write a table as CSV with a header to a new folder, quoting empty
+    strings so they read back as empty rather than NULL."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("emptyValue", '""')

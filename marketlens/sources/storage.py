@@ -4,19 +4,23 @@ Spark cannot update a Parquet table in place or overwrite a table it is
 reading.  A ``VersionedTable`` therefore writes each new state to its own
 version folder; a version counts once Spark has committed it (its
 ``_SUCCESS`` marker exists), so a job stopped mid-write leaves the previous
-version current and a rerun simply writes again.  This assumes one writer
-at a time.
+version current and a rerun writes to a folder of its own.  Nothing that an
+earlier run stored is ever replaced or removed.  This assumes one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d{9})$")
+# A second attempt at a version has a suffix.
+_VERSION = re.compile(r"^v(\d{9})(-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,6 +47,21 @@ def output_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{base.rstrip('/')}/marketlens/{job}/{tag}"
 
 
+def _attempts(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Version number and folder of every attempt at a version, newest first."""
+    fs, root, _ = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    found = [(int(m.group(1)), f"{path}/{name}") for name in names if (m := _VERSION.match(name))]
+    return sorted(found, reverse=True)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 class VersionedTable:
     """A Parquet table kept as numbered, committed snapshots."""
 
@@ -51,38 +70,47 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _committed(self) -> Iterator[tuple[int, str]]:
+        attempts = _attempts(self.spark, self.path)
+        return ((n, folder) for n, folder in attempts if _exists(self.spark, f"{folder}/_SUCCESS"))
+
     def versions(self) -> list[int]:
-        fs, root, jvm = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:09d}"
+        return sorted(n for n, _ in self._committed())
+
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def latest(self) -> DataFrame | None:
         """The newest committed snapshot, or None when there is none."""
-        v = self.versions()
-        if not v:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._folder(v[-1]))
+        newest = next(self._committed(), None)
+        return self._read(newest[1]) if newest else None
 
     def latest_or_empty(self) -> DataFrame:
         df = self.latest()
         return df if df is not None else self.spark.createDataFrame([], self.schema)
 
+    def all_versions(self) -> DataFrame:
+        """The rows of all committed versions, for tables whose versions each hold new rows."""
+        folders = [folder for _, folder in self._committed()]
+        return self._read(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
     def write(self, df: DataFrame) -> DataFrame:
         """Store ``df`` as the next version and return it read back."""
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
-        folder = self._folder(nxt)
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        newest = next(self._committed(), (0, ""))
+        return self._read(self.write_version(df, newest[0] + 1))
+
+    def write_version(self, df: DataFrame, version: int) -> str | None:
+        """Store ``df`` as a given version and return its folder.
+
+        A version that is already committed stays as it is, so a repeated
+        write has no effect and returns None.
+        """
+        tried = [folder for n, folder in _attempts(self.spark, self.path) if n == version]
+        if any(_exists(self.spark, f"{folder}/_SUCCESS") for folder in tried):
+            return None
+        folder = f"{self.path}/v{version:09d}" + (f"-{uuid.uuid4().hex}" if tried else "")
+        df.select(*self.schema.fieldNames()).write.parquet(folder)
+        return folder
 
 
 class VersionedFolder:
@@ -100,36 +128,22 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _committed(self) -> Iterator[tuple[int, str]]:
+        attempts = _attempts(self.spark, self.path)
+        return ((n, folder) for n, folder in attempts if _exists(self.spark, f"{folder}/{self.MARKER}"))
+
     def versions(self) -> list[int]:
-        fs, root, jvm = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)):
-                out.append(int(m.group(1)))
-        return sorted(out)
-
-    def folder(self, version: int) -> str:
-        return f"{self.path}/v{version:09d}"
+        return sorted(n for n, _ in self._committed())
 
     def latest(self) -> str | None:
         """The newest committed version's folder, or None."""
-        v = self.versions()
-        return self.folder(v[-1]) if v else None
+        return next((folder for _, folder in self._committed()), None)
 
     def begin(self) -> str:
         """A fresh folder for the next version (not yet committed)."""
-        fs, root, jvm = _fs(self.spark, self.path)
-        taken = [0]
-        if fs.exists(root):
-            for status in fs.listStatus(root):
-                m = _VERSION.match(status.getPath().getName())
-                if m:
-                    taken.append(int(m.group(1)))
-        return self.folder(max(taken) + 1)
+        newest = next(iter(_attempts(self.spark, self.path)), (0, ""))
+        return f"{self.path}/v{newest[0] + 1:09d}"
 
     def commit(self, folder: str) -> None:
-        fs, _, jvm = _fs(self.spark, folder)
-        fs.create(jvm.org.apache.hadoop.fs.Path(folder, self.MARKER), False).close()
+        fs, marker, _ = _fs(self.spark, f"{folder}/{self.MARKER}")
+        fs.create(marker, False).close()

@@ -33,9 +33,18 @@ _BY_KEY = {"market_orders", "customers"}
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``<path>/<name>.parquet`` with the table's declared schema."""
+    """Read the declared columns of ``<path>/<name>.parquet``.
+
+    A declared column that the file lacks, or has with another type, is an
+    error; Spark would read it as NULL.  Further columns are left out.
+    """
     schema, _ = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"table {name} lacks the columns {', '.join(wrong)}; it has {df.schema.simpleString()}")
+    return df.select(*schema.fieldNames())
 
 
 def distinct_rows(name: str, df: DataFrame) -> DataFrame:

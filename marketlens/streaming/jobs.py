@@ -11,9 +11,9 @@ is what an exact distinct count needs.
 
 Aggregates are written in complete mode through ``foreachBatch``: each
 micro-batch stores the whole (small, one row per month or method) result as
-a committed snapshot named by its batch id, so replaying a batch after a
-failure rewrites the same snapshot.  The audit stream appends the new rows
-of each batch to their own batch folder instead.
+a committed snapshot numbered by its batch id, so a batch replayed after a
+failure finds its snapshot in place.  The audit stream stores only the new rows
+of each batch instead.
 
 Each job has two forms: ``<job>_stream`` processes everything that has
 arrived and returns the result (``availableNow`` trigger), and
@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.functions import dates, labels
-from marketlens.plans.audit import AUDIT_COLUMNS, audit_candidates
+from marketlens.operators.ordering import stored
+from marketlens.plans.audit import audit_candidates
 from marketlens.sources import schemas
 from marketlens.sources.storage import VersionedTable, _fs, output_root
 from marketlens.sources.tables import Marketplace
@@ -52,13 +53,26 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
 
 
+#: Snapshots that a running stream leaves in place for readers of earlier ones.
+KEPT_SNAPSHOTS = 20
+
+
 def _snapshot_sink(folder: str, schema: StructType):
     """foreachBatch writer storing each complete result as version
-    ``batch_id + 1`` of a ``VersionedTable``; a replay rewrites it."""
+    ``batch_id + 1`` of a ``VersionedTable``.
+
+    A long-running stream removes its own older snapshots; those of earlier
+    runs stay.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = f"{folder.rstrip('/')}/v{batch_id + 1:09d}"
-        batch.select(*schema.fieldNames()).write.mode("overwrite").parquet(out)
+        new = VersionedTable(batch.sparkSession, folder, schema).write_version(batch, batch_id + 1)
+        if new:
+            written.append(new)
+        if len(written) > KEPT_SNAPSHOTS:
+            fs, oldest, _ = _fs(batch.sparkSession, written.pop(0))
+            fs.delete(oldest, True)
 
     return write
 
@@ -237,18 +251,12 @@ SELECT payment_type, count(*) AS payment_rows, count(DISTINCT order_id) AS order
 FROM (SELECT DISTINCT * FROM order_payments) GROUP BY payment_type
 """
 
-_AUDIT_BATCHES = StructType([*schemas.DELIVERY_AUDIT.fields, StructField("batch_id", LongType())])
-
 
-def _read_audit(spark: SparkSession, folder: str) -> DataFrame:
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return spark.createDataFrame([], _AUDIT_BATCHES)
-    return spark.read.schema(_AUDIT_BATCHES).parquet(folder)
+def _stored_audit(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/audit", schemas.DELIVERY_AUDIT)
 
 
 def _audit_queries(spark: SparkSession, path: str, root: str, max_files: int | None):
-    folder = f"{root}/audit"
     t = Marketplace.from_path(spark, path)
     orders = (
         stream_table(spark, path, "market_orders", max_files)
@@ -257,16 +265,20 @@ def _audit_queries(spark: SparkSession, path: str, root: str, max_files: int | N
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.localtimestamp()
-        rows = audit_candidates(t, now="1970-01-01 00:00:00", orders=batch).withColumn("flagged_at", stamp)
-        rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        with stored(batch) as new:  # it is read three times
+            concerned = Marketplace.from_frames({
+                "customers": t.customers.join(new.select("customer_id"), "customer_id", "left_semi"),
+                "order_reviews": t.reviews.join(new.select("order_id"), "order_id", "left_semi"),
+            })
+            rows = audit_candidates(concerned, now="1970-01-01 00:00:00", orders=new)
+            _stored_audit(spark, root).write_version(rows.withColumn("flagged_at", F.localtimestamp()), batch_id + 1)
 
     return [(orders, append, f"{root}/checkpoints/audit", "append")]
 
 
 def delivery_audit_current(spark: SparkSession, state_path: str) -> DataFrame:
     """The audit rows the stream has written so far."""
-    return _read_audit(spark, f"{state_path}/audit").select(*AUDIT_COLUMNS)
+    return _stored_audit(spark, state_path).all_versions()
 
 
 def delivery_audit_stream(
@@ -278,11 +290,12 @@ def delivery_audit_stream(
     """Add each delivered order arriving on the order stream under ``path``
     to the delivery audit once, and return the audit.
 
-    Customers and reviews are read whole.  Streaming deduplication on
+    Only the customers and reviews of a batch's orders are joined to it.
+    Streaming deduplication on
     ``order_id`` (state kept in the checkpoint) passes each order on once, in
     the batch where it first arrives, so no batch has to read the audit
-    written so far.  Each micro-batch writes its rows to ``batch_id=<n>``; a
-    batch replayed after a failure rewrites the same folder, and a row once
+    written so far.  Each micro-batch stores its rows as a version of their
+    own; a batch replayed after a failure finds them in place, and a row once
     written never changes.  ``flagged_at`` is the time the batch ran.
     """
     root = state_path or output_root(spark, "delivery_audit_stream", path)
