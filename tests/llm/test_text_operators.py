@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -131,6 +132,22 @@ def test_leaks(docs, spark):
     assert all(math.isclose(r.similarity, 51 / 61) for r in found if r.item_id == 1)
 
 
+def test_compact_windows_are_the_nodes_of_the_cartesian_tree():
+    def nodes(values, start, end):
+        if end - start < 6:
+            return set()
+        at = start + int(values[start:end].argmin())
+        return {at} | nodes(values, start, at) | nodes(values, at + 1, end)
+
+    rng, last = np.random.default_rng(5), repeated_passages.SHINGLE_WORDS - 1
+    sizes = [0, 3, 9, 10, 200, 1, 57]
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    values = rng.integers(0, 40, len(doc)).astype(np.uint64) << np.uint64(40)  # with ties
+    ends = np.cumsum(sizes)
+    want = set().union(*(nodes(values, e - n, e - last) for n, e in zip(sizes, ends)))
+    assert repeated_passages.compact_windows(values, doc, 6).tolist() == sorted(want)
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.repeated_passages(docs).collect()
     pairs = {frozenset((r.doc_id, r.other_id)) for r in found if r.doc_id != r.other_id}
