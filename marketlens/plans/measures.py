@@ -256,6 +256,57 @@ FROM m
 """
 
 
+def dashboard_cube_of(m: DataFrame) -> DataFrame:
+    """The revenue and operations cards for every choice of the four slicers.
+
+    A slicer is one value or, as NULL, all of them.  Mart rows are first summed
+    per slice, order, person and seller, so that the 16 groupings, each of
+    which counts distinct ids, repeat as few rows as possible.
+    """
+    slicers = list(SLICERS.values())
+    took = dates.elapsed_micros("order_purchase_timestamp", "order_delivered_customer_date").cast("decimal(38,0)")
+    sums = {
+        "_gross": F.sum("price"),
+        "_freight": F.sum("freight_value"),
+        "_rows": F.count(F.lit(1)),
+        "_late": count_where(F.col("delivery_status") == MART_LATE),
+        "_on_time": count_where(F.col("delivery_status") == MART_ON_TIME),
+        "_took": F.sum(took),
+        "_delivered": F.count(took),
+        "_score": F.sum("review_score"),
+        "_scored": F.count("review_score"),
+    }
+    cells = m.groupBy(*slicers, "order_id", "customer_unique_id", "seller_id").agg(*(a.alias(c) for c, a in sums.items()))
+    cube = cells.cube(*slicers).agg(
+        *(F.sum(c).alias(c) for c in sums),
+        F.countDistinct("order_id").alias("total_orders"),
+        F.countDistinct("customer_unique_id").alias("unique_customers"),
+        F.countDistinct("seller_id").alias("active_sellers"),
+    )
+    return cube.where("_rows > 0").select(
+        *slicers,
+        F.col("_gross").cast("decimal(38,2)").alias("gross_revenue"),
+        F.col("_freight").cast("decimal(38,2)").alias("freight_revenue"),
+        (F.col("_gross") - F.col("_freight")).cast("decimal(38,2)").alias("net_revenue"),
+        "total_orders",
+        "unique_customers",
+        fraction("_gross", "total_orders").alias("avg_order_value"),
+        fraction("_freight", "_gross").alias("freight_pct"),
+        fraction("_late", "_rows").alias("late_delivery_rate"),
+        "active_sellers",
+        fraction("_took", F.col("_delivered") * F.lit(DAY_MICROS)).alias("avg_delivery_days"),
+        fraction("_on_time", "_rows").alias("on_time_rate"),
+        fraction("_score", "_scored").alias("avg_review_score"),
+        F.col("_late").alias("late_rows"),
+    )
+
+
+@query_job
+def dashboard_cube(t: Marketplace) -> DataFrame:
+    """All cards for every choice of the slicers over the order master mart."""
+    return dashboard_cube_of(order_master(t))
+
+
 def seller_revenue_vs_review_of(m: DataFrame) -> DataFrame:
     """Per seller in the mart: revenue, mean review score, distinct orders."""
     return m.groupBy("seller_id").agg(

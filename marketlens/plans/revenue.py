@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import dates, exact
 from marketlens.functions.labels import is_delivered
+from marketlens.operators.ordering import stable
 from marketlens.operators.profiling import one_row
 from marketlens.plans import sqltext as q
 from marketlens.sources.tables import Marketplace, query_job
@@ -348,3 +349,64 @@ FROM {q.DISTINCT_ORDERS} o JOIN {q.DISTINCT_ITEMS} i ON i.order_id = o.order_id
 JOIN {q.DISTINCT_CUSTOMERS} c ON c.customer_id = o.customer_id
 WHERE o.order_status = 'delivered'
 """
+
+
+@query_job
+def revenue_leakage(t: Marketplace) -> DataFrame:
+    """Margin left after freight per category, customer state and seller,
+    and its gap to the margin of the whole marketplace.
+
+    Delivered items are summed once per combination of the three, which is
+    stored, as each dimension and the total are sums of it.
+    """
+    orders = delivered_orders(t, "customer_id").join(t.distinct("customers", "customer_state"), "customer_id")
+    items = t.distinct("order_items", "product_id", "seller_id", "price", "freight_value")
+    cells = stable(
+        items.join(english_category(t), "product_id")
+        .join(orders, "order_id")
+        .groupBy("category", "customer_state", "seller_id")
+        .agg(F.sum("price").alias("gross"), F.sum("freight_value").alias("freight"))
+    )
+    dimensions = {"category": "category", "customer_state": "customer_state", "seller": "seller_id"}
+    values = F.explode(F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in dimensions.items())))
+    sums = cells.select(values.alias("of"), "gross", "freight").groupBy("of.dimension", "of.value").agg(
+        F.sum("gross").cast("decimal(38,2)").alias("gross_revenue"),
+        F.sum("freight").cast("decimal(38,2)").alias("freight_revenue"),
+    )
+    total = cells.agg(
+        exact.scaled(F.sum("gross"), 2).alias("_gross"), exact.scaled(F.sum("gross") - F.sum("freight"), 2).alias("_net")
+    )
+    net = F.col("gross_revenue") - F.col("freight_revenue")
+    own_gross, own_net = exact.scaled("gross_revenue", 2), exact.scaled(net, 2)
+    gap = exact.whole(own_net * F.col("_gross")) - exact.whole(F.col("_net") * own_gross)
+    return sums.join(F.broadcast(total)).select(
+        "dimension",
+        "value",
+        "gross_revenue",
+        "freight_revenue",
+        net.cast("decimal(38,2)").alias("net_revenue"),
+        exact.pct(own_net, own_gross).cast("decimal(20,2)").alias("margin_pct"),
+        exact.pct(gap, own_gross * F.col("_gross")).cast("decimal(20,2)").alias("margin_gap"),
+    )
+
+
+REVENUE_LEAKAGE_SQL = f"""
+WITH r AS (
+  SELECT coalesce(n.product_category_name_english, 'Unknown') AS category, c.customer_state, i.seller_id, i.price, i.freight_value
+  FROM {q.DISTINCT_ITEMS} i JOIN {q.DISTINCT_ORDERS} o ON i.order_id = o.order_id
+  JOIN {q.DISTINCT_CUSTOMERS} c ON o.customer_id = c.customer_id JOIN products p ON i.product_id = p.product_id
+  LEFT JOIN category_translation n ON p.product_category_name = n.product_category_name
+  WHERE o.order_status = 'delivered'
+), s AS (
+  SELECT dimension, value, sum(price) AS g, sum(freight_value) AS f FROM (
+    SELECT 'category' AS dimension, category AS value, price, freight_value FROM r
+    UNION ALL SELECT 'customer_state', customer_state, price, freight_value FROM r
+    UNION ALL SELECT 'seller', seller_id, price, freight_value FROM r) GROUP BY ALL
+), a AS (SELECT sum(price) AS tg, sum(price) - sum(freight_value) AS tn FROM r)
+SELECT dimension, value, CAST(g AS DECIMAL(38,2)) AS gross_revenue, CAST(f AS DECIMAL(38,2)) AS freight_revenue,
+       CAST(g - f AS DECIMAL(38,2)) AS net_revenue,
+       CAST({q.pct('(g - f) * 100', 'g * 100')} AS DECIMAL(20,2)) AS margin_pct,
+       CAST({q.pct('CAST((g - f) * 100 AS HUGEINT) * CAST(tg * 100 AS HUGEINT) - CAST(tn * 100 AS HUGEINT) * CAST(g * 100 AS HUGEINT)',
+                   'CAST(g * 100 AS HUGEINT) * CAST(tg * 100 AS HUGEINT)')} AS DECIMAL(20,2)) AS margin_gap
+FROM s, a
+"""

@@ -12,9 +12,12 @@ task: store reviews as many files.  Files of the other tables are split.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import ensure_checkpoint_dir
 from marketlens.sources import schemas
 
 #: Tables whose text may contain line breaks.
@@ -35,6 +38,8 @@ def csv_ingest(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("encoding", "UTF-8")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
@@ -53,3 +58,24 @@ def csv_export(df: DataFrame, path: str) -> None:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
+
+
+def csv_table(spark: SparkSession, path: str, table: str = "order_reviews") -> DataFrame:
+    """Load one table from whole CSV files kept as text in ``<path>/csv_files.parquet``.
+
+    Each row there holds a file's ``table_name`` and ``content``.  The files of
+    the table are written out below the checkpoint folder, until the
+    application ends, and read with ``csv_ingest``: Spark then splits and parses
+    them as any CSV files.  A header other than the declared names, in their
+    order and case, stops the load before a row is returned.
+    """
+    schema, _ = schemas.TABLES[table]
+    header = F.regexp_replace(F.substring_index("content", "\n", 1), '["\r]', "")
+    wrong = F.raise_error(F.concat(F.lit(f"header of a {table} file: "), header))
+    files = spark.read.parquet(f"{path.rstrip('/')}/csv_files.parquet").where(F.col("table_name") == table)
+    checked = files.select("file_id", F.when(header == ",".join(schema.fieldNames()), F.col("content")).otherwise(wrong))
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-csv/{uuid.uuid4().hex}"
+    checked.write.partitionBy("file_id").text(folder)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(stored)
+    return csv_ingest(spark, folder, table)
