@@ -2,9 +2,12 @@
 
 Each element's density is its characters per tag, lowered by the share of its
 text that lies in links.  An element's density sum adds up the densities of its
-children.  The container with the highest sum holds the article.  In it, blocks
-that are mostly links stay only if they reach the lowest density on the path
-from the body to that container.
+children.  The container with the highest sum lies in the article, and the lowest
+density on the path from the body to it is the threshold.  All blocks of the
+article around it are text, but for those that are mostly links and below the
+threshold.  On a page that does not mark its article, containers beside the path
+must hold a block with as many characters per tag, links left out, as some
+element on the path.
 """
 
 from __future__ import annotations
@@ -58,12 +61,12 @@ MAX_DEPTH = 500
 class Node:
     """An element with its text counts; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("name", "out", "parts", "parent", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("name", "out", "parts", "parent", "chars", "links", "tags", "link_tags", "density", "total", "most")
 
     def __init__(self, name: str, parent: Node | None, out: bool = False):
         self.name, self.parent, self.out, self.parts = name, parent, out, []
         self.chars = self.links = self.tags = self.link_tags = 0
-        self.density = self.total = 0.0
+        self.density = self.total = self.most = 0.0
 
 
 def _surrounds(name: str, attributes: str) -> bool:
@@ -121,7 +124,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
 
 
 def measure(nodes: list[Node]) -> None:
-    """Set every element's density and density sum, children before parents."""
+    """Set every element's density, density sum and most plain characters per tag within, children before parents."""
     for x in reversed(nodes):
         if x.out:
             continue
@@ -142,13 +145,20 @@ def measure(nodes: list[Node]) -> None:
         adjust = x.chars / max(x.links, 1) * tags / max(x.link_tags, 1)
         x.density = x.chars / tags * math.log(max(adjust, 1.0) + 1e-9, weight) if weight > 1 else x.chars / tags
         x.density = max(x.density, 0.0)
+        x.most = max(x.most, (x.chars - x.links) / tags)
         if x.parent:
             x.parent.total += x.density
+            x.parent.most = max(x.parent.most, x.most)
 
 
-def blocks(top: Node, threshold: float) -> list[str]:
-    """Texts of the blocks under an element, without surroundings and thin link lists."""
+def blocks(top: Node, threshold: float, path: list[Node]) -> list[str]:
+    """Texts of the blocks under an element, without surroundings and thin link lists.
+
+    Containers beside the elements of ``path``, which leads up from the densest one, count only if some block in them is as dense as one of these.
+    """
     found, line = [], []
+    least = min(((x.chars - x.links) / max(x.tags, 1) for x in path), default=0.0)
+    thin = {id(y) for x in path[1:] for y in x.parts if type(y) is Node and y.name in CONTAINERS and y.most < least}
 
     def flush() -> None:
         text = SPACES.sub(" ", html.unescape("".join(line))).strip()
@@ -168,7 +178,7 @@ def blocks(top: Node, threshold: float) -> list[str]:
             line.append(part)
         elif part.name in ("br", "hr"):
             flush()
-        elif not part.out and not (part.density < threshold and part.links * 2 > part.chars and part.name not in INLINE):
+        elif not part.out and id(part) not in thin and not (part.density < threshold and part.links * 2 > part.chars and part.name not in INLINE):
             block = part.name not in INLINE
             if block:
                 flush()
@@ -185,10 +195,15 @@ def main_text(page: str | None) -> str:
     body, nodes = parse(page)
     measure(nodes)
     top = max(nodes, key=lambda x: x.total if x.name in CONTAINERS and not x.out else -1.0)
-    threshold, x = top.density, top
-    while x:
-        threshold, x = min(threshold, x.density), x.parent
-    return "\n".join(blocks(top, threshold))
+    path = [top]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(x.density for x in path)
+    for name in ("article", "main"):
+        around = [x for x in path if x.name == name]
+        if around:
+            return "\n".join(blocks(around[-1], threshold, []))
+    return "\n".join(blocks(body, threshold, path))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -236,6 +236,18 @@ def test_main_text():
     assert html_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_has_all_parts_of_an_article():
+    texts = [" ".join(words(30 + i, i)) for i in range(12)]
+    p = [f"<p>{t}</p>" for t in texts]
+    nested = f"<h1>Head</h1>{p[0]}<div>{''.join(p[1:6])}</div>"
+    sections = f"<section><h2>One</h2>{''.join(p[:4])}</section><section><h2>Two</h2>{''.join(p[4:12])}</section>"
+    for page in (f"<article>{nested}</article>", f"<main>{nested}</main>", f"<div>{nested}</div>"):
+        page = f"<div><a href=x>Home</a></div>{page}<div><p>Short note</p></div>"
+        assert html_text.main_text(page) == "\n".join(["Head", *texts[:6]])
+    for page in (f"<article>{sections}</article>", f"<div>{sections}</div>"):
+        assert html_text.main_text(page) == "\n".join(["One", *texts[:4], "Two", *texts[4:]])
+
+
 def test_url_verdicts(spark):
     urls = [f"https://{h}.example.{t}/{p}/{i}" for i in range(30) for h in ("a", "b") for t in ("org", "com", "net") for p in ("fr", "de", "es", "en")]
     rows = list(enumerate([*urls, None, "no address", "http://X.ORG?x", "http://EXAMPLE.org/en/17#a"]))
