@@ -58,15 +58,20 @@ CONTAINERS = frozenset("body article main section div td table center blockquote
 MAX_DEPTH = 500
 
 
+#: What an element that wraps a page's article holds: a headline and paragraphs, or its main element.
+HOLDS = {"h1": 1, "p": 2, "main": 3}
+
+
 class Node:
     """An element with its text counts; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("name", "out", "parts", "parent", "chars", "links", "tags", "link_tags", "density", "total", "most")
+    __slots__ = ("name", "out", "parts", "parent", "chars", "links", "tags", "link_tags", "density", "total", "most", "holds")
 
     def __init__(self, name: str, parent: Node | None, out: bool = False):
         self.name, self.parent, self.out, self.parts = name, parent, out, []
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = self.most = 0.0
+        self.holds = HOLDS.get(name, 0)
 
 
 def _surrounds(name: str, attributes: str) -> bool:
@@ -74,14 +79,38 @@ def _surrounds(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", "article", "main") or "=" not in attributes:
         return "hidden" in attributes.lower().split()
+    return _named_so(attributes)
+
+
+def _named_so(attributes: str) -> bool:
     words = " ".join("".join(m.groups("")) for m in ROLE.finditer(attributes)).lower()
     return not SURROUNDING.isdisjoint(re.split(r"[^a-z]+", words))
 
 
+def mark(nodes: list[Node]) -> None:
+    """Pass the mark of surroundings on to all they contain.
+
+    Forms and elements marked by their attributes can also wrap the whole
+    article, as in ``<div class="with-sidebar">``; these lose the mark.  So does
+    an article's own header with the headline.
+    """
+    for x in reversed(nodes):
+        if x.parent and (not x.out or x.name not in LEFT_OUT or x.name == "form"):
+            x.parent.holds |= x.holds
+    for x in nodes:
+        if x.out and x.holds == 3 and (x.name not in LEFT_OUT or x.name == "form"):
+            x.out = False
+        if x.name == "header" and x.holds & 1 and x.parent.name == "article":
+            x.out = False
+        if x.parent and x.parent.out:
+            x.out = True
+
+
 def parse(page: str) -> tuple[Node, list[Node]]:
     """Element tree of a page, however broken its markup, and all its elements, parents first."""
     root = node = Node("body", None)
     nodes, depth, at, end = [root], 0, 0, len(page)
+    articles = False
     while at < end:
         m = TOKEN.match(page, at)
         at = m.end()
@@ -113,6 +142,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         child = Node(name, node, _surrounds(name, m[3]))
         node.parts.append(child)
         nodes.append(child)
+        if name == "article" and not articles and not _named_so(m[3]):
+            articles, child.holds = True, 3
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             if name in ("title", "textarea", "xmp"):
@@ -193,6 +224,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     body, nodes = parse(page)
+    mark(nodes)
     measure(nodes)
     top = max(nodes, key=lambda x: x.total if x.name in CONTAINERS and not x.out else -1.0)
     path = [top]

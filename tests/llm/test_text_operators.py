@@ -248,6 +248,17 @@ def test_main_text_has_all_parts_of_an_article():
         assert html_text.main_text(page) == "\n".join(["One", *texts[:4], "Two", *texts[4:]])
 
 
+def test_main_text_leaves_out_all_that_surroundings_contain():
+    # Made-up comments, longer than the article.
+    thread = "".join(f"<div><div><article class=comment><p>{' '.join(words(60, i))}</p></article></div></div>" for i in range(9))
+    text = " ".join(words(20, 50))
+    for around in ("<div id=comments>{}</div>", "<aside><div>{}</div></aside>", "<footer><div>{}</div></footer>"):
+        for post in ("<article><header><h1>Head</h1></header><p>{}</p></article>", "<div><h1>Head</h1><p>{}</p></div>"):
+            page = post.format(text) + around.format(thread)
+            for wrapper in ("{}", "<form id=page>{}</form>", "<div class=with-sidebar>{}</div>"):
+                assert html_text.main_text(wrapper.format(page)) == f"Head\n{text}"
+
+
 def test_url_verdicts(spark):
     urls = [f"https://{h}.example.{t}/{p}/{i}" for i in range(30) for h in ("a", "b") for t in ("org", "com", "net") for p in ("fr", "de", "es", "en")]
     rows = list(enumerate([*urls, None, "no address", "http://X.ORG?x", "http://EXAMPLE.org/en/17#a"]))
