@@ -18,6 +18,7 @@ language.  So the probabilities of all texts add up to one.
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -42,8 +43,6 @@ BATCH = 200_000
 LANGUAGES = 15
 #: Weight of all languages' counts, against the lattice's, for words new to a language.
 OTHERS = 0.1
-#: Least probability of a word, for words of thousands of bytes.
-LEAST = 1e-300
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -209,17 +208,17 @@ def learn_scores(counts: DataFrame, lattice: Lattice, texts: int, rounds: int =
 
 
 def word_scores(counts: DataFrame, lattice: Lattice, score: np.ndarray) -> DataFrame:
-    """Adds ``p``, each word's probability over all segmentations into pieces."""
+    """Adds ``log_p``, the log10 of each word's probability over all segmentations into pieces."""
     shared = counts.sparkSession.sparkContext.broadcast(lattice)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in gathered(parts):
             p = np.zeros(part.num_rows)
             for at, rows in by_length(part["word"].to_pylist()):
-                p[at] = np.exp(shared.value.forward(rows, score)[-1])
-            yield from part.append_column("p", pa.array(np.maximum(p, LEAST))).to_batches()
+                p[at] = shared.value.forward(rows, score)[-1] / np.log(10)
+            yield from part.append_column("log_p", pa.array(p)).to_batches()
 
-    return counts.mapInArrow(batches, StructType([*counts.schema, StructField("p", DoubleType())]))
+    return counts.mapInArrow(batches, StructType([*counts.schema, StructField("log_p", DoubleType())]))
 
 
 def score_texts(docs: DataFrame, vocabulary_file: str, folds: int = FOLDS, test_fold: int = TEST_FOLD) -> DataFrame:
@@ -247,20 +246,28 @@ def score_texts(docs: DataFrame, vocabulary_file: str, folds: int = FOLDS, test_
     ends = np.array([texts, *by_lang])
     total, kinds = np.array(sums[: len(ends)]) + ends, np.array(sums[len(ends) :]) + (ends > 0)
 
-    def logs(n, own: list, p, log):
-        """Log10 probabilities of a token with these counts: by the base, then by each language."""
-        every = n * (OTHERS / float(max(total[0], 1))) + p * (1 - OTHERS)
+    def logs(n, own: list, log_p, log, plus):
+        """Log10 probabilities of a token with these counts: by the base, then by each language.
+
+        ``plus`` adds a number to one given by its log10, which may be too small for a plain number.
+        """
         found = [log((n + 0.5) / float(total[0] + 0.5 * (kinds[0] + 1)))]
-        return found + [log((x + max(v, 1) * every) / float(t + max(v, 1))) for x, t, v in zip(own, total[1:], kinds[1:])]
+        for x, t, v in zip(own, total[1:], np.maximum(kinds[1:], 1).tolist()):
+            counted = x + n * (v * OTHERS / float(max(total[0], 1)))
+            found.append(plus(counted, log_p + math.log10(v * (1 - OTHERS))) - math.log10(t + v))
+        return found
+
+    def plus(x, log_y):
+        return np.where(x > 0, np.log10(np.where(x > 0, x, 1) + np.power(10.0, log_y)), log_y)
 
     lattice = Lattice(vocabulary(vocabulary_file))
     score, end = learn_scores(counts, lattice, texts)
     words = word_scores(counts, lattice, score).checkpoint()
     top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     n = top["n"].to_numpy()
-    table = np.column_stack([n > 0, *logs(n, [top[c].to_numpy() for c in columns[1:]], top["p"].to_numpy(), np.log10)])
+    table = np.column_stack([n > 0, *logs(n, [top[c].to_numpy() for c in columns[1:]], top["log_p"].to_numpy(), np.log10, plus)])
     shared = spark.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"].to_pylist())}, table))
-    mark = np.array([texts > 0, *logs(texts, by_lang, np.exp(end), np.log10)], float)
+    mark = np.array([texts > 0, *logs(texts, by_lang, end / math.log(10), np.log10, plus)], float)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, values = shared.value
@@ -286,7 +293,8 @@ def score_texts(docs: DataFrame, vocabulary_file: str, folds: int = FOLDS, test_
         batches, "doc_id long, word binary, k int, head array<double>"
     )
     # Every word of the corpus has a row in words; only the rows without a word find none.
-    native = logs(F.col("n"), [F.col(c) for c in columns[1:]], F.col("p"), F.log10)
+    native_plus = lambda x, log_y: F.when(x > 0, F.log10(x + F.pow(F.lit(10.0), log_y))).otherwise(log_y)
+    native = logs(F.col("n"), [F.col(c) for c in columns[1:]], F.col("log_p"), F.log10, native_plus)
     each = [F.lit(0), (F.col("n") > 0).cast("int"), *native]
     zero = F.lit(0.0)
     sums = [F.sum(F.coalesce(F.get("head", F.lit(i)), zero) + F.coalesce(F.col("k") * x, zero)) for i, x in enumerate(each)]

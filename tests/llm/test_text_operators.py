@@ -224,6 +224,20 @@ def test_text_scores(docs):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and -math.inf < r.score < 0
 
 
+@pytest.mark.parametrize("common", [5, 200_000])
+def test_long_new_words_cost_by_their_length(spark, monkeypatch, common):
+    monkeypatch.setattr(subword_lattice, "COMMON_WORDS", common)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], subword_lattice.MODEL_FILE)
+    new = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1][:3]
+    rng = random.Random(3)
+    long = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(4000))
+    texts = {i: " ".join(words(50, i)) for i in range(100)} | {new[0]: long[:1000], new[1]: long[:2000], new[2]: long}
+    rows = [(i, t, "en") for i, t in texts.items()]
+    found = subword_lattice.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), path)
+    a, b, c = (r.score for r in found.where(found.doc_id.isin(new)).orderBy("doc_id").collect())
+    assert a < -1000 and math.isclose(b, 2 * a, rel_tol=0.1) and math.isclose(c, 4 * a, rel_tol=0.1)
+
+
 def test_main_text():
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav><!-- no --><div class='ad'>Buy</div>"
