@@ -10,13 +10,17 @@ by how often they occur, then decide.
 A window that passes must share most of its shingles with the item.  A bit map
 of all benchmark shingles therefore rules out nearly all windows before any
 fingerprint is made, without losing one that could pass.
+
+Windows of very long items would take too much room.  For these items, each
+shingle of a document adds to a range of window starts, so that running sums
+give the common shingles of all windows at once.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import SPACE, read
@@ -26,8 +30,8 @@ SIMILARITY = 0.8
 BLOCK_BITS, FLIPS = 16, 3
 #: The bit map has 2^MAP_BITS bits in words of 32; more items only let more windows through.
 MAP_BITS = 21
-#: Counts of 16 bits each are added up in one number, which bounds an item's length.
-LANE, MOST_SHINGLES = 16, 30_000
+#: Counts of 16 bits each are added up in one number, enough for items of up to MOST_SHINGLES.
+LANE, MOST_SHINGLES = 16, 1_000
 
 
 def shingles(text: Column) -> Column:
@@ -79,6 +83,33 @@ def similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def long_leaks(hashed: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Same as ``leaks`` for items of any length, from the shingles ``all`` of documents and ``own`` of items."""
+    pair = ["doc_id", "item_id"]
+    counts = items.select("item_id", F.size("own").alias("size"), F.explode("own").alias("h"))
+    counts = counts.groupBy("item_id", "size", "h").agg(F.count("*").cast("int").alias("times"))
+    shared = hashed.select("doc_id", F.size("all").alias("end"), F.posexplode("all").alias("at", "h")).join(counts, "h")
+    # A window that passes has this many shingles of the item.
+    enough = F.count("*").over(Window.partitionBy(*pair)) >= least * F.col("size")
+    same = shared.withColumn("enough", enough).where("enough").groupBy(*pair, "end", "size", "times", "h")
+    places = same.agg(F.array_sort(F.collect_list("at")).alias("places"))
+    each = places.select(*pair, "end", "size", "times", "places", F.posexplode("places").alias("i", "at"))
+    # A shingle counts in a window unless as many equal ones as the item has come before it there.
+    before = F.when(F.col("i") >= F.col("times"), F.get("places", F.col("i") - F.col("times")) + 1).otherwise(0)
+    first = F.greatest(before, F.col("at") - F.col("size") + 1)
+    change = lambda at, n, starts: F.struct(at.alias("first_word"), F.lit(n).alias("n"), F.lit(starts).alias("starts"))
+    changes = F.array(change(first, 1, False), change(F.col("at"), 0, True), change(F.col("at") + 1, -1, False))
+    steps = each.select(*pair, "end", "size", F.inline(changes)).groupBy(*pair, "end", "size", "first_word")
+    steps = steps.agg(F.sum("n").alias("n"), F.max("starts").alias("starts"))
+    common = F.sum("n").over(Window.partitionBy(*pair).orderBy("first_word"))
+    length = F.least("size", F.col("end") - F.col("first_word"))
+    windows = steps.withColumn("common", common).where("starts").withColumn("length", length)
+    windows = windows.withColumn("similarity", F.col("common") / (F.col("length") + F.col("size") - F.col("common")))
+    best = F.struct("similarity", (-F.col("first_word")).alias("at"), (F.col("length") + SHINGLE_WORDS - 1).alias("n_words"))
+    found = windows.where(F.col("similarity") >= least).groupBy(*pair).agg(F.max(best).alias("best"))
+    return found.select(*pair, (-F.col("best.at")).alias("first_word"), "best.n_words", "best.similarity")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``.
 
@@ -90,6 +121,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
     """
     # Stored before they are used many times, as the optimizer would copy the expressions.
     items = benchmark.select("item_id", shingles(F.col("text")).alias("own")).checkpoint()
+    long = items.where(F.size("own") > MOST_SHINGLES)
     items = items.where(F.size("own").between(1, MOST_SHINGLES)).withColumn("size", F.size("own"))
     items = items.withColumn("print", simhash(F.col("own"))).checkpoint()
     longest = items.agg(F.coalesce(F.max("size"), F.lit(1))).first()[0]
@@ -122,7 +154,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
     index = items.select("item_id", "size", F.explode(blocks(F.col("print"), FLIPS)).alias("block"))
     alike = similarity(F.col("window"), F.col("own"))
     best = F.struct("similarity", (-F.col("first_word")).alias("at"), (F.size("window") + SHINGLE_WORDS - 1).alias("n_words"))
-    return (
+    found = (
         keyed.join(index, ["size", "block"])
         .join(items.select("item_id", "own"), "item_id")
         .withColumn("similarity", alike)
@@ -131,6 +163,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> D
         .agg(F.max(best).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.at")).alias("first_word"), "best.n_words", "best.similarity")
     )
+    return found if long.isEmpty() else found.unionAll(long_leaks(hashed, long, least))
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
     components,
@@ -132,6 +133,21 @@ def test_leaks(docs, spark):
     assert all(math.isclose(r.similarity, 51 / 61) for r in found if r.item_id == 1)
 
 
+def test_leaks_of_long_items(docs, spark, monkeypatch):
+    book = words(31_000, 60)
+    texts = [(0, " ".join([*words(70, 61), *book, *words(50, 62)])), (1, " ".join(book[:20_000])), (2, " ".join(words(500, 63)))]
+    items = spark.createDataFrame([(7, " ".join(book))], "item_id long, text string")
+    found = decontamination.leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert [tuple(r) for r in found] == [(0, 7, 70, 31_000, 1.0)]
+    # Both ways give the same, also with repeated shingles.
+    items = [(0, " ".join(PASSAGE)), (1, " ".join([*PASSAGE[:55], *words(5, 77)])), (2, "long " * 40), (3, " ".join(words(300, 1)[:90]))]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    some = docs.where("doc_id != 10").unionAll(docs.where("doc_id = 10").withColumn("text", F.lit("a " + "long " * 50 + "b")))
+    want = sorted(map(tuple, decontamination.leaks(some, items).collect()))
+    monkeypatch.setattr(decontamination, "MOST_SHINGLES", 0)
+    assert len(want) > 7 and sorted(map(tuple, decontamination.leaks(some, items).collect())) == want
+
+
 def test_compact_windows_are_the_nodes_of_the_cartesian_tree():
     def nodes(values, start, end):
         if end - start < 6:
