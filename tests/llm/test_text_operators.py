@@ -175,6 +175,18 @@ def test_repeated_passages(docs):
     assert 70 <= row.first_word and row.last_word < 130 and row.last_word - row.first_word >= 49
 
 
+def test_passages_with_a_word_put_in_or_left_out(spark):
+    texts, pairs = [], 20
+    for i in range(pairs):
+        passage = words(51, 200 + i)
+        changed = [*passage[:25], "new", *passage[25:]] if i % 2 else passage[:25] + passage[26:]
+        texts += [" ".join([*words(30, 300 + i), *passage, *words(30, 400 + i)]), " ".join([*words(9, 500 + i), *changed])]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {frozenset((r.doc_id, r.other_id)) for r in found.collect()}
+    assert got <= {frozenset((2 * i, 2 * i + 1)) for i in range(pairs)}
+    assert len(got) >= pairs - 3  # each is missed with a chance of 0.04
+
+
 def test_personal_data(spark):
     texts = {  # invented addresses and numbers
         1: None,
