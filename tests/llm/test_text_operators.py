@@ -187,6 +187,22 @@ def test_passages_with_a_word_put_in_or_left_out(spark):
     assert len(got) >= pairs - 3  # each is missed with a chance of 0.04
 
 
+@pytest.mark.parametrize("group", [5_000, 2])
+def test_exact_repeats_are_complete(spark, monkeypatch, group):
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
+    texts = []
+    for i in range(0, 200, 5):
+        # The first and the last text share too little, but each has a passage of the middle one.
+        x, o, y = words(25, 1000 + i), words(30, 1001 + i), words(20, 1002 + i)
+        texts += [" ".join([*x, *o]), " ".join([*x, *o, *y]), " ".join([*words(9, 1003 + i), *o, *y])]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = found.collect()
+    assert {r.doc_id for r in rows} == set(range(len(texts)))
+    for r in rows:
+        own, other = texts[r.doc_id].split(), texts[r.other_id].split()
+        assert own[r.first_word : r.first_word + 9] == other[r.other_first_word : r.other_first_word + 9]
+
+
 def test_personal_data(spark):
     texts = {  # invented addresses and numbers
         1: None,
