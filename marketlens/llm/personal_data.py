@@ -25,13 +25,16 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A ten-digit number in groups, without a country code.
-LOCAL_PHONE = r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
-#: First digits of card issuers, and area codes, which start with 2 to 9.
-RANGES = {"card": "^(?:3[47]|4|5[1-5]|2[2-7]|6[05])", "phone": "^[1-9]"}
+#: A number in groups, without a country code; those of 8 to 12 digits are proposed.
+LOCAL_PHONE = r"(?<![0-9+]|[0-9+][.,:/-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])[0-9]{2,8}+(?:[\x20./-][0-9]{2,8}+)*+(?![0-9])"
+#: First digits of card issuers, and of country and area codes; a calendar date is no phone number.
+RANGES = {
+    "card": "^(?:3[47]|4|5[1-5]|2[2-7]|6[05])",
+    "phone": "^(?!(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])[0-3][0-9])(?![0-3][0-9][0-3][0-9](?:19|20)[0-9]{2}$)0?[1-9]",
+}
 CUES = {
     "card": r"(?i)\b(?:card|credit|visa|payment|carte|karte|tarjeta)\b",
-    "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b",
+    "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|rufnummer|handy|téléphone|tél|appelez|teléfono|móvil|llame)\b",
 }
 #: Signs of a program, table or identifier next to a number.
 TECHNICAL = r"[=\"'|#_/<>{}\\]"
@@ -77,14 +80,18 @@ def labelled(kind: str, spans: Column, text: Column, sure: bool) -> Column:
         beside = F.substring(text, F.greatest(x["start"] - 2, F.lit(0)) + 1, x["end"] - x["start"] + 4)
         by_range = F.when(number.rlike(RANGES[kind]), "1").otherwise("-1")
         by_words = F.when(around.rlike(CUES[kind]), "1").when(beside.rlike(TECHNICAL), "-1").otherwise("0")
-        shape = F.left(F.regexp_replace(x["value"], "[0-9]+", "0"), F.lit(20))
+        # How long the groups are tells phone numbers from dates; their context is part of the form, as many other numbers look alike.
+        shape = F.left(F.regexp_replace(x["value"], "[0-9]" if kind == "phone" else "[0-9]+", "0"), F.lit(20))
+        context = [by_words] if kind == "phone" else []
+        # A missing country code is no evidence against a phone number, a wrong checksum is against a card.
+        by_pattern = "1" if sure else "0" if kind == "phone" else "-1"
         return F.struct(
             F.lit(kind).alias("kind"),
             x["start"].alias("start"),
             x["end"].alias("end"),
             F.lit(sure).alias("sure"),
-            F.concat_ws(",", F.lit("1" if sure else "-1"), by_range, by_words).alias("votes"),
-            F.array(F.length(number).cast("string"), F.left(number, F.lit(1)), shape).alias("form"),
+            F.concat_ws(",", F.lit(by_pattern), by_range, by_words).alias("votes"),
+            F.array(F.length(number).cast("string"), F.left(number, F.lit(1)), shape, *context).alias("form"),
         )
 
     return F.transform(spans, one)
@@ -132,8 +139,8 @@ def classifier(spans: DataFrame, kind: str):
     prior = math.log((yes + 1) / (no + 1))
 
     def accepts(form: Column) -> Column:
-        part = lambda i: F.coalesce(known[F.concat(F.lit(f"{i} "), form[i])], F.lit(0.0))
-        return part(0) + part(1) + part(2) + prior > 0
+        part = lambda i: F.coalesce(known[F.concat(F.lit(f"{i} "), F.get(form, F.lit(i)))], F.lit(0.0))
+        return part(0) + part(1) + part(2) + part(3) + prior > 0
 
     return accepts
 
@@ -163,10 +170,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.filter(matches(text, IP), lambda x: small_parts(x["value"])).alias("ip"),
         F.filter(matches(text, CARD), lambda x: F.length(digits(x["value"])) <= 19).alias("numbers"),
         F.filter(matches(text, PHONE), lambda x: F.length(digits(x["value"])).between(9, 15)).alias("phone"),
-        matches(text, LOCAL_PHONE).alias("local"),
+        F.filter(matches(text, LOCAL_PHONE), lambda x: F.length(digits(x["value"])).between(8, 12)).alias("local"),
     )
     valid = lambda x: F.call_function("luhn_check", digits(x["value"]))
-    apart = lambda x: ~F.exists("phone", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+    strict = F.concat("phone", "email", "ip", "numbers")
+    apart = lambda x: ~F.exists(strict, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
     plain = lambda kind: F.transform(kind, lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     weak = F.concat(
         labelled("card", F.filter("numbers", valid), text, True),

@@ -219,6 +219,32 @@ def test_personal_data(spark):
     assert got[5] == [("email", texts[5])]
 
 
+def test_national_phone_numbers(spark):
+    # Invented numbers, as written in each language.
+    rng, rows, want = random.Random(8), [], {}
+    for i in range(200):
+        lang = ("en", "fr", "de", "es")[i % 4]
+        two = lambda: str(rng.randrange(12, 99))
+        number = {
+            "en": f"({rng.randrange(201, 989)}) {rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}",
+            "fr": f"0{rng.randrange(1, 7)} {two()} {two()} {two()} {two()}",
+            "de": f"0{rng.choice((30, 40, 89))} {rng.randrange(1000000, 9999999)}",
+            "es": f"6{two()} {rng.randrange(100, 999)} {rng.randrange(100, 999)}",
+        }[lang]
+        cue = {"en": "Please call", "fr": "Téléphone :", "de": "Telefon:", "es": "Teléfono:"}[lang]
+        rows.append((i, f"{' '.join(words(9, i))} {cue} {number}, {' '.join(words(9, i))}"))
+        want[i] = [number]
+    for i in range(200, 300):
+        date = f"20{rng.randrange(10, 25)}-{rng.randrange(1, 13):02}-{rng.randrange(1, 29):02}"
+        rows.append((i, f"{' '.join(words(9, i))} id={date} {' '.join(words(9, i))} <{rng.randrange(1000, 9999)}/{rng.randrange(10000, 99999)}>"))
+        want[i] = []
+    for i in range(300, 400):
+        rows.append((i, f"phone +1 {rng.randrange(201, 989)} 555 {rng.randrange(1000, 9999)}"))
+        want[i] = []
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [rows[r.doc_id][1][x.start : x.end] for x in r.added] for r in found} == want
+
+
 def test_reliabilities_follow_the_majority():
     chance = personal_data.reliabilities({(1, 1, 0): 80, (-1, -1, -1): 80, (1, -1, 0): 3})
     assert chance[1, 1, 0] > 0.9 and chance[-1, -1, -1] < 0.1
