@@ -52,6 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     schema = StructType([*fields, StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_file(tokenizer)
@@ -59,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
 
         def ids_of(text: str) -> bytes:
             words = _words(text)
-            new = list(set(words) - known.keys())
+            new = [w for w in set(words) if w not in known]
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(set(words))
