@@ -13,8 +13,8 @@ of two, which need no padding; sequences are otherwise padded to ``size``.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,18 +32,64 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Rests packed together; bounds a group's memory at 4 * size * GROUP bytes.
 GROUP = 4096
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
-#: Bytes of ids in one batch of rows.
-BATCH = 8 << 20
+REMEMBERED = 1_000_000
+#: Bytes of text encoded at once, unless a single text is longer.
+BATCH = 4 << 20
 
-_words = re.compile(r"[^ \t\n\v\f\r]+").findall
+class WordIds:
+    """Token ids of words, each encoded once and then remembered."""
+
+    def __init__(self, tokenizer: str):
+        # Spark runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.encode = Tokenizer.from_file(tokenizer).encode
+        self.known: dict[str, np.ndarray] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words as one text; a token belongs to the word in which it starts."""
+        found = self.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        word = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
+        cuts = np.searchsorted(word, np.arange(len(words) + 1))
+        ids = np.array(found.ids, "<u4")
+        self.known.update((w, ids[a:b].copy()) for w, a, b in zip(words, cuts, cuts[1:]))
+
+    def of_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text, of which none is null."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) + len(distinct) > REMEMBERED:
+            self.known.clear()
+        new = [w for w in distinct if w not in self.known]
+        for i in range(0, len(new), 1000):
+            self._learn(new[i : i + 1000])
+        ids = [self.known[w] for w in distinct]
+        size = np.array([len(x) for x in ids], "i8")
+        first = np.cumsum(size) - size
+        flat = np.concatenate(ids) if ids else np.array([], "<u4")
+        # Copy each word's ids to its place in the texts.
+        order = np.asarray(coded.indices, "i8")
+        size, first = size[order], first[order]
+        end = np.cumsum(size)
+        out = flat[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)]
+        cuts = np.concatenate([[0], end])[np.asarray(words.offsets)]
+        return [out[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+@functools.cache
+def word_ids(tokenizer: str) -> WordIds:
+    """The words that this worker knows; they last over its tasks."""
+    return WordIds(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Token ids of each document and the end id, cut at every ``size`` ids.
 
     ``tokenizer`` is the file of a tokenizer that drops white space and joins
-    nothing across it, so every word is encoded once and then looked up.
+    nothing across it, so words can be encoded by themselves.
     Returns ``doc_id``, ``doc_tokens``, ``start`` and ``ids`` (little-endian
     32-bit integers).  A null or empty text has just the end id.
     """
@@ -52,37 +98,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     schema = StructType([*fields, StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(tokenizer)
-        known: dict[str, bytes] = {}
-
-        def ids_of(text: str) -> bytes:
-            words = _words(text)
-            new = [w for w in set(words) if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for i in range(0, len(new), 10_000):
-                part = new[i : i + 10_000]
-                for word, found in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words)) + end
-
+        encoder = word_ids(tokenizer)
         for batch in batches:
-            rows: list[tuple] = []
-            held = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = ids_of(text.as_py() or "")
-                for at in range(0, len(ids), 4 * size):
-                    rows.append((doc_id.as_py(), len(ids) // 4, at // 4, ids[at : at + 4 * size]))
-                held += len(ids)
-                if held > BATCH:
-                    yield _batch(rows, batch.schema.field("doc_id").type)
-                    rows, held = [], 0
-            yield _batch(rows, batch.schema.field("doc_id").type)
+            texts = pc.fill_null(batch["text"], "")
+            upto = np.cumsum(np.asarray(pc.binary_length(texts), "i8")) // BATCH
+            # Rows are taken together until they hold BATCH bytes.
+            cuts = [0, *(np.flatnonzero(np.diff(upto)) + 1), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                rows = []
+                for doc_id, found in zip(batch["doc_id"][a:b].to_pylist(), encoder.of_texts(texts[a:b])):
+                    ids = found.tobytes() + end
+                    rows += [(doc_id, len(ids) // 4, at // 4, ids[at : at + 4 * size]) for at in range(0, len(ids), 4 * size)]
+                yield _batch(rows, batch.schema.field("doc_id").type)
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 

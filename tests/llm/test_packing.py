@@ -1,8 +1,12 @@
+import functools
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketlens.llm import packing
 
@@ -33,6 +37,7 @@ def test_power_cuts():
     assert packing.power_cuts(0) == []
 
 
+@functools.cache
 def tokenizer():
     from tokenizers import Tokenizer
 
@@ -81,12 +86,22 @@ def test_many_groups_share_no_sequence(spark, monkeypatch):
     check_layout(packing.pack(docs, path, END, size=32, slack=2).collect(), texts, 32, 2)
 
 
-def test_forgotten_words_are_encoded_again(spark, monkeypatch):
+def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 3)
-    texts = [(i, f"alpha beta{i} gamma delta{i} alpha") for i in range(20)]
-    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
-    path, _ = tokenizer()
-    check_layout(packing.pack(docs, path, END, size=32, slack=2).collect(), texts, 32, 2)
+    path, model = tokenizer()
+    encoder = packing.WordIds(path)
+    for i in range(5):
+        texts = [f"alpha beta{i} gamma", "", f"delta{i} alpha"]
+        want = [model.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids.tolist() for ids in encoder.of_texts(pa.array(texts))] == want
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from("aZ é\u0301\u00a0\u0085\x1c\n'stß.Σ日7<|"), st.characters(exclude_categories=["Cs"])))))
+def test_words_by_themselves_give_the_ids_of_the_text(texts):
+    path, model = tokenizer()
+    want = [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in packing.word_ids(path).of_texts(pa.array(texts, pa.string()))] == want
 
 
 def test_no_documents_give_no_sequences(spark):
