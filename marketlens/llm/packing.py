@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,16 +46,21 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(tokenizer).encode
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew.  Word ``n`` has the ids from ``starts[n]`` up to ``starts[n + 1]``."""
+        self.known: dict[str, int] = {}
+        self.starts, self.ids = array("q", [0]), array("I")
 
     def _learn(self, words: list[str]) -> None:
         """Encode words as one text; a token belongs to the word in which it starts."""
         found = self.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        word = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
-        cuts = np.searchsorted(word, np.arange(len(words) + 1))
-        ids = np.array(found.ids, "<u4")
-        self.known.update((w, ids[a:b].copy()) for w, a, b in zip(words, cuts, cuts[1:]))
+        ends = np.cumsum([len(w) + 1 for w in words])
+        cuts = np.searchsorted([a for a, _ in found.offsets], ends)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts.extend((len(self.ids) + cuts).tolist())
+        self.ids.extend(found.ids)
 
     def of_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text, of which none is null."""
@@ -62,20 +68,17 @@ class WordIds:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED:
-            self.known.clear()
+            self.forget()
         new = [w for w in distinct if w not in self.known]
         for i in range(0, len(new), 1000):
             self._learn(new[i : i + 1000])
-        ids = [self.known[w] for w in distinct]
-        size = np.array([len(x) for x in ids], "i8")
-        first = np.cumsum(size) - size
-        flat = np.concatenate(ids) if ids else np.array([], "<u4")
+        word = np.array([self.known[w] for w in distinct], "i8")[np.asarray(coded.indices)]
         # Copy each word's ids to its place in the texts.
-        order = np.asarray(coded.indices, "i8")
-        size, first = size[order], first[order]
-        end = np.cumsum(size)
-        out = flat[np.repeat(first - end + size, size) + np.arange(end[-1] if len(end) else 0)]
-        cuts = np.concatenate([[0], end])[np.asarray(words.offsets)]
+        starts = np.asarray(self.starts)
+        first, size = starts[word], starts[word + 1] - starts[word]
+        end = np.concatenate([[0], np.cumsum(size)])
+        out = np.asarray(self.ids)[np.repeat(first - end[:-1], size) + np.arange(end[-1])]
+        cuts = end[np.asarray(words.offsets)]
         return [out[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
