@@ -330,6 +330,9 @@ def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_
         columns[name] = mart.columns
         by = ["order_year"] if name == "order_master" else []
         mart.write.partitionBy(*by).parquet(f"{folder}/{name}.parquet")
+        if by and spark.read.schema(mart.schema).parquet(f"{folder}/{name}.parquet").isEmpty():
+            # A partitioned write of no rows leaves no file that tells the columns.
+            spark.createDataFrame([], mart.schema).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
     columns: dict[str, list[str]] = {}
     with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:

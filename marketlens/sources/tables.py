@@ -86,6 +86,11 @@ class Marketplace:
         """Tables given as DataFrames, by stored table name."""
         return cls(lambda name: frames[name])
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Marketplace":
+        """Tables without rows."""
+        return cls(lambda name: spark.createDataFrame([], schemas.TABLES[name][0]))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = self._loader(name)
