@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm import decontamination, exact_duplicates, language_id, mixing, simhash_duplicates
 from marketlens.llm.tables import read
+from marketlens.operators.ordering import stable
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents; each result is stored under the checkpoint folder and read again."""
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    """All stages over the documents of ``sf_dir``.
+
+    Each result is stored below the checkpoint folder, until the application ends,
+    and read again.  Documents without text or without a letter are dropped first;
+    an empty table gives no rows.
+    """
     docs = read(spark, sf_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
-        docs = spark.read.parquet(f"{folder}/{i}")
+    for _, stage in STAGES:
+        docs = stable(stage(spark, docs, sf_dir))
     return docs

@@ -92,7 +92,7 @@ def _fit(rows: DataFrame, features: list[str]):
         return lambda df: df.withColumn("risk", F.lit((late + 1) / (n + 2)))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="late", probabilityCol="_p", regParam=1e-4),
+        LogisticRegression(featuresCol="_features", labelCol="late", probabilityCol="_p", regParam=1e-4, maxIter=25),
     ]).fit(rows.select("late", *features))
     return lambda df: model.transform(df).withColumn("risk", vector_to_array("_p")[1]).drop(
         "_features", "_p", "rawPrediction", "prediction"

@@ -209,6 +209,10 @@ def split_rows(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, marked.where(F.size("_ml_rules") > 0).distinct()
 
 
+#: Stored order of tables that are often filtered: each file, and each part of it,
+#: holds a narrow range of these columns, so a filter on them skips the others.
+SORTED_BY = {"market_orders": ("order_status", "order_purchase_timestamp")}
+
 QUARANTINE = schemas.T.StructType([
     schemas.T.StructField("table_name", schemas.T.StringType()),
     schemas.T.StructField("rule", schemas.T.StringType()),
@@ -220,6 +224,8 @@ def _load_one(spark: SparkSession, path: str, folder: str, name: str):
     """Validate and store one table; returns (raw, stored, quarantined)."""
     raw = read_table(spark, path, name)
     good, broken = split_rows(name, raw)
+    if name in SORTED_BY:
+        good = good.repartitionByRange(*SORTED_BY[name]).sortWithinPartitions(*SORTED_BY[name])
     good.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     stored = read_table(spark, folder, name)
     bad = broken.select(

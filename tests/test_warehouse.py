@@ -149,3 +149,18 @@ def test_load_rejects_a_renamed_column(spark, sf0001, scratch_dir):
         df.write.parquet(f"{src}/{name}.parquet")
     with pytest.raises(ValueError):
         warehouse.warehouse_load(spark, src, os.path.join(scratch_dir, "wh"))
+
+
+def test_stored_orders_are_laid_out_for_filters(spark, sf001, scratch_dir):
+    """A filter on status and purchase month needs few of the files."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        warehouse.warehouse_load(spark, sf001, scratch_dir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    orders = read_table(spark, warehouse.latest_load(spark, scratch_dir), "market_orders")
+    spans = orders.groupBy(F.input_file_name().alias("file")).agg(
+        F.min(F.struct("order_status", "order_purchase_timestamp")).alias("a"),
+        F.max(F.struct("order_status", "order_purchase_timestamp")).alias("b"),
+    ).orderBy("a").collect()
+    assert len(spans) > 4 and all(x.b <= y.a for x, y in zip(spans, spans[1:]))
