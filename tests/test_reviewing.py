@@ -1,5 +1,7 @@
 """Ratings at purchase, reviews while waiting and second purchases against their SQL."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,10 +53,10 @@ def test_an_order_open_for_many_stretches(spark, sf0001, scratch_dir):
 
 
 def test_repeat_share_by_hand(spark):
-    """Four made-up people: back after 2 and 4 days, and not back within 3 and 5 days."""
+    """Five made-up people: three are back after 2, 4 and 0 days, two are not back 3 and 5 days later."""
     buys = [("a", 3), ("a", 5), ("b", 1), ("b", 5), ("c", 3), ("d", 1), ("e", 6), ("e", 6)]
     orders = [(f"o{i}", f"c{i}", "delivered", d, None, None, d + 1, d + 2) for i, (_, d) in enumerate(buys)]
-    day = lambda x: None if x is None else __import__("datetime").datetime(2020, 1, x)
+    day = lambda x: None if x is None else dt.datetime(2020, 1, x)
     orders = [(*o[:3], *map(day, o[3:])) for o in orders]
     people = [(f"c{i}", p, "1", "x", "SP") for i, (p, _) in enumerate(buys)]
     t = Marketplace.from_frames({
