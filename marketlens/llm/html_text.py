@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,10 +43,16 @@ LEFT_OUT = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Words in class, id or role that mark what surrounds an article.
+#: Class names, ids and roles that mark what surrounds an article.
 SURROUNDING = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav navigation navbar breadcrumb breadcrumbs header footer sidebar complementary contentinfo cookie cookies consent notice popup modal newsletter subscribe share sharing social related recommended comment comments respond disqus form search login pagination".split()
 )
+#: Words that may join them in a longer name, as in ``site-footer``; any other word, as in ``related-work``, tells of content.
+PARTS = frozenset(
+    "site page global main primary secondary top bottom left right sticky box block bar area list links link section wrapper wrap container inner outer widget unit slot button buttons icons media signup form posts articles thread".split()
+)
+#: Headings and paragraphs are text whatever their names.
+PLAIN = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Start tags that end an open paragraph, and the list and table parts that end their own kind.
 ENDS_P = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -54,8 +61,8 @@ ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SCOPES = frozenset("ul ol dl table body html article section div main".split())
 #: Elements that can hold an article, which has a heading and any number of blocks.
 CONTAINERS = frozenset("body article main section div td table center blockquote".split())
-#: Elements nested deeper are read as siblings.
-MAX_DEPTH = 500
+#: Elements that a start tag can end, or that keep it from ending what lies around them.
+STOPS = SCOPES | ENDS_SAME.keys() | {"p"}
 
 
 #: What an element that wraps a page's article holds: a headline and paragraphs, or its main element.
@@ -65,10 +72,11 @@ HOLDS = {"h1": 1, "p": 2, "main": 3}
 class Node:
     """An element with its text counts; ``parts`` holds texts and elements in page order."""
 
-    __slots__ = ("name", "out", "parts", "parent", "chars", "links", "tags", "link_tags", "density", "total", "most", "holds")
+    __slots__ = ("name", "out", "parts", "parent", "stop", "chars", "links", "tags", "link_tags", "density", "total", "most", "holds")
 
     def __init__(self, name: str, parent: Node | None, out: bool = False):
         self.name, self.parent, self.out, self.parts = name, parent, out, []
+        self.stop = self if name in STOPS or not parent else parent.stop
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = self.total = self.most = 0.0
         self.holds = HOLDS.get(name, 0)
@@ -77,14 +85,15 @@ class Node:
 def _surrounds(name: str, attributes: str) -> bool:
     if name in LEFT_OUT:
         return True
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
+    if name in PLAIN or name in ("html", "body", "article", "main") or "=" not in attributes:
         return "hidden" in attributes.lower().split()
     return _named_so(attributes)
 
 
 def _named_so(attributes: str) -> bool:
-    words = " ".join("".join(m.groups("")) for m in ROLE.finditer(attributes)).lower()
-    return not SURROUNDING.isdisjoint(re.split(r"[^a-z]+", words))
+    names = " ".join("".join(m.groups("")) for m in ROLE.finditer(attributes)).lower().split()
+    words = [{w for w in re.split(r"[^a-z]+", name) if w} for name in names]
+    return any(w & SURROUNDING and w <= SURROUNDING | PARTS for w in words)
 
 
 def mark(nodes: list[Node]) -> None:
@@ -109,8 +118,18 @@ def mark(nodes: list[Node]) -> None:
 def parse(page: str) -> tuple[Node, list[Node]]:
     """Element tree of a page, however broken its markup, and all its elements, parents first."""
     root = node = Node("body", None)
-    nodes, depth, at, end = [root], 0, 0, len(page)
+    nodes, at, end = [root], 0, len(page)
     articles = False
+    still_open: Counter[str] = Counter()
+
+    def close(last: Node) -> Node:
+        """End the open elements up to ``last``."""
+        inner = node
+        while inner is not last.parent:
+            still_open[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     while at < end:
         m = TOKEN.match(page, at)
         at = m.end()
@@ -122,35 +141,34 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         name = name.lower()
         if m[1]:
-            up = node
-            while up is not root and up.name != name:
-                up = up.parent
-            if up is not root:
-                while node is not up.parent:
-                    node, depth = node.parent, depth - 1
+            if still_open[name] > 0:
+                up = node
+                while up.name != name:
+                    up = up.parent
+                node = close(up)
             continue
         if name in ("html", "body"):
             continue
         ends = {"p"} if name in ENDS_P else ENDS_SAME.get(name)
         if ends:
-            up = node
+            up = node.stop
             while up is not root and up.name not in ends and up.name not in SCOPES:
-                up = up.parent
+                up = up.parent.stop
             if up.name in ends:
-                while node is not up.parent:
-                    node, depth = node.parent, depth - 1
+                node = close(up)
         child = Node(name, node, _surrounds(name, m[3]))
         node.parts.append(child)
         nodes.append(child)
         if name == "article" and not articles and not _named_so(m[3]):
             articles, child.holds = True, 3
         if name in RAW:
-            close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
+            end_tag = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             if name in ("title", "textarea", "xmp"):
-                child.parts.append(page[at : close.start() if close else end])
-            at = close.end() if close else end
-        elif name not in VOID and not m[3].endswith("/") and depth < MAX_DEPTH:
-            node, depth = child, depth + 1
+                child.parts.append(page[at : end_tag.start() if end_tag else end])
+            at = end_tag.end() if end_tag else end
+        elif name not in VOID and not m[3].endswith("/"):
+            node = child
+            still_open[name] += 1
     return root, nodes
 
 
@@ -185,14 +203,15 @@ def measure(nodes: list[Node]) -> None:
 def blocks(top: Node, threshold: float, path: list[Node]) -> list[str]:
     """Texts of the blocks under an element, without surroundings and thin link lists.
 
-    Containers beside the elements of ``path``, which leads up from the densest one, count only if some block in them is as dense as one of these.
+    Containers beside the elements of ``path``, which leads up from the densest one, count only if they hold the
+    headline or some block in them is as dense as one of these.
     """
     found, line = [], []
     least = min(((x.chars - x.links) / max(x.tags, 1) for x in path), default=0.0)
-    thin = {id(y) for x in path[1:] for y in x.parts if type(y) is Node and y.name in CONTAINERS and y.most < least}
+    thin = {id(y) for x in path[1:] for y in x.parts if type(y) is Node and y.name in CONTAINERS and y.most < least and not y.holds & 1}
 
     def flush() -> None:
-        text = SPACES.sub(" ", html.unescape("".join(line))).strip()
+        text = SPACES.sub(" ", "".join(line)).strip()
         line.clear()
         if text:
             found.append(text)
@@ -206,7 +225,7 @@ def blocks(top: Node, threshold: float, path: list[Node]) -> list[str]:
             if closes.pop():
                 flush()
         elif type(part) is str:
-            line.append(part)
+            line.append(html.unescape(part))
         elif part.name in ("br", "hr"):
             flush()
         elif not part.out and id(part) not in thin and not (part.density < threshold and part.links * 2 > part.chars and part.name not in INLINE):

@@ -343,6 +343,39 @@ def test_main_text_leaves_out_all_that_surroundings_contain():
                 assert html_text.main_text(wrapper.format(page)) == f"Head\n{text}"
 
 
+def test_main_text_keeps_headings_and_paragraphs_of_any_name():
+    long = " ".join(words(60, 3))
+    names = ("id=menu-planning", 'class="related-work"', "class=ad", "id=comments", "class='social share'", "role=note")
+    for name in names:
+        for around in ("<article>{}</article>", "<div>{}</div>"):
+            page = around.format(f"<h1 {name}>Head</h1><p>{long}</p><h2 {name}>Part</h2><p {name}>{long} end</p>")
+            assert html_text.main_text(page) == f"Head\n{long}\nPart\n{long} end"
+    section = f"<article><p>{long}</p><div class={{}}><p>{long}</p></div></article>"
+    for name in ("related-work", "menu-planning", "social-history", "header-files"):
+        assert html_text.main_text(section.format(name)) == f"{long}\n{long}"
+    for name in ("related-posts", "site-footer", "ad-1", "comment_list", "newsletter"):
+        assert html_text.main_text(section.format(name)) == long
+
+
+def test_main_text_keeps_the_headline_and_lead_in_a_container_of_their_own():
+    texts = [" ".join(words(60, i)) for i in range(5)]
+    page = f"<body><div><h1>Head</h1><p>Short lead</p></div><div>{''.join(f'<p>{t}</p>' for t in texts)}</div><div><p>Short note</p></div>"
+    assert html_text.main_text(page) == "\n".join(["Head", "Short lead", *texts])
+
+
+def test_main_text_decodes_each_run_of_text_by_itself():
+    assert html_text.main_text("<article><p>R&<b>copy</b> &amp;lt; &copy;</p></article>") == "R&copy &lt; \u00a9"
+
+
+def test_main_text_at_any_depth():
+    """A menu far down stays out, and unmatched tags take no longer there."""
+    text = " ".join(words(60, 1))
+    for depth in (10, 499, 501, 20_000):
+        menu = "<nav><ul><li>Menu</ul></nav>"
+        page = "<div>" * depth + f"{menu}<p>{text}</p>" + "<b>" * depth + "</i><p></p>" * depth
+        assert html_text.main_text(page) == text
+
+
 def test_url_verdicts(spark):
     urls = [f"https://{h}.example.{t}/{p}/{i}" for i in range(30) for h in ("a", "b") for t in ("org", "com", "net") for p in ("fr", "de", "es", "en")]
     rows = list(enumerate([*urls, None, "no address", "http://X.ORG?x", "http://EXAMPLE.org/en/17#a"]))
