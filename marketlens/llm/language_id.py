@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,6 +162,24 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
     )
 
 
+def labelled(docs: DataFrame, languages: Languages) -> DataFrame:
+    """The rows whose language can be told, with the predicted one as ``lang`` where that is null.
+
+    All other columns and values stay as they are, and so do repeated rows and
+    null ids.  Rows that ``identify`` gives ``und`` are dropped.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            found = pa.array([shared.value.predict(t.as_py())[0] for t in part.column(text)], pa.string())
+            known = pc.coalesce(part.column(lang), found.cast(part.column(lang).type))
+            yield part.set_column(lang, part.schema.field(lang), known).filter(pc.not_equal(found, UNDETERMINED))
+
+    return docs.mapInArrow(batches, docs.schema)
+
+
 def learning_rows(docs: DataFrame) -> DataFrame:
     """The labelled documents outside the test fold."""
     return docs.where(~held_out(F.col("doc_id"), FOLDS, TEST_FOLD))
