@@ -10,10 +10,8 @@ from marketlens.operators.ordering import stable
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: null texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.Languages.learn(language_id.learning_rows(docs)))
-    rejected = found.where(found["lang_pred"] == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Gives documents without a language the one found in their text, and drops those in which none can be told."""
+    return language_id.labelled(docs, language_id.Languages.learn(language_id.learning_rows(docs)))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +50,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``.
 
     Each result is stored below the checkpoint folder, until the application ends,
-    and read again.  Documents without text or without a letter are dropped first;
-    an empty table gives no rows.
+    and read again.  Documents without text or without a letter are dropped first,
+    and the others keep or get a language; an empty table gives no rows.
     """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
