@@ -35,3 +35,16 @@ def test_copies_leaks_and_texts_without_letters_go(spark, scratch_dir):
 def test_no_documents(spark, scratch_dir):
     write(spark, scratch_dir, [], [])
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_documents_without_a_language_get_one(spark):
+    # Made-up texts in two made-up languages.
+    rng = random.Random(3)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(80))
+    rows = [(i, text("abcde" if i % 2 else "vwxyz"), "aa" if i % 2 else "zz", "s", 1, None) for i in range(40)]
+    odd = [(90, text("abcde"), None, "s", 1, "x"), (91, text("vwxyz"), None, None, None, None), (None, text("vwxyz"), None, "s", 1, "y")]
+    docs = spark.createDataFrame([*rows, *odd, odd[0], (92, "12", None, "s", 1, "x"), (93, None, "aa", "s", 1, "x")], SCHEMA)
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.schema == docs.schema
+    want = [*rows, (*odd[0][:2], "aa", *odd[0][3:]), (*odd[0][:2], "aa", *odd[0][3:]), (*odd[1][:2], "zz", *odd[1][3:]), (*odd[2][:2], "zz", *odd[2][3:])]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
