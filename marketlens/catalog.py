@@ -24,6 +24,7 @@ from marketlens.plans import (
     shipping,
     sketches,
     warehouse,
+    warehouse_update,
 )
 from marketlens.sources import csv_ingest
 from marketlens.streaming import jobs, overdue
@@ -33,6 +34,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 # Jobs that store results as well as returning them.
 STORING_JOBS: dict[str, Job] = {
     "warehouse_load": warehouse.warehouse_load,
+    "warehouse_update": warehouse_update.warehouse_update,
     "publish_marts": warehouse.publish_marts,
     "csv_ingest": csv_ingest.csv_table,
     "delivery_audit_insert": audit.store_new_deliveries,

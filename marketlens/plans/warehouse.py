@@ -220,20 +220,28 @@ QUARANTINE = schemas.T.StructType([
 ])
 
 
-def _load_one(spark: SparkSession, path: str, folder: str, name: str):
-    """Validate and store one table; returns (raw, stored, quarantined)."""
-    raw = read_table(spark, path, name)
-    good, broken = split_rows(name, raw)
+def store_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Write one table to ``folder``, in its stored order, and return it read back."""
     if name in SORTED_BY:
-        good = good.repartitionByRange(*SORTED_BY[name]).sortWithinPartitions(*SORTED_BY[name])
-    good.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    stored = read_table(spark, folder, name)
-    bad = broken.select(
+        rows = rows.repartitionByRange(*SORTED_BY[name]).sortWithinPartitions(*SORTED_BY[name])
+    rows.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return read_table(rows.sparkSession, folder, name)
+
+
+def quarantined(name: str, broken: DataFrame) -> DataFrame:
+    """Rows that ``split_rows`` rejects, as they are kept: table name, broken rules and the row as JSON."""
+    return broken.select(
         F.lit(name).alias("table_name"),
         F.array_join("_ml_rules", ",").alias("rule"),
-        F.to_json(F.struct(*raw.columns)).alias("row"),
+        F.to_json(F.struct(*schemas.TABLES[name][0].fieldNames())).alias("row"),
     )
-    return raw, stored, bad
+
+
+def _load_one(spark: SparkSession, path: str, folder: str, name: str):
+    """Validate and store one table; returns (raw, stored, quarantined)."""
+    raw = read_table(spark, path, name)
+    good, broken = split_rows(name, raw)
+    return raw, store_table(name, good, folder), quarantined(name, broken)
 
 
 def latest_load(spark: SparkSession, target: str) -> str | None:
@@ -312,38 +320,30 @@ WAREHOUSE_LOAD_SQL = _warehouse_sql()
 MART_NAMES = ("order_master", "customer_segments", "cohort_retention")
 
 
-def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
-    """Build the three marts from the tables under ``path`` and publish
-    them together as a new committed version under ``target`` (one
-    ``<mart>.parquet`` per mart), replacing the previous snapshot in full;
-    register each stored mart by name as a view in the session's catalog, which
-    a shared metastore keeps for later sessions, and return rows per mart.  The
-    order master is partitioned by ``order_year``, which most slices name.  The marts are independent and are built concurrently; the
-    version is committed only after all three are written, so dashboards
-    never see a mix of old and new marts (see ``latest_marts``).
-    """
-    t = Marketplace.from_path(spark, path)
-    versions = VersionedFolder(spark, target or output_root(spark, "marts", path))
-    folder = versions.begin()
+def write_marts(t: Marketplace, folder: str, as_of=None) -> dict[str, list[str]]:
+    """Build the three marts at the same time, store them in ``folder`` and return their columns."""
     builders = {
         "order_master": lambda: order_master(t),
         "customer_segments": lambda: customer_segments(t, as_of),
         "cohort_retention": lambda: cohort_retention_mart(t),
     }
 
-    def publish(name: str) -> None:
+    def write(name: str) -> list[str]:
         mart = builders[name]()
-        columns[name] = mart.columns
+        spark, path = mart.sparkSession, f"{folder}/{name}.parquet"
         by = ["order_year"] if name == "order_master" else []
-        mart.write.partitionBy(*by).parquet(f"{folder}/{name}.parquet")
-        if by and spark.read.schema(mart.schema).parquet(f"{folder}/{name}.parquet").isEmpty():
+        mart.write.partitionBy(*by).parquet(path)
+        if by and spark.read.schema(mart.schema).parquet(path).isEmpty():
             # A partitioned write of no rows leaves no file that tells the columns.
-            spark.createDataFrame([], mart.schema).write.mode("append").parquet(f"{folder}/{name}.parquet")
+            spark.createDataFrame([], mart.schema).write.mode("append").parquet(path)
+        return mart.columns
 
-    columns: dict[str, list[str]] = {}
     with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
-        list(pool.map(publish, MART_NAMES))
-    versions.commit(folder)
+        return dict(zip(MART_NAMES, pool.map(write, MART_NAMES)))
+
+
+def register_marts(spark: SparkSession, folder: str, columns: dict[str, list[str]]) -> DataFrame:
+    """Name the marts stored in ``folder`` in the session's catalog and return rows per mart."""
     counts = []
     for name in MART_NAMES:
         stored = spark.read.parquet(f"{folder}/{name}.parquet")
@@ -353,6 +353,23 @@ def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_marts(spark: SparkSession, path: str, target: str | None = None, as_of=None) -> DataFrame:
+    """Build the three marts from the tables under ``path`` and publish
+    them together as a new committed version under ``target`` (one
+    ``<mart>.parquet`` per mart), replacing the previous snapshot in full;
+    register each stored mart by name as a view in the session's catalog, which
+    a shared metastore keeps for later sessions, and return rows per mart.  The
+    order master is partitioned by ``order_year``, which most slices name.  The marts are independent and are built concurrently; the
+    version is committed only after all three are written, so dashboards
+    never see a mix of old and new marts (see ``latest_marts``).
+    """
+    versions = VersionedFolder(spark, target or output_root(spark, "marts", path))
+    folder = versions.begin()
+    columns = write_marts(Marketplace.from_path(spark, path), folder, as_of)
+    versions.commit(folder)
+    return register_marts(spark, folder, columns)
+
+
 def latest_marts(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest committed mart snapshot under ``target``."""
     return VersionedFolder(spark, target).latest()

@@ -145,18 +145,28 @@ def csv_export(df: DataFrame, path: str) -> None:
     )
 
 
-def csv_table(spark: SparkSession, path: str, table: str = "order_reviews") -> DataFrame:
-    """Load one table from whole CSV files kept as text in ``<path>/csv_files.parquet``.
+def store_csv_files(files: DataFrame) -> str:
+    """Write whole CSV files kept as text to a new folder, and return it.
 
-    Each row there holds a file's ``table_name`` and ``content``.  The files of
-    the table are written out below the checkpoint folder, until the
-    application ends, and read with ``csv_ingest``.
+    ``files`` has a row per file: ``file_id``, ``table_name`` and ``content``.  The
+    files of a table lie in ``table_name=<name>``.  The folder is below the
+    checkpoint folder and goes when the application ends.
     """
-    files = spark.read.parquet(f"{path.rstrip('/')}/csv_files.parquet").where(F.col("table_name") == table)
+    spark = files.sparkSession
     # Writing text ends it with a line break of its own.
     content = F.regexp_replace("content", r"\n\z", "")
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-csv/{uuid.uuid4().hex}"
-    files.select("file_id", content.alias("content")).write.partitionBy("file_id").text(folder)
+    files.select("table_name", "file_id", content.alias("content")).write.partitionBy("table_name", "file_id").text(folder)
     stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(stored)
-    return csv_ingest(spark, folder, table)
+    return folder
+
+
+def csv_table(spark: SparkSession, path: str, table: str = "order_reviews") -> DataFrame:
+    """Load one table from whole CSV files kept as text in ``<path>/csv_files.parquet``.
+
+    Each row there holds a file's ``table_name`` and ``content``.  The files of
+    the table are stored as files again and read with ``csv_ingest``.
+    """
+    files = spark.read.parquet(f"{path.rstrip('/')}/csv_files.parquet").where(F.col("table_name") == table)
+    return csv_ingest(spark, f"{store_csv_files(files)}/table_name={table}", table)
