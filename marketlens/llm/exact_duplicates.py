@@ -1,24 +1,25 @@
 """Exact duplicates by an extendible-hash index in shared files.
 
-Every text without white space gets a 64-bit key.  One index entry per
-distinct key goes to a bucket; the directory, an array of buckets by the key's
-first bits, doubles until no bucket holds more entries than allowed.  The index
-is written as files in key order, so that each task owns a range of buckets.
-Texts that share a key are then compared byte by byte, and keys that stand for
-different texts are followed as a chain, one link for each text.
-
-Copies are combined before each shuffle, so a text with very many copies is no
-heavier than any other.
+Every text without white space gets a 64-bit key.  Where several documents
+share a key, their texts are compared byte by byte; different texts under one
+key form a chain, with one link for each.  The index holds one entry per link:
+the document that stays and the number of copies.  An entry goes to a bucket by
+the first bits of its key; the directory, an array of buckets, doubles until no
+bucket holds more entries than allowed.  The index is written as files in key
+order, so that each task owns a range of keys, and every document then looks up
+its entry there.
+
+A text that occurs once is never moved.  Copies are combined before each
+shuffle, so a text with very many copies is no heavier than any other.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import SPACE, read
+from marketlens.operators.ordering import stable
 
 KEY_BITS = 64
 #: The directory never has more than 2^MAX_DEPTH places; deeper buckets just grow.
@@ -54,14 +55,13 @@ def directory(counts: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH)
     return [p[0] for p in places for _ in range(1 << max_depth - depth)]
 
 
-def write_index(entries: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Store one row per distinct ``key`` with its bucket, in key order, and return the stored table."""
+def write_index(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """Store one row per link of each ``key`` with its bucket, in key order, and return the stored table."""
     place = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
     sizes = {r[0]: r[1] for r in entries.groupBy(place).count().collect()}  # at most 2^MAX_DEPTH rows
     buckets = F.array(*map(F.lit, directory(sizes, capacity)))
     filed = entries.withColumn("bucket", F.element_at(buckets, place + 1))
-    filed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
-    return entries.sparkSession.read.parquet(path)
+    return stable(filed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
 
 
 def exact_duplicates(docs: DataFrame, key_bits: int = KEY_BITS, capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -73,27 +73,25 @@ def exact_duplicates(docs: DataFrame, key_bits: int = KEY_BITS, capacity: int =
     ``text_sha256`` of the text without white space.  ``key_bits`` shortens the
     keys and only changes how many texts are chained.
     """
-    spark = docs.sparkSession
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("size"),
         squeezed(F.col("text")).alias("body"),
     ).withColumn("key", F.shiftleft(F.xxhash64("body"), 64 - key_bits))
-    rows = texts.select("doc_id", "size", "key", F.sha2("body", 256).alias("text_sha256")).checkpoint()
-    spans = texts.groupBy("key").agg(F.count("*").alias("copies"), F.min("body").alias("lo"), F.max("body").alias("hi"))
-    entries = spans.select("key", "copies", (F.col("lo") != F.col("hi")).alias("mixed")).checkpoint()
-    path = f"{spark.sparkContext.getCheckpointDir()}/exact-index-{uuid.uuid4().hex}"
-    mixed = write_index(entries, path, capacity).where("mixed").select("key")
-    chained = texts.join(mixed, "key").select("doc_id", F.col("body").alias("link"))
-    if mixed.isEmpty():
-        linked = rows.withColumn("link", F.lit(""))
-    else:
-        linked = rows.join(chained, "doc_id", "left").withColumn("link", F.coalesce("link", F.lit("")))
-    best = F.struct("size", (-F.col("doc_id")).alias("nearest"))
-    groups = linked.groupBy("key", "link").agg(F.max(best).alias("best"), F.count("*").alias("group_size"))
-    keep = -F.col("best.nearest")
-    return linked.join(groups, ["key", "link"]).select(
-        "doc_id", keep.alias("keep_id"), "group_size", (F.col("doc_id") == keep).alias("kept"), "text_sha256"
+    row = ["doc_id", "size", "key", F.sha2("body", 256).alias("text_sha256")]
+    rows = stable(texts.select(*row))
+    shared = stable(rows.groupBy("key").count().where("count > 1").select("key"))
+    different = texts.join(shared, "key", "left_semi").select("key", "body").distinct()
+    chains = stable(different.groupBy("key").count().where("count > 1").select("key"))
+    linked = rows.withColumn("link", F.lit(""))
+    if not chains.isEmpty():
+        chained = texts.join(chains, "key", "left_semi").select(*row, F.col("body").alias("link"))
+        linked = linked.join(chains, "key", "left_anti").unionByName(chained)
+    best = F.max(F.struct("size", (-F.col("doc_id")).alias("nearest")))
+    entries = linked.groupBy("key", "link").agg((-best["nearest"]).alias("keep_id"), F.count("*").alias("group_size"))
+    index = write_index(stable(entries), capacity)
+    return linked.join(index, ["key", "link"]).select(
+        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
