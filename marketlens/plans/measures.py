@@ -256,32 +256,67 @@ FROM m
 """
 
 
+#: Orders of the slicers whose beginnings are, between them, all 16 choices of slicers, each once.
+#: A choice is counted in the order that names its length.
+_CUBE_ORDERS = (
+    ((0, 1, 2, 3), (0, 1, 2, 3, 4)),
+    ((1, 2, 3, 0), (1, 2, 3)),
+    ((2, 3, 0, 1), (1, 2, 3)),
+    ((3, 0, 1, 2), (1, 2, 3)),
+    ((0, 2, 1, 3), (2,)),
+    ((1, 3, 0, 2), (2,)),
+)
+
+
 def dashboard_cube_of(m: DataFrame) -> DataFrame:
     """The revenue and operations cards for every choice of the four slicers.
 
     A slicer is one value or, as NULL, all of them.  Mart rows are first summed
-    per slice, order, person and seller, so that the 16 groupings, each of
-    which counts distinct ids, repeat as few rows as possible.
+    per slice and id of an order, person or seller.  An id counts once in each
+    group of a choice, so its first row there is marked, for all choices at once.
+    The marks add up per slice, and only these few sums are repeated for the choices.
     """
     slicers = list(SLICERS.values())
     took = dates.elapsed_micros("order_purchase_timestamp", "order_delivered_customer_date").cast("decimal(38,0)")
     sums = {
-        "_gross": F.sum("price"),
-        "_freight": F.sum("freight_value"),
-        "_rows": F.count(F.lit(1)),
-        "_late": count_where(F.col("delivery_status") == MART_LATE),
-        "_on_time": count_where(F.col("delivery_status") == MART_ON_TIME),
-        "_took": F.sum(took),
-        "_delivered": F.count(took),
-        "_score": F.sum("review_score"),
-        "_scored": F.count("review_score"),
+        "_gross": F.col("price"),
+        "_freight": F.col("freight_value"),
+        "_rows": F.lit(1),
+        "_late": (F.col("delivery_status") == MART_LATE).cast("int"),
+        "_on_time": (F.col("delivery_status") == MART_ON_TIME).cast("int"),
+        "_took": took,
+        "_delivered": took.isNotNull().cast("int"),
+        "_score": F.col("review_score"),
+        "_scored": F.col("review_score").isNotNull().cast("int"),
     }
-    cells = m.groupBy(*slicers, "order_id", "customer_unique_id", "seller_id").agg(*(a.alias(c) for c, a in sums.items()))
-    cube = cells.cube(*slicers).agg(
-        *(F.sum(c).alias(c) for c in sums),
-        F.countDistinct("order_id").alias("total_orders"),
-        F.countDistinct("customer_unique_id").alias("unique_customers"),
-        F.countDistinct("seller_id").alias("active_sellers"),
+    kinds = {"total_orders": "order_id", "unique_customers": "customer_unique_id", "active_sellers": "seller_id"}
+    ids = F.explode(F.array(*[F.struct(F.lit(k).alias("_kind"), F.col(c).alias("_id")) for k, c in enumerate(kinds.values())]))
+    rows = m.select(*slicers, *[c.alias(name) for name, c in sums.items()], ids.alias("_of")).select("*", "_of.*")
+    # The other sums are taken once, with the orders.
+    once = [F.sum(F.when(F.col("_kind") == 0, F.col(c))).alias(c) for c in sums]
+    rows = rows.groupBy("_kind", "_id", *slicers).agg(*once)
+    choices = []
+    for order, lengths in _CUBE_ORDERS:
+        columns = [slicers[i] for i in order]
+        within = Window.partitionBy("_kind", "_id").orderBy(*columns)
+        for n in lengths:
+            group = F.struct(F.lit(0), *columns[:n])
+            first = F.col("_id").isNotNull() & ~group.eqNullSafe(F.lag(group).over(within))
+            rows = rows.withColumn(f"_first{len(choices)}", first.cast("int"))
+            choices.append(columns[:n])
+    firsts = [f"_first{i}" for i in range(len(choices))]
+    cells = rows.groupBy("_kind", *slicers).agg(*[F.sum(c).alias(c) for c in [*sums, *firsts]])
+    settings = F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("_choice"),
+            *[(F.col(c) if c in chosen else F.lit(None).cast(m.schema[c].dataType)).alias(c) for c in slicers],
+            F.col(f"_first{i}").alias("_ids"),
+        )
+        for i, chosen in enumerate(choices)
+    ]))
+    cube = cells.select("_kind", *sums, settings.alias("_s")).select("_kind", *sums, "_s.*").groupBy("_choice", *slicers).agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.sum(F.when(F.col("_kind") == k, F.col("_ids"))).alias(name) for k, name in enumerate(kinds)],
     )
     return cube.where("_rows > 0").select(
         *slicers,

@@ -3,6 +3,8 @@
 import csv
 import io
 import os
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -63,3 +65,26 @@ def test_malformed_files_fail_the_load(spark, scratch_dir, content):
     files.write.parquet(os.path.join(scratch_dir, "csv_files.parquet"))
     with pytest.raises(Exception):
         csv_ingest.csv_table(spark, scratch_dir, "sellers").collect()
+
+
+def test_cube_counts_ids_once_without_repeating_rows(spark):
+    """People and sellers with several orders, states and categories; rows are not repeated for each choice."""
+    rows = [
+        (2020 + i % 2, ("delivered", "shipped", None)[i % 3], "ABC"[i % 5 % 3], "xyz"[i % 7 % 3], f"o{i // 2}", f"p{i % 4}", f"s{i % 3}")
+        for i in range(60)
+    ]
+    slicers = [*measures.SLICERS.values()]
+    mart = spark.createDataFrame(rows, [*slicers, "order_id", "customer_unique_id", "seller_id"]).selectExpr(
+        "*", "1.50BD price", "0.50BD freight_value", "'Late' delivery_status", "3S review_score",
+        "TIMESTAMP_NTZ'2020-01-01' order_purchase_timestamp", "TIMESTAMP_NTZ'2020-01-03' order_delivered_customer_date",
+    )
+    cube = measures.dashboard_cube_of(mart)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    want = Counter()
+    for chosen in product((True, False), repeat=4):
+        groups = {}
+        for r in rows:
+            groups.setdefault(tuple(v if c else None for v, c in zip(r, chosen)), []).append(r)
+        want.update((g, *(len({r[i] for r in of}) for i in (4, 5, 6))) for g, of in groups.items())
+    counts = cube.select(*slicers, "total_orders", "unique_customers", "active_sellers").collect()
+    assert Counter((tuple(r[:4]), *r[4:]) for r in counts) == want
