@@ -86,25 +86,42 @@ class StoredOrderMaster:
         """
         mart = order_master(t)
         before = {r.order_month: r for r in self.manifests.latest_or_empty().collect()}
+        if not before:
+            # Nothing to compare with, so the mart is built once, to be stored.
+            months = self._write(mart)
+            changed = [*months]
+            if months or not self.manifests.versions():
+                self._commit(months)
+            return self._report(months, changed)
         now = {r.order_month: r for r in month_fingerprints(mart).collect()}
         same = {m for m in now if m in before and before[m][2:] == now[m][1:]}
         changed = [m for m in now if m not in same]
         months = {m: before[m] for m in same}
         if changed:
-            written = uuid.uuid4().hex
             # The months' first and last moments bound the orders that are read again.
             bought = F.col("order_purchase_timestamp")
             few = mart.where(F.col("order_month").isin(changed)).where(
                 (bought >= F.lit(min(changed))) & (bought < F.add_months(F.lit(max(changed)), 1).cast("timestamp_ntz"))
             )
-            by = ["order_month", "written"]
-            few = few.withColumn("written", F.lit(written)).repartition("order_month", F.pmod(F.hash("order_id"), F.lit(FILES)))
-            few.write.partitionBy(*by).mode("append").parquet(self.rows)
-            # What was written counts, should the tables have changed in between.
-            stored = month_fingerprints(self._read(mart.schema, [(m, written) for m in changed]))
-            stored = stored.withColumn("written", F.lit(written)).select(*MANIFEST.fieldNames())
-            months |= {r.order_month: r for r in stored.collect()}
-        if changed or before.keys() != now.keys() or not self.manifests.versions():
-            self.manifests.write(self.spark.createDataFrame([tuple(r) for r in months.values()], MANIFEST).coalesce(1))
+            months |= self._write(few)
+        if changed or before.keys() != now.keys():
+            self._commit(months)
+        return self._report(months, changed)
+
+    def _write(self, mart: DataFrame) -> dict:
+        """Store rows as a new write and return its manifest rows by month."""
+        written = uuid.uuid4().hex
+        rows = mart.withColumn("written", F.lit(written)).repartition("order_month", F.pmod(F.hash("order_id"), F.lit(FILES)))
+        rows.write.partitionBy("order_month", "written").mode("append").parquet(self.rows)
+        # What was written counts, should the tables have changed in between.
+        schema = T.StructType([*mart.schema.fields, T.StructField("written", T.StringType())])
+        stored = self.spark.read.schema(schema).parquet(self.rows).where(F.col("written") == written)
+        stored = month_fingerprints(stored).withColumn("written", F.lit(written)).select(*MANIFEST.fieldNames())
+        return {r.order_month: r for r in stored.collect()}
+
+    def _commit(self, months: dict) -> None:
+        self.manifests.write(self.spark.createDataFrame([tuple(r) for r in months.values()], MANIFEST).coalesce(1))
+
+    def _report(self, months: dict, changed: list) -> DataFrame:
         rows = [(m.date(), r.row_count, r.gross_revenue, m in changed) for m, r in sorted(months.items())]
         return self.spark.createDataFrame(rows, "order_month date, row_count long, gross_revenue decimal(38,2), changed boolean")

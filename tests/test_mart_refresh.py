@@ -59,6 +59,13 @@ def test_refresh_rewrites_only_changed_months(spark, sf0001, scratch_dir):
     assert rows(stored.read()) == rows(order_master(less))
 
 
+def test_first_refresh_builds_the_mart_once(spark, sf0001, scratch_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(mart_refresh, "month_fingerprints", lambda m, f=mart_refresh.month_fingerprints: compared.append(m) or f(m))
+    mart_refresh.StoredOrderMaster(spark, scratch_dir).refresh(Marketplace.from_path(spark, sf0001))
+    assert len(compared) == 1 and compared[0].inputFiles()[0].startswith(f"file://{scratch_dir}")
+
+
 def test_a_filter_on_the_month_reads_only_that_month(spark, sf0001, scratch_dir):
     stored = mart_refresh.StoredOrderMaster(spark, scratch_dir)
     stored.refresh(Marketplace.from_path(spark, sf0001))
