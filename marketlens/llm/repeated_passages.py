@@ -38,7 +38,7 @@ FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SIDE = MIN_SHINGLES - 1
 #: Bits of the map of repeated values; with more values it lets more single ones through.
 MAP_BITS = 25
-#: Windows of one value that a task compares; more frequent values are split and their classes compared again.
+#: Windows of one value that a task compares; more frequent values are split, and their parts compared by rare shingles.
 GROUP = 5_000
 
 
@@ -141,6 +141,23 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, Block]]:
         start = end
 
 
+def bit_map(rows: DataFrame, column: str) -> np.ndarray:
+    """Bit map of the values of a column."""
+    # The leading bits are no use: the smallest of many values begins with zeros.
+    place = F.shiftright(column, 3).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))
+    found = rows.groupBy(F.shiftright(place, 5).cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << MAP_BITS - 5, np.uint32)  # at most as many rows
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def in_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values may be in a bit map; all that are in it are found."""
+    place = values >> np.uint64(3) & np.uint64((1 << MAP_BITS) - 1)
+    return bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1 != 0
+
+
 def repeated_values(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
     """Bit map of the values that several windows have, and the number of parts for very frequent ones."""
 
@@ -151,12 +168,7 @@ def repeated_values(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(batches, "value long").groupBy("value").count()
     counts = counts.where("count > 1").checkpoint()
-    # The leading bits are no use: the smallest of many values begins with zeros.
-    place = F.shiftright("value", 3).bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(31)).cast("int"))
-    rows = counts.groupBy(F.shiftright(place, 5).cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << MAP_BITS - 5, np.uint32)  # at most as many rows
-    bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
+    bits = bit_map(counts, "value")
     # A share of all windows has at most one such value for each GROUP windows.
     frequent = counts.where(F.col("count") > GROUP).collect()
     return bits, {r["value"]: -(-r["count"] // GROUP) for r in frequent}
@@ -185,8 +197,7 @@ def surroundings(docs: DataFrame, bits: np.ndarray, parts_of: dict[int, int]) ->
         bits, parts_of = shared.value
         for part in parts:
             for start, block in blocks(part.column(1)):
-                place = block.values >> np.uint64(3) & np.uint64((1 << MAP_BITS) - 1)
-                hit = bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32) & 1 != 0
+                hit = in_map(bits, block.values)
                 at, value = block.at[hit], block.values[hit].view(np.int64)
                 doc = block.doc[at]
                 ids = part.column(0).take(pa.array(start + doc))
@@ -216,8 +227,23 @@ ENOUGH = int(np.ceil(2 * MIN_SHINGLES * SIMILARITY / (1 + SIMILARITY)))
 SHIFT = 2
 
 
+#: Every so many shingles are compared first, and the least number of these that agree in a passage.
+STEP = 4
+ENOUGH_STEPS = MIN_SHINGLES // STEP - (MIN_SHINGLES - ENOUGH)
+
+
 def overlap(near: np.ndarray, others: np.ndarray) -> tuple[int, int, int] | None:
     """Best of ``others`` and the first and last shingle of the stretch that is alike, if any is."""
+    likely = None
+    if len(others) > 16:  # with fewer, the whole comparison is as fast
+        few = near[SHIFT:-SHIFT:STEP]
+        agree = np.zeros((len(others), len(few)), bool)
+        for i in range(2 * SHIFT + 1):
+            agree |= others[:, i : near.size - 2 * SHIFT + i : STEP] == few
+        likely = np.flatnonzero(np.count_nonzero(agree, axis=1) >= ENOUGH_STEPS)
+        if not len(likely):
+            return None
+        others = others[likely]
     equal = others == near
     same = np.zeros((len(others), near.size + 1), np.int16)
     for shifts in (range(0), range(1, SHIFT + 1)):
@@ -233,7 +259,50 @@ def overlap(near: np.ndarray, others: np.ndarray) -> tuple[int, int, int] | None
     else:
         return None
     agree = starts[0] + np.flatnonzero(np.diff(same[best, starts[0] : starts[-1] + MIN_SHINGLES + 1]))
-    return best, int(agree[0]), int(agree[-1])
+    return best if likely is None else int(likely[best]), int(agree[0]), int(agree[-1])
+
+
+class Alike:
+    """Different windows of one value, and which of them are linked, directly or by others."""
+
+    def __init__(self) -> None:
+        self.near = np.zeros((16, 2 * SIDE + 1), np.uint32)
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: list[tuple[int, int]] = []
+        self.group: list[int] = []  # of each window, the number of its group
+        self.groups: dict[int, list[int]] = {}  # windows of each group, the first one gives the number
+
+    def add(self, near: np.ndarray, place: tuple[int, int]) -> list[tuple[int, int, int]]:
+        """Link a window to one of each group that has a window alike.
+
+        Returns that one's number and the first and last shingle.  The first
+        window of each group is tried before the others.
+        """
+        n, links, joined = len(self.places), [], []
+        for left in (list(self.groups), None):
+            if left is None:
+                if len(self.groups) - len(joined) == 0 or len(self.groups) == n:
+                    break
+                left = [i for g, all_of in self.groups.items() if g not in joined for i in all_of[1:]]
+            while left and (found := overlap(near, self.near[:n] if len(left) == n else self.near[left])):
+                links.append((left[found[0]], *found[1:]))
+                joined.append(self.group[left[found[0]]])
+                left = [i for i in left if self.group[i] != joined[-1]]
+        if n == len(self.near):
+            self.near = np.concatenate([self.near, np.zeros_like(self.near)])
+        self.near[n] = near
+        group = min(joined, default=n)
+        for g in joined:
+            if g != group:
+                for i in self.groups[g]:
+                    self.group[i] = group
+                self.groups[group] += self.groups.pop(g)
+        self.groups.setdefault(group, []).append(n)
+        self.group.append(group)
+        self.places.append(place)
+        return links
 
 
 def stretches(near: np.ndarray) -> np.ndarray:
@@ -264,17 +333,19 @@ def exact_links(keys: list[int], at: int, known: dict[int, tuple[int, int]]) ->
 
 
 def classes(rows: DataFrame, by: list[str], frequent: dict[int, int]) -> DataFrame:
-    """Link each window to the first of its class: windows of one value whose passages are alike.
-
-    It is also linked to the first windows that have some of its stretches
-    exactly.  Equal stretches have their smallest value at the same shingle, so
-    only a window's own stretches are looked up, each once.  Rows are sorted, so a task only keeps the classes of the value at
-    hand.  The first window of a class has no ``other_id``, and only it keeps
-    ``near``.  Under ``frequent`` values, ``fresh`` has the hashes of the window's
+    """Link windows of one value whose passages are alike, so that all of a class are linked, directly or by others.
+
+    Each is compared with all earlier ones, except those of a class that it is
+    linked to already.  It is also linked to the first windows that have some of
+    its stretches exactly.  Equal stretches have their smallest value at the same
+    shingle, so only a window's own stretches are looked up, each once.  Rows are
+    sorted, so a task only keeps the windows of the value at hand.  Under
+    ``frequent`` values, each different window also has a row without
+    ``other_id``, with its ``near`` shingles and in ``fresh`` the hashes of its
     stretches that are new to its part, with zeros for the others.
     """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, firsts, table = None, [], np.zeros((16, 2 * SIDE + 1), np.uint32)
+        now, windows = None, Alike()
         seen: dict[bytes, list[tuple[int, int, int, int]]] = {}  # surroundings equal to earlier ones link like those
         known: dict[int, tuple[int, int]] = {}  # first document and word of each stretch
         waiting = None
@@ -287,7 +358,8 @@ def classes(rows: DataFrame, by: list[str], frequent: dict[int, int]) -> DataFra
             hashes[(start < begin) | (start > begin + further)] = 0
             for value, split, doc_id, at, near, keys in zip(*(c.to_pylist() for c in part.columns[:5]), hashes):
                 if (value, split) != now:
-                    now, firsts = (value, split), []
+                    now = value, split
+                    windows.clear()
                     seen.clear()
                     known.clear()
                     waiting = None
@@ -300,35 +372,28 @@ def classes(rows: DataFrame, by: list[str], frequent: dict[int, int]) -> DataFra
                 if links:
                     out += [(value, split, doc_id, at, None, None, at + start, more, other, place) for start, more, other, place in links]
                     continue
-                own = np.frombuffer(near, np.uint32)
-                alike = overlap(own, table[: len(firsts)]) if firsts else None
+                only = not windows.places
                 links = []
-                if alike:
-                    i, start, end = alike
-                    other, place = firsts[i]
-                    links.append((at + start - SIDE, end - start, other, place + start - SIDE))
+                for i, first, last in windows.add(np.frombuffer(near, np.uint32), (doc_id, at)):
+                    other, place = windows.places[i]
+                    links.append((at + first - SIDE, last - first, other, place + first - SIDE))
+                alike = len(links)
                 fresh = None
-                if not firsts:
+                if only:
                     waiting = keys, doc_id, at
                     fresh = keys.tobytes() if value in frequent else None
                 else:
                     keys = keys.tolist()
                     new = set(keys).difference(known, (0,))
                     if len(new) < len(set(keys) - {0}):
-                        within = lambda x: links and x[2] == links[0][2] and links[0][0] <= x[0] and x[0] + x[1] <= sum(links[0][:2])
+                        within = lambda x: any(x[2] == y[2] and y[0] <= x[0] and x[0] + x[1] <= y[0] + y[1] for y in links[:alike])
                         links += [x for x in exact_links(keys, at, known) if not within(x)]
                     if new:
                         known.update((key, (doc_id, at - SIDE + i)) for i, key in enumerate(keys) if key in new)
                         if value in frequent:
                             fresh = np.array([key if key in new else 0 for key in keys], np.uint64).tobytes()
-                if not alike:
-                    if len(firsts) == len(table):
-                        table = np.concatenate([table, np.zeros_like(table)])
-                    table[len(firsts)] = own
-                    firsts.append((doc_id, at))
+                if value in frequent:
                     out.append((value, split, doc_id, at, near, fresh, None, None, None, None))
-                elif fresh:
-                    out.append((value, split, doc_id, at, None, fresh, None, None, None, None))
                 if alike and len(seen) < GROUP:
                     seen[near] = [(start - at, more, other, place) for start, more, other, place in links]
                 out += [(value, split, doc_id, at, None, None, *link) for link in links]
@@ -348,6 +413,67 @@ LINK_NAMES = ["value", "part", "doc_id", "at", "near", "fresh", "first_word", "m
 LINK_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
 
 
+#: A stretch and another that is alike have one of this many shingles in common, if both take their first in the same order.
+LEADING = MIN_SHINGLES - ENOUGH + 2 * SHIFT + 1
+#: Shingles in more windows of a value than this come last in that order, by their number.
+COMMON = 200
+
+
+def leading(near: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which shingles are among the LEADING first of a stretch by ``order``, for rows of surroundings."""
+    # Ties are told apart by the shingle, so equal shingles stand together in every row.
+    rank = order.astype(np.uint64) << np.uint64(32) | near
+    rank[near == 0] = 0
+    last = np.stack(
+        [np.partition(rank[:, i : i + MIN_SHINGLES], LEADING - 1, axis=1)[:, LEADING - 1] for i in range(MIN_SHINGLES)], axis=1
+    )
+    chosen = np.zeros(near.shape, bool)
+    for i in range(MIN_SHINGLES):
+        chosen[:, i : i + MIN_SHINGLES] |= rank[:, i : i + MIN_SHINGLES] <= last[:, i : i + 1]
+    return chosen & (near != 0)
+
+
+def by_rare_shingles(windows: DataFrame) -> DataFrame:
+    """Windows of frequent values, once for each rare shingle that others alike would share.
+
+    ``value`` becomes a hash of the value and the shingle.  So texts that have no
+    more than a frequent phrase in common do not meet, and the work grows with
+    the passages that are alike and not with the square of the windows.
+    """
+
+    def keys(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        near = np.frombuffer(b"".join(part.column("near").to_pylist()), np.uint32).reshape(-1, 2 * SIDE + 1)
+        value = part.column("value").to_numpy().view(np.uint64)[:, None]
+        h = (value ^ near * np.uint64(BASE)) * np.uint64(0x9E3779B97F4A7C15)
+        return near, h ^ h >> np.uint64(31)
+
+    def shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            near, key = keys(part)
+            yield pa.RecordBatch.from_arrays([pa.array(key[near != 0].view(np.int64))], ["key"])
+
+    counts = windows.select("value", "near").mapInArrow(shingles, "key long").groupBy("key").count().where("count > 1").checkpoint()
+    bits = bit_map(counts, "key")
+    common = counts.where(F.col("count") > COMMON).orderBy("key").toArrow()  # at most 91 for each COMMON windows
+    shared = windows.sparkSession.sparkContext.broadcast((bits, common["key"].to_numpy(), common["count"].to_numpy()))
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, known, number = shared.value
+        for part in parts:
+            near, key = keys(part)
+            order = np.zeros(key.shape, np.int64)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, key.view(np.int64)), len(known) - 1)
+                order = np.where(known[at] == key.view(np.int64), number[at], 0)
+            row, i = np.nonzero(leading(near, order) & in_map(bits, key))
+            pairs = np.unique(np.stack([row, key[row, i].view(np.int64)]), axis=1)
+            for some in np.array_split(pairs, max(pairs.shape[1] // 10_000, 1), axis=1):
+                rest = part.select(["doc_id", "at", "near"]).take(pa.array(some[0]))
+                yield pa.RecordBatch.from_arrays([pa.array(some[1]), *rest.columns], ["value", "doc_id", "at", "near"])
+
+    return windows.select("value", "doc_id", "at", "near").mapInArrow(batches, "value long, doc_id long, at int, near binary")
+
+
 def links_between_parts(found: DataFrame) -> DataFrame:
     """Exact repeats of frequent values in different parts, by the first window of each part that has a stretch."""
 
@@ -380,8 +506,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``; null and short texts have no passages.
     Returns ``doc_id``, ``other_id``, ``first_word``, ``last_word`` and
     ``other_first_word``: a range in which passages of a document are alike
-    to some of the class's first document, and the other way round for that
-    one.  Two documents that share several passages have a row for each.  A passage
+    to some of another document.  Documents with passages alike are linked by
+    such rows, directly or by others between them.  Two documents that share several passages have a row for each.  A passage
     repeated within a document links it to itself.  Similarity is at least 0.8 of
     the shingles of some fifty words.
     """
@@ -389,12 +515,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = classes(surroundings(docs, bits, frequent), ["value", "part"], frequent)
     columns = ["doc_id", "first_word", "more", "other_id", "other_first_word"]
     if frequent:
-        # The first windows of each part of a frequent value are compared with those of the other parts.
+        # The windows of each part of a frequent value are compared with those of the other parts.
         found = found.checkpoint()
-        split = F.col("value").isin(list(frequent))
-        firsts = found.where(split & F.col("near").isNotNull())
-        every = {"begin": F.lit(0), "further": F.lit(MIN_SHINGLES - 1)}
-        again = classes(firsts.withColumns(every), ["value"], {}).select(columns).checkpoint()  # read twice below
+        # Exact repeats are linked below, so no stretches are looked up.
+        none = {"begin": F.lit(0), "further": F.lit(-1)}
+        again = by_rare_shingles(found.where("near is not null")).withColumns(none)
+        again = classes(again, ["value"], {}).select(columns).checkpoint()  # read twice below
         found = found.select(columns).unionAll(again).unionAll(links_between_parts(found))
     # Two windows of a document may hold the same stretch of it, which repeats nothing.
     links = found.select(columns).where("other_id != doc_id or other_first_word != first_word")

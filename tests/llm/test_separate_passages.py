@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from marketlens.llm import repeated_passages
@@ -40,3 +41,38 @@ def test_exact_repeats_equal_brute_force(spark, monkeypatch, group):
     assert want and want <= covered
     assert not {r.doc_id for r in found} & set(range(121, 127))
     assert all((r.doc_id, r.first_word) != (r.other_id, r.other_first_word) for r in found)
+
+
+@pytest.mark.parametrize("group", [5_000, 1])
+def test_passages_alike_to_no_first_one_are_linked(spark, monkeypatch, group):
+    """Of three versions of a passage, each is alike to the next only."""
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
+    texts = []
+    for i in range(60):
+        passage = [f"p{i}x{j}" for j in range(50)]
+        for changed in (None, 10, 40):
+            if changed:
+                passage = [*passage[:changed], f"new{changed}", *passage[changed + 1 :]]
+            texts.append(" ".join(passage))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = {(r.doc_id, r.other_id) for r in repeated_passages.repeated_passages(docs).collect()}
+    assert not [p for p in pairs if abs(p[0] - p[1]) != 1]
+    # Each link is missed with a chance of 0.04.
+    assert sum((3 * i + 2, 3 * i + 1) in pairs for i in range(60)) >= 50
+
+
+def test_a_frequent_phrase_brings_only_alike_windows_together(spark):
+    """Texts with one phrase in common, some of them with a changed copy of their surroundings."""
+    rng = np.random.default_rng(3)
+    near = rng.integers(1, 1 << 32, (400, 2 * repeated_passages.SIDE + 1), np.uint32) | np.uint32(1)
+    near[:, 35:56] = near[0, 35:56]
+    near[200:210] = near[:10]
+    near[200:210, 60:65] = 1
+    rows = [(7, i, 0, bytearray(row.tobytes())) for i, row in enumerate(near)]
+    found = repeated_passages.by_rare_shingles(spark.createDataFrame(rows, "value long, doc_id long, at int, near binary"))
+    groups = {}
+    for r in found.collect():
+        groups.setdefault(r.value, set()).add(r.doc_id)
+    together = {frozenset((i, j)) for g in groups.values() for i in g for j in g if i < j}
+    assert {frozenset((i, 200 + i)) for i in range(10)} <= together
+    assert len(together) < 100
