@@ -1,18 +1,18 @@
 """Passages of fifty words or more that occur in several documents, exactly or nearly.
 
-Each position of a text stands for its five-word shingle.  Under a hash
-function, all stretches of at least MIN_SHINGLES positions whose smallest value
-lies at the same position form one compact window.  The windows are the nodes
-of the Cartesian tree over the values, so a text of n words has about
-2 n / MIN_SHINGLES of them.  Two equal stretches always lie in windows with the
-same smallest value, and two similar ones do so with a chance equal to their
-similarity, for each of several hash functions.
+Two passages that are alike have at least 25 words in a row in common, as more
+than one change within them leaves too few shingles alike.  Each position of a
+text stands for the SEED_WORDS words that begin there.  Under a hash function, all
+stretches of some length whose smallest value lies at the same position form one
+compact window.  The windows are the nodes of the Cartesian tree over the values.
+Equal stretches have their smallest value at the same place, so passages alike
+have a window's value in common, while texts that only share a phrase do not meet.
 
 Windows that share a value are lined up at it.  Their intervals overlap in a
-passage if enough of the shingles around agree, which is then checked shingle
-by shingle, also with a few words put in or left out.  For exact repeats, a hash
-of each stretch of a window leads to the first window that has it, whatever else
-the two windows hold.
+passage if enough of the five-word shingles around agree, which is then checked
+shingle by shingle, also with a few words put in or left out.  For exact repeats, a
+hash of each stretch of a window leads to the first window that has it, whatever
+else the two windows hold.
 """
 
 from __future__ import annotations
@@ -32,8 +32,12 @@ from marketlens.llm.tables import read
 SHINGLE_WORDS = 5
 MIN_SHINGLES = 46
 SIMILARITY = 0.8
-#: One odd multiplier per hash function.
-FUNCTIONS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Words of which a window's value is made; whole shingles side by side.
+SEED_WORDS = 3 * SHINGLE_WORDS
+#: Words in a row that two passages alike have in common at least.
+RUN_WORDS = 25
+#: A seed that repeats one so few words before it belongs to stuttering text, and comes last in the order of values.
+PERIOD = 4
 #: Shingles kept on both sides of the smallest one: any passage of MIN_SHINGLES around it fits.
 SIDE = MIN_SHINGLES - 1
 #: Bits of the map of repeated values; with more values it lets more single ones through.
@@ -55,7 +59,8 @@ class Block(NamedTuple):
 
     ``shingles`` has a hash for each word and ``doc`` its document's row.  The
     windows' smallest shingles are at ``at`` and have the values ``values``.
-    Their stretches begin at ``begin`` and the ``more`` positions after it.
+    Their stretches of MIN_SHINGLES begin at ``begin`` and the ``more`` positions
+    after it; ``more`` is -1 if there are none.
     """
 
     shingles: np.ndarray
@@ -71,16 +76,18 @@ def compact_windows(values: np.ndarray, doc: np.ndarray, least: int = MIN_SHINGL
     return extents(values, doc, least)[0]
 
 
-def extents(values: np.ndarray, doc: np.ndarray, least: int = MIN_SHINGLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def extents(
+    values: np.ndarray, doc: np.ndarray, least: int = MIN_SHINGLES, words: int = SHINGLE_WORDS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smallest value's position, first stretch and number of further stretches of all compact windows.
 
     A node of the Cartesian tree spans that many positions if and only if it is
     the first smallest value of some stretch of just ``least``.  So all nodes
     come from the smallest values of such stretches, found by doubling their
-    length.  ``doc`` is the document of every word; a stretch with the last
-    words of its last shingle stays within one.
+    length.  ``doc`` is the document of every word; a stretch with all ``words`` of
+    its last value stays within one.
     """
-    stretches = len(values) - least - SHINGLE_WORDS + 2
+    stretches = len(values) - least - words + 2
     if stretches <= 0:
         return (np.zeros(0, np.int64),) * 3
     # The position takes the low bits, so that the first of equal values is the smallest.
@@ -115,8 +122,34 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return h ^ h >> np.uint64(32), np.searchsorted(ends, starts, "right")
 
 
+def seeds(shingles: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compact windows of a block: their positions, first stretches, numbers of further stretches and values."""
+    v = shingles.copy()
+    for i in range(SHINGLE_WORDS, SEED_WORDS, SHINGLE_WORDS):
+        v[:-i] = v[:-i] * np.uint64(0x100000001B3) + shingles[i:]
+    v ^= v >> np.uint64(32)
+    v *= np.uint64(0x9E3779B97F4A7C15)
+    v ^= v >> np.uint64(32)
+    again = np.zeros(len(v), bool)
+    for i in range(1, PERIOD + 1):
+        again[i:] |= v[i:] == v[:-i]
+    v = v >> np.uint64(1) | again.astype(np.uint64) << np.uint64(63)
+    # Whether a seed repeats one before it is known within a stretch from its PERIOD-th position on.
+    at, begin, more = extents(v, doc, MIN_SHINGLES + SHINGLE_WORDS - SEED_WORDS - PERIOD, SEED_WORDS)
+    near = extents(v, doc, RUN_WORDS - SEED_WORDS + 1, SEED_WORDS)[0]
+    taken = np.zeros(len(v), bool)
+    taken[at] = True
+    near = near[~taken[near] & ~again[near]]
+    at = np.concatenate([at, near])
+    begin, more = np.concatenate([begin - PERIOD, near]), np.concatenate([more, np.full(len(near), -1)])
+    # A shorter document has no passage.
+    words = np.searchsorted(doc, doc[at], "right") - np.searchsorted(doc, doc[at])
+    found = words >= MIN_SHINGLES + SHINGLE_WORDS - 1
+    return at[found], begin[found], more[found], v[at[found]]
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, Block]]:
-    """First row and windows of every block of texts, under all hash functions."""
+    """First row and windows of every block of texts."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -131,13 +164,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, Block]]:
             total = total * np.uint64(0x100000001B3) + h[i : i + len(total)]
         total ^= total >> np.uint64(29)
         total *= np.uint64(0xBF58476D1CE4E5B9)
-        found, values = [], []
-        for i, factor in enumerate(FUNCTIONS):
-            v = total * np.uint64(factor)
-            v ^= v >> np.uint64(32)
-            found.append(extents(v, doc))
-            values.append(v[found[-1][0]] & ~np.uint64(7) | np.uint64(i))
-        yield start, Block(total, doc, *map(np.concatenate, zip(*found)), np.concatenate(values))
+        yield start, Block(total, doc, *seeds(total, doc))
         start = end
 
 
@@ -164,7 +191,13 @@ def repeated_values(docs: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for _, block in blocks(part.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(block.values.view(np.int64))], ["value"])
+                value, doc = block.values.view(np.int64), block.doc[block.at]
+                # Stuttering text has the same window all along, of which two are kept.
+                stutter = np.flatnonzero(value < 0)
+                stutter = stutter[np.lexsort((value[stutter], doc[stutter]))]
+                a, b = stutter[:-2], stutter[2:]
+                value = np.delete(value, b[(value[a] == value[b]) & (doc[a] == doc[b])])
+                yield pa.RecordBatch.from_arrays([pa.array(value)], ["value"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(batches, "value long").groupBy("value").count()
     counts = counts.where("count > 1").checkpoint()
@@ -186,10 +219,36 @@ def around(block: Block, at: np.ndarray) -> np.ndarray:
     return rows
 
 
+def first_and_last_repeats(doc: np.ndarray, value: np.ndarray, at: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows without those between repeats close by in a document, and how far each one's repeats go on.
+
+    The first of equal surroundings stays by itself, and the others become one
+    window as long as their passages overlap.
+    """
+    order = np.lexsort((at, value, doc))
+    same = (np.diff(doc[order]) == 0) & (np.diff(value[order]) == 0)
+    some = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
+    factors = np.full(near.shape[1], BASE, np.uint64).cumprod()
+    h = (near[some] * factors).sum(axis=1, dtype=np.uint64) ^ value[some].view(np.uint64)
+    some = some[np.lexsort((at[some], h, doc[some]))]
+    last = np.zeros(len(at), np.int64)
+    keep = np.ones(len(at), bool)
+    if len(some) > 2:
+        a, b = some[:-1], some[1:]
+        close = (doc[a] == doc[b]) & (value[a] == value[b]) & (at[b] - at[a] <= MIN_SHINGLES) & (near[a] == near[b]).all(axis=1)
+        joined = np.r_[False, close[1:] & close[:-1]]  # of b, with the one before it, which is itself a repeat
+        keep[b[joined]] = False
+        starts = np.flatnonzero(~joined)
+        last[b[starts]] = at[b[np.r_[starts[1:], len(b)] - 1]] - at[b[starts]]
+    return np.flatnonzero(keep), last[keep]
+
+
 def surroundings(docs: DataFrame, bits: np.ndarray, parts_of: dict[int, int]) -> DataFrame:
     """Windows with repeated values: ``value``, ``part``, ``doc_id``, ``at`` and the ``near`` shingles.
 
-    The window's own stretches begin at the shingle ``begin`` of these and the ``further`` ones after it.
+    The window's own stretches begin at the shingle ``begin`` of these and the
+    ``further`` ones after it.  The same surroundings follow again and again for
+    ``again`` words.
     """
     shared = docs.sparkSession.sparkContext.broadcast((bits, parts_of))
 
@@ -198,25 +257,30 @@ def surroundings(docs: DataFrame, bits: np.ndarray, parts_of: dict[int, int]) ->
         for part in parts:
             for start, block in blocks(part.column(1)):
                 hit = in_map(bits, block.values)
-                at, value = block.at[hit], block.values[hit].view(np.int64)
+                at, value, more = block.at[hit], block.values[hit].view(np.int64), block.more[hit]
+                near, begin = around(block, at), block.begin[hit] - at + SIDE
+                # In stuttering text only the window's own stretches count, which are the same all along.
+                for i in np.flatnonzero(value < 0):
+                    near[i, : max(begin[i], 0)] = 0
+                    near[i, begin[i] + more[i] + MIN_SHINGLES :] = 0
+                keep, again = first_and_last_repeats(block.doc[at], value, at, near)
+                at, value, more, near, begin = (x[keep] for x in (at, value, more, near, begin))
                 doc = block.doc[at]
                 ids = part.column(0).take(pa.array(start + doc))
-                split = np.fromiter((parts_of.get(v, 1) for v in value.tolist()), np.int64, len(value))
+                split = np.fromiter((parts_of.get(v, 1) for v in value.tolist()), np.int64, len(value)) if parts_of else 1
                 split = pc.fill_null(ids, 0).to_numpy() % split
-                near = pa.py_buffer(around(block, at))
-                near = pa.Array.from_buffers(pa.binary(4 * (2 * SIDE + 1)), len(at), [None, near]).cast(pa.binary())
-                begin, further = block.begin[hit] - at + SIDE, block.more[hit]
+                near = pa.Array.from_buffers(pa.binary(4 * (2 * SIDE + 1)), len(at), [None, pa.py_buffer(near)]).cast(pa.binary())
                 at = at - np.searchsorted(block.doc, doc)
-                split, at, begin, further = (pa.array(x.astype(np.int32)) for x in (split, at, begin, further))
-                columns = [pa.array(value), split, ids, at, near, begin, further]
+                split, at, begin, more, again = (pa.array(x.astype(np.int32)) for x in (split, at, begin, more, again))
+                columns = [pa.array(value), split, ids, at, near, begin, more, again]
                 yield pa.RecordBatch.from_arrays(columns, NAMES)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        batches, "value long, part int, doc_id long, at int, near binary, begin int, further int"
+        batches, "value long, part int, doc_id long, at int, near binary, begin int, further int, again int"
     )
 
 
-NAMES = ["value", "part", "doc_id", "at", "near", "begin", "further"]
+NAMES = ["value", "part", "doc_id", "at", "near", "begin", "further", "again"]
 
 
 #: Shingles out of MIN_SHINGLES that two passages share at the least similarity.
@@ -262,6 +326,41 @@ def overlap(near: np.ndarray, others: np.ndarray) -> tuple[int, int, int] | None
     return best if likely is None else int(likely[best]), int(agree[0]), int(agree[-1])
 
 
+def alike(near: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compare each row of surroundings with the same row of others.
+
+    Returns whether a stretch is alike, its first and last shingle, and which
+    stretches are equal.
+    """
+    n = len(near)
+    found, first, last = np.zeros(n, bool), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    exact = np.zeros((n, MIN_SHINGLES), bool)
+    place = np.arange(near.shape[1])
+    for begin in range(0, n, 4_096):  # these stay in the processor's cache
+        rows = np.arange(begin, min(begin + 4_096, n))
+        a, b = near[rows], others[rows]
+        equal = a == b
+        for shifts in (range(0), range(1, SHIFT + 1)):
+            for i in shifts:
+                equal[:, i:] |= b[:, :-i] == a[:, i:]
+                equal[:, :-i] |= b[:, i:] == a[:, :-i]
+            equal &= a != 0
+            same = np.zeros((len(rows), near.shape[1] + 1), np.uint8)
+            np.cumsum(equal, axis=1, dtype=np.uint8, out=same[:, 1:])
+            counts = same[:, MIN_SHINGLES:] - same[:, :-MIN_SHINGLES]
+            if not shifts:
+                exact[rows] = counts == MIN_SHINGLES
+            enough = counts >= ENOUGH
+            hit = enough.any(axis=1)
+            enough, agree = enough[hit], equal[hit]
+            agree &= place >= enough.argmax(axis=1)[:, None]
+            agree &= place < (near.shape[1] - enough[:, ::-1].argmax(axis=1))[:, None]
+            some = rows[hit]
+            found[some], first[some], last[some] = True, agree.argmax(axis=1), near.shape[1] - 1 - agree[:, ::-1].argmax(axis=1)
+            rows, a, b, equal = rows[~hit], a[~hit], b[~hit], equal[~hit]
+    return found, first, last, exact
+
+
 class Alike:
     """Different windows of one value, and which of them are linked, directly or by others."""
 
@@ -270,14 +369,14 @@ class Alike:
         self.clear()
 
     def clear(self) -> None:
-        self.places: list[tuple[int, int]] = []
+        self.places: list[int] = []
         self.group: list[int] = []  # of each window, the number of its group
         self.groups: dict[int, list[int]] = {}  # windows of each group, the first one gives the number
 
-    def add(self, near: np.ndarray, place: tuple[int, int]) -> list[tuple[int, int, int]]:
+    def add(self, near: np.ndarray, place: int) -> list[tuple[int, int, int]]:
         """Link a window to one of each group that has a window alike.
 
-        Returns that one's number and the first and last shingle.  The first
+        Returns that one's place and the first and last shingle.  The first
         window of each group is tried before the others.
         """
         n, links, joined = len(self.places), [], []
@@ -287,7 +386,7 @@ class Alike:
                     break
                 left = [i for g, all_of in self.groups.items() if g not in joined for i in all_of[1:]]
             while left and (found := overlap(near, self.near[:n] if len(left) == n else self.near[left])):
-                links.append((left[found[0]], *found[1:]))
+                links.append((self.places[left[found[0]]], *found[1:]))
                 joined.append(self.group[left[found[0]]])
                 left = [i for i in left if self.group[i] != joined[-1]]
         if n == len(self.near):
@@ -317,88 +416,129 @@ def stretches(near: np.ndarray) -> np.ndarray:
     return np.where(whole, h | np.uint64(1), np.uint64(0))
 
 
-def exact_links(keys: list[int], at: int, known: dict[int, tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """First word, further shingles, document and its first word for each run of known stretches."""
-    run = None
-    for i, key in enumerate(keys):
-        found = known.get(key) if key else None
-        if run and found == (run[2], run[3] + at - SIDE + i - run[0]):
-            run[1] += 1
+def whole_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows, cut only where the first two columns change."""
+    waiting, key = [], None
+    for part in parts:
+        if not len(part):
             continue
-        if run:
-            yield tuple(run)
-        run = [at - SIDE + i, MIN_SHINGLES - 1, *found] if found else None
-    if run:
-        yield tuple(run)
+        a, b = (part.column(i).to_numpy() for i in range(2))
+        new = np.flatnonzero((np.diff(a) != 0) | (np.diff(b) != 0)) + 1
+        cut = int(new[-1]) if len(new) else 0
+        if waiting and (cut or key != (a[0], b[0])):
+            yield pa.Table.from_batches([*waiting, part[:cut]])
+            waiting = []
+        elif cut:
+            yield pa.Table.from_batches([part[:cut]])
+        waiting.append(part[cut:])
+        key = a[-1], b[-1]
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def near_links(near: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of rows to earlier ones of their group whose passages are alike: row, other, first and last shingle.
+
+    Also returns which stretches each row has in common with the first one of its group.
+    """
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(starts, append=len(group))
+    first_row = np.repeat(starts, sizes)
+    found, first, last, exact = alike(near, near[first_row])
+    # Where all are alike to the first one, or only two are not, nothing is left to compare.
+    found[starts] = True
+    apart = np.logical_and.reduceat(found, starts) | (sizes < 3)
+    found[starts] = False
+    row = np.flatnonzero(found & np.repeat(apart, sizes))
+    links = [np.stack([row, first_row[row], first[row], last[row]], axis=1)]
+    windows, more = Alike(), []
+    for start, size in zip(starts[~apart].tolist(), sizes[~apart].tolist()):
+        windows.clear()
+        seen: dict[bytes, list[tuple[int, int, int]]] = {}  # surroundings equal to earlier ones link like those
+        for i in range(start, start + size):
+            known = near[i].tobytes()
+            links_of = seen.get(known)
+            if links_of is None:
+                links_of = windows.add(near[i], i)
+                if links_of:
+                    seen[known] = links_of
+            more += [(i, *link) for link in links_of]
+    if more:
+        links.append(np.array(more, np.int64))
+    return np.concatenate(links), exact
+
+
+def exact_links(keys: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of stretches that an earlier row of the group has: row, other, first and last shingle.
+
+    ``keys`` has the stretches' hashes, or zeros.  Also returns which of them are the first in their group.
+    """
+    row, i = np.nonzero(keys)
+    order = np.lexsort((row, keys[row, i], group[row]))
+    row, i = row[order], i[order]
+    new = np.r_[True, (np.diff(group[row]) != 0) | (np.diff(keys[row, i]) != 0)][: len(row)]
+    fresh = np.zeros(keys.shape, bool)
+    fresh[row[new], i[new]] = True
+    other = row[np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))]
+    # Equal stretches have their smallest value at the same shingle, so they begin at the same one.
+    row, i, other = row[~new], i[~new], other[~new]
+    order = np.lexsort((i, row))
+    row, i, other = row[order], i[order], other[order]
+    begins = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(other) != 0) | (np.diff(i) != 1)][: len(row)])
+    ends = np.append(begins[1:], len(row))[: len(begins)] - 1
+    return np.stack([row[begins], other[begins], i[begins], i[ends] + MIN_SHINGLES - 1], axis=1), fresh
 
 
 def classes(rows: DataFrame, by: list[str], frequent: dict[int, int]) -> DataFrame:
     """Link windows of one value whose passages are alike, so that all of a class are linked, directly or by others.
 
-    Each is compared with all earlier ones, except those of a class that it is
-    linked to already.  It is also linked to the first windows that have some of
-    its stretches exactly.  Equal stretches have their smallest value at the same
-    shingle, so only a window's own stretches are looked up, each once.  Rows are
-    sorted, so a task only keeps the windows of the value at hand.  Under
-    ``frequent`` values, each different window also has a row without
-    ``other_id``, with its ``near`` shingles and in ``fresh`` the hashes of its
-    stretches that are new to its part, with zeros for the others.
+    Each is compared with the first one of its value, and where some differ from
+    that, with all earlier ones, except those of a class that it is linked to
+    already.  It is also linked to the first windows that have some of its own
+    stretches exactly.  Rows are sorted, so a task only keeps the windows of the
+    values at hand.  Under ``frequent`` values, each different window also has a
+    row without ``other_id``, with its ``near`` shingles and in ``fresh`` the hashes
+    of its stretches that are new to its part, with zeros for the others.
     """
+    values = np.array(sorted(frequent), np.int64)
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, windows = None, Alike()
-        seen: dict[bytes, list[tuple[int, int, int, int]]] = {}  # surroundings equal to earlier ones link like those
-        known: dict[int, tuple[int, int]] = {}  # first document and word of each stretch
-        waiting = None
-        for part in parts:
-            out = []
-            near = part.column(4).to_pylist()
-            hashes = stretches(np.frombuffer(b"".join(near), np.uint32).reshape(-1, 2 * SIDE + 1))
-            begin, further = (part.column(i).to_numpy()[:, None] for i in (5, 6))
-            start = np.arange(hashes.shape[1])
-            hashes[(start < begin) | (start > begin + further)] = 0
-            for value, split, doc_id, at, near, keys in zip(*(c.to_pylist() for c in part.columns[:5]), hashes):
-                if (value, split) != now:
-                    now = value, split
-                    windows.clear()
-                    seen.clear()
-                    known.clear()
-                    waiting = None
-                elif waiting:
-                    # Most values have few windows, so stretches are filed when a second one comes.
-                    first, *place = waiting
-                    known.update((key, (place[0], place[1] - SIDE + i)) for i, key in reversed([*enumerate(first.tolist())]) if key)
-                    waiting = None
-                links = seen.get(near)
-                if links:
-                    out += [(value, split, doc_id, at, None, None, at + start, more, other, place) for start, more, other, place in links]
-                    continue
-                only = not windows.places
-                links = []
-                for i, first, last in windows.add(np.frombuffer(near, np.uint32), (doc_id, at)):
-                    other, place = windows.places[i]
-                    links.append((at + first - SIDE, last - first, other, place + first - SIDE))
-                alike = len(links)
-                fresh = None
-                if only:
-                    waiting = keys, doc_id, at
-                    fresh = keys.tobytes() if value in frequent else None
-                else:
-                    keys = keys.tolist()
-                    new = set(keys).difference(known, (0,))
-                    if len(new) < len(set(keys) - {0}):
-                        within = lambda x: any(x[2] == y[2] and y[0] <= x[0] and x[0] + x[1] <= y[0] + y[1] for y in links[:alike])
-                        links += [x for x in exact_links(keys, at, known) if not within(x)]
-                    if new:
-                        known.update((key, (doc_id, at - SIDE + i)) for i, key in enumerate(keys) if key in new)
-                        if value in frequent:
-                            fresh = np.array([key if key in new else 0 for key in keys], np.uint64).tobytes()
-                if value in frequent:
-                    out.append((value, split, doc_id, at, near, fresh, None, None, None, None))
-                if alike and len(seen) < GROUP:
-                    seen[near] = [(start - at, more, other, place) for start, more, other, place in links]
-                out += [(value, split, doc_id, at, None, None, *link) for link in links]
-            columns = zip(*out) if out else [[]] * len(LINK_NAMES)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, LINK_TYPES)], LINK_NAMES)
+        for part in whole_groups(parts):
+            part = part.combine_chunks()
+            value, split, at, begin, further, again = (part.column(i).to_numpy() for i in (0, 1, 3, 5, 6, 7))
+            doc_id = part.column(2).combine_chunks()
+            near = np.frombuffer(b"".join(part.column(4).to_pylist()), np.uint32).reshape(-1, 2 * SIDE + 1)
+            group = np.cumsum(np.r_[False, (np.diff(value) != 0) | (np.diff(split) != 0)])
+            links, exact = near_links(near, group)
+
+            # Stretches that the first window has too are linked to it above.
+            often = np.isin(value, values)
+            start = np.arange(MIN_SHINGLES)
+            own = (start >= begin[:, None]) & (start <= (begin + further)[:, None])
+            own &= ~exact | often[:, None]
+            some = np.flatnonzero(own.any(axis=1))
+            keys = np.where(own[some], stretches(near[some]), np.uint64(0))
+            more, fresh = exact_links(keys, group[some])
+            more[:, :2] = some[more[:, :2]]
+            links = np.concatenate([links, more])
+
+            row, other, first, last = links.T
+            columns = [
+                pa.array(value[row]), pa.array(split[row]), doc_id.take(pa.array(row)), pa.array(at[row]),
+                pa.nulls(len(row), pa.binary()), pa.nulls(len(row), pa.binary()),
+                pa.array((at[row] + first - SIDE).astype(np.int32)), pa.array((last - first + again[row]).astype(np.int32)),
+                doc_id.take(pa.array(other)), pa.array((at[other] + first - SIDE).astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, LINK_NAMES)
+            if often.any():
+                new = np.zeros((len(near), MIN_SHINGLES), np.uint64)
+                new[some] = np.where(fresh, keys, np.uint64(0))
+                different = {(g, x.tobytes()): i for i, (g, x) in reversed([*enumerate(zip(group.tolist(), near))]) if often[i]}
+                row = np.array(sorted(different.values()))
+                near_of, new_of = ([x[i].tobytes() for i in row] for x in (near, new))
+                columns = [pa.array(value[row]), pa.array(split[row]), doc_id.take(pa.array(row)), pa.array(at[row])]
+                columns += [pa.array(near_of, pa.binary()), pa.array(new_of, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(row), t) for t in LINK_TYPES[6:])], LINK_NAMES)
 
     if by == ["value"]:
         rows = rows.withColumn("part", F.lit(0))
@@ -518,7 +658,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         # The windows of each part of a frequent value are compared with those of the other parts.
         found = found.checkpoint()
         # Exact repeats are linked below, so no stretches are looked up.
-        none = {"begin": F.lit(0), "further": F.lit(-1)}
+        none = {"begin": F.lit(0), "further": F.lit(-1), "again": F.lit(0)}
         again = by_rare_shingles(found.where("near is not null")).withColumns(none)
         again = classes(again, ["value"], {}).select(columns).checkpoint()  # read twice below
         found = found.select(columns).unionAll(again).unionAll(links_between_parts(found))

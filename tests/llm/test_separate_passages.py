@@ -76,3 +76,25 @@ def test_a_frequent_phrase_brings_only_alike_windows_together(spark):
     together = {frozenset((i, j)) for g in groups.values() for i in g for j in g if i < j}
     assert {frozenset((i, 200 + i)) for i in range(10)} <= together
     assert len(together) < 100
+
+
+def test_a_phrase_of_many_texts_brings_no_windows_together(spark):
+    """Texts with a line of thirteen words in common, and two with a changed copy of a passage."""
+    line = [f"line{j}" for j in range(13)]
+    texts = [[*(f"a{i}x{j}" for j in range(60)), *line, *(f"b{i}x{j}" for j in range(60))] for i in range(80)]
+    texts.append([*texts[0][:30], "new", *texts[0][31:]])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    bits, frequent = repeated_passages.repeated_values(docs)
+    windows = repeated_passages.surroundings(docs, bits, frequent)
+    assert {r.doc_id for r in windows.select("doc_id").collect()} == {0, 80}
+    assert {(r.doc_id, r.other_id) for r in repeated_passages.repeated_passages(docs).collect()} == {(0, 80), (80, 0)}
+
+
+def test_stuttering_text_has_few_windows(spark):
+    """Words said over and over, made up for the test: one passage for each text, however long."""
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(60)), *["ha", "ho"] * 2_000, *(f"b{i}x{j}" for j in range(60))]) for i in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bits, frequent = repeated_passages.repeated_values(docs)
+    assert repeated_passages.surroundings(docs, bits, frequent).count() < 100
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {(60, 4_059)} <= {(r.first_word, r.last_word) for r in found if r.doc_id == 1}
