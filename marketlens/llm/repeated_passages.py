@@ -6,7 +6,8 @@ text stands for the SEED_WORDS words that begin there.  Under a hash function, a
 stretches of some length whose smallest value lies at the same position form one
 compact window.  The windows are the nodes of the Cartesian tree over the values.
 Equal stretches have their smallest value at the same place, so passages alike
-have a window's value in common, while texts that only share a phrase do not meet.
+nearly always have a window's value in common (a changed word in fifty: 997 of
+1,000), while texts that only share a phrase do not meet.
 
 Windows that share a value are lined up at it.  Their intervals overlap in a
 passage if enough of the five-word shingles around agree, which is then checked
@@ -34,8 +35,8 @@ MIN_SHINGLES = 46
 SIMILARITY = 0.8
 #: Words of which a window's value is made; whole shingles side by side.
 SEED_WORDS = 3 * SHINGLE_WORDS
-#: Words in a row that two passages alike have in common at least.
-RUN_WORDS = 25
+#: Words in a row that lead two passages to each other for certain; with a few less, they nearly always do.
+RUN_WORDS = 29
 #: A seed that repeats one so few words before it belongs to stuttering text, and comes last in the order of values.
 PERIOD = 4
 #: Shingles kept on both sides of the smallest one: any passage of MIN_SHINGLES around it fits.
@@ -243,6 +244,30 @@ def first_and_last_repeats(doc: np.ndarray, value: np.ndarray, at: np.ndarray, n
     return np.flatnonzero(keep), last[keep]
 
 
+WIDTH = 2 * SIDE + 1
+
+
+def packed(near: np.ndarray, whole: np.ndarray) -> pa.Array:
+    """Surroundings as bytes, with two for each shingle or, in the rows ``whole``, four.
+
+    Two are enough to compare stretches of shingles, but not to tell single ones apart among many windows.
+    """
+    short = np.maximum(near >> np.uint32(16), near != 0).astype(np.uint16)
+    ends = np.cumsum(np.r_[0, np.where(whole, 4 * WIDTH, 2 * WIDTH)]).astype(np.int32)
+    data = short if not whole.any() else b"".join((near if w else short)[i].tobytes() for i, w in enumerate(whole))
+    return pa.Array.from_buffers(pa.binary(), len(near), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """Surroundings from their bytes, one row each."""
+    rows = column.to_pylist()
+    whole = np.fromiter((len(x) == 4 * WIDTH for x in rows), bool, len(rows))
+    near = np.zeros((len(rows), WIDTH), np.uint32)
+    for wide, kind in ((False, np.uint16), (True, np.uint32)):
+        near[whole == wide] = np.frombuffer(b"".join(x for x, w in zip(rows, whole) if w == wide), kind).reshape(-1, WIDTH)
+    return near
+
+
 def surroundings(docs: DataFrame, bits: np.ndarray, parts_of: dict[int, int]) -> DataFrame:
     """Windows with repeated values: ``value``, ``part``, ``doc_id``, ``at`` and the ``near`` shingles.
 
@@ -269,7 +294,7 @@ def surroundings(docs: DataFrame, bits: np.ndarray, parts_of: dict[int, int]) ->
                 ids = part.column(0).take(pa.array(start + doc))
                 split = np.fromiter((parts_of.get(v, 1) for v in value.tolist()), np.int64, len(value)) if parts_of else 1
                 split = pc.fill_null(ids, 0).to_numpy() % split
-                near = pa.Array.from_buffers(pa.binary(4 * (2 * SIDE + 1)), len(at), [None, pa.py_buffer(near)]).cast(pa.binary())
+                near = packed(near, np.isin(value, [*parts_of]))
                 at = at - np.searchsorted(block.doc, doc)
                 split, at, begin, more, again = (pa.array(x.astype(np.int32)) for x in (split, at, begin, more, again))
                 columns = [pa.array(value), split, ids, at, near, begin, more, again]
@@ -507,7 +532,7 @@ def classes(rows: DataFrame, by: list[str], frequent: dict[int, int]) -> DataFra
             part = part.combine_chunks()
             value, split, at, begin, further, again = (part.column(i).to_numpy() for i in (0, 1, 3, 5, 6, 7))
             doc_id = part.column(2).combine_chunks()
-            near = np.frombuffer(b"".join(part.column(4).to_pylist()), np.uint32).reshape(-1, 2 * SIDE + 1)
+            near = unpacked(part.column(4))
             group = np.cumsum(np.r_[False, (np.diff(value) != 0) | (np.diff(split) != 0)])
             links, exact = near_links(near, group)
 

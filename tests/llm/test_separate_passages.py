@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import repeated_passages
@@ -98,3 +99,17 @@ def test_stuttering_text_has_few_windows(spark):
     assert repeated_passages.surroundings(docs, bits, frequent).count() < 100
     found = repeated_passages.repeated_passages(docs).collect()
     assert {(60, 4_059)} <= {(r.first_word, r.last_word) for r in found if r.doc_id == 1}
+
+
+def test_passages_with_a_changed_word_share_a_window():
+    """Passages of fifty words with one changed, each within other text."""
+    rng, found = np.random.default_rng(1), 0
+    for i in range(500):
+        texts = rng.integers(1, 1 << 40, (2, 150))
+        texts[1, 50:100] = texts[0, 50:100]
+        texts[1, 50 + i % 50] = 7
+        texts = pa.array([" ".join(map(str, words)) for words in texts.tolist()])
+        [(_, block)] = repeated_passages.blocks(texts)
+        first, second = (set(block.values[block.doc[block.at] == n].tolist()) for n in range(2))
+        found += bool(first & second)
+    assert found >= 490
