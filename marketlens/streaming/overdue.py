@@ -1,33 +1,31 @@
 """Orders reported as soon as their estimated delivery date passes undelivered.
 
-The clock of the stream is the latest purchase read so far.  It is the stream's
-watermark, and every open order sets a timer in the stream's state for its estimate,
-so it is reported without waiting for another row of it.  Its state is dropped
-then.  Orders delivered in time, or read when their estimate has already passed,
-never enter the state.
-
-Spark drops rows behind the watermark, but an order may arrive months late.  So each
-order row sends its purchase time ahead in a row of its own, which only moves the
-watermark, and follows without a time that could be late.
+The clock of the stream is the latest purchase read so far, which is its watermark.
+An open order waits in the stream's state as a group whose event time is its
+estimate.  When the watermark passes that time, Spark hands the group on and drops
+its state, without waiting for another row of the order.
+
+An order may arrive months late, when the clock has already passed its estimate, and
+Spark drops such rows from the state.  So each batch's own orders are also compared
+with the clock directly, and an order is only stored if it was not reported before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marketlens.operators.ordering import stored
+from marketlens.operators.profiling import one_row
 from marketlens.sources import schemas
 from marketlens.sources.storage import VersionedTable, output_root
 from marketlens.streaming.jobs import _keep_running, _run, stream_table
 
 COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date")
 OVERDUE = T.StructType([schemas.ORDERS[c] for c in COLUMNS])
+CLOCK = T.StructType([T.StructField("clock", T.TimestampNTZType())])
 
 OVERDUE_ORDERS_SQL = """
 SELECT DISTINCT order_id, customer_id, order_status, order_purchase_timestamp, order_estimated_delivery_date
@@ -38,52 +36,40 @@ WHERE order_status NOT IN ('canceled', 'unavailable')
 """
 
 
-def _millis(c: str) -> Column:
-    """Milliseconds since 1970 of a time without a zone, rounded up."""
-    return F.expr(f"CAST(ceil(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c}) / 1000D) AS BIGINT)")
-
-
-def _report(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report an order whose estimate lies behind the watermark; else wait for its timer."""
-    if state.hasTimedOut:
-        order = pd.DataFrame([state.get], columns=[*COLUMNS])
-        state.remove()
-        yield order
-        return
-    order = next(iter(rows)).iloc[:1]
-    for _ in rows:  # repeated rows
-        pass
-    due = int(order["due"].iloc[0])
-    if due < state.getCurrentWatermarkMs():
-        yield order[[*COLUMNS]]
-    else:
-        if not state.exists:
-            state.update(tuple(order[[*COLUMNS]].astype(object).iloc[0]))
-        # A timer must lie after the watermark.
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+def _instant(c: str) -> Column:
+    """A time without a zone as an event time, whatever the session's time zone."""
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c}))")
 
 
 def _overdue_queries(spark: SparkSession, path: str, root: str, max_files: int | None):
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
-    open_ = ~F.col("order_status").isin("canceled", "unavailable") & F.coalesce(late, F.lit(True))
-    clock = F.timestamp_millis(_millis("order_purchase_timestamp"))
-    times = F.when(open_, F.array(clock, F.lit(None))).otherwise(F.array(clock))
-    orders = (
-        stream_table(spark, path, "market_orders", max_files)
-        .select(*COLUMNS, _millis("order_estimated_delivery_date").alias("due"), F.explode(times).alias("clock"))
-        .withWatermark("clock", "0 seconds")
-        .where("clock IS NULL")
-        .groupBy("order_id")
-        .applyInPandasWithState(_report, OVERDUE, OVERDUE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    is_open = ~F.col("order_status").isin("canceled", "unavailable") & F.coalesce(late, F.lit(True))
+    orders = stream_table(spark, path, "market_orders", max_files)
+    # Purchases move the watermark and go no further: none lies before the year 1.
+    clock = orders.select(_instant("order_purchase_timestamp").alias("passes"), *COLUMNS).withWatermark("passes", "0 seconds")
+    clock = clock.where("passes < TIMESTAMP'0001-01-01 00:00:00'")
+    # An order is overdue when the clock is after its estimate, not at it.
+    due = _instant("order_estimated_delivery_date") + F.expr("INTERVAL '0.000001' SECOND")
+    waiting = clock.union(orders.where(is_open).select(due.alias("passes"), *COLUMNS))
+    passed = waiting.groupBy("passes", *COLUMNS).count().select(*COLUMNS)
+    # Of other orders only the purchase is needed, for the clock.
+    arrived = orders.select(*[
+        c if c == "order_purchase_timestamp" else F.when(is_open, F.col(c)).alias(c) for c in COLUMNS
+    ])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # A row repeated after its order was reported is the only way to report it again.
-        reported = _stored(batch.sparkSession, root)
-        new = batch.join(reported.all_versions().select("order_id"), "order_id", "left_anti")
-        reported.write_version(new, batch_id + 1)
-
-    return [(orders, append, f"{root}/checkpoints/overdue", "append")]
+        spark = batch.sparkSession
+        clocks = VersionedTable(spark, f"{root}/clock", CLOCK)
+        reported = _stored(spark, root)
+        with stored(batch) as rows:
+            read = rows.select(F.col("order_purchase_timestamp").alias("clock")).union(clocks.latest_or_empty())
+            clocks.write_version(read.agg(F.max("clock").alias("clock")), batch_id + 1)
+            overdue = one_row(rows, clocks.latest()).where("order_estimated_delivery_date < clock").dropDuplicates(["order_id"])
+            before = reported.all_versions().select("order_id")
+            new = overdue.join(before, overdue["order_id"].eqNullSafe(before["order_id"]), "left_anti")
+            reported.write_version(new, batch_id + 1)
+
+    return [(passed.union(arrived), append, f"{root}/checkpoints/overdue", "append")]
 
 
 def _stored(spark: SparkSession, root: str) -> VersionedTable:
