@@ -34,6 +34,8 @@ _ID = "_ml_id"
 _PART = "_ml_part"
 _OFFSET = "_ml_offset"
 _TOTAL = "_ml_total"
+#: Ids are long hexadecimal texts, which Spark's default for Parquet hardly shrinks.
+COMPRESSION = "zstd"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -62,7 +64,7 @@ def _write_aside(df: DataFrame):
     when the application ends; returns its file system and path."""
     spark = df.sparkSession
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/marketlens-stable/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder, compression=COMPRESSION)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.deleteOnExit(path)

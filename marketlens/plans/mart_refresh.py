@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.ordering import COMPRESSION, stored
 from marketlens.plans.marts import MART_COLUMNS, order_master
 from marketlens.sources.storage import VersionedTable
 from marketlens.sources.tables import Marketplace
@@ -93,17 +94,13 @@ class StoredOrderMaster:
             if months or not self.manifests.versions():
                 self._commit(months)
             return self._report(months, changed)
-        now = {r.order_month: r for r in month_fingerprints(mart).collect()}
-        same = {m for m in now if m in before and before[m][2:] == now[m][1:]}
-        changed = [m for m in now if m not in same]
-        months = {m: before[m] for m in same}
-        if changed:
-            # The months' first and last moments bound the orders that are read again.
-            bought = F.col("order_purchase_timestamp")
-            few = mart.where(F.col("order_month").isin(changed)).where(
-                (bought >= F.lit(min(changed))) & (bought < F.add_months(F.lit(max(changed)), 1).cast("timestamp_ntz"))
-            )
-            months |= self._write(few)
+        with stored(mart) as built:  # once, for the comparison and for the months to write
+            now = {r.order_month: r for r in month_fingerprints(built).collect()}
+            same = {m for m in now if m in before and before[m][2:] == now[m][1:]}
+            changed = [m for m in now if m not in same]
+            months = {m: before[m] for m in same}
+            if changed:
+                months |= self._write(built.where(F.col("order_month").isin(changed)))
         if changed or before.keys() != now.keys():
             self._commit(months)
         return self._report(months, changed)
@@ -112,7 +109,7 @@ class StoredOrderMaster:
         """Store rows as a new write and return its manifest rows by month."""
         written = uuid.uuid4().hex
         rows = mart.withColumn("written", F.lit(written)).repartition("order_month", F.pmod(F.hash("order_id"), F.lit(FILES)))
-        rows.write.partitionBy("order_month", "written").mode("append").parquet(self.rows)
+        rows.write.partitionBy("order_month", "written").mode("append").parquet(self.rows, compression=COMPRESSION)
         # What was written counts, should the tables have changed in between.
         schema = T.StructType([*mart.schema.fields, T.StructField("written", T.StringType())])
         stored = self.spark.read.schema(schema).parquet(self.rows).where(F.col("written") == written)

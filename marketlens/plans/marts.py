@@ -34,23 +34,22 @@ def order_master(t: Marketplace, one_review_per_order: bool = False) -> DataFram
     review (then lowest review id), so a second review no longer repeats the
     item's revenue.
     """
-    orders = t.distinct(
-        "market_orders", "customer_id", "order_status", "order_purchase_timestamp",
+    # Join each side to its dimensions while its rows are still narrow, then
+    # meet on order_id.  Repeated rows are removed where the rows are moved by
+    # order_id anyway, so each table is moved once for each key it is joined by.
+    items = t.items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    items = items.join(english_category(t), "product_id").join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    people = t.distinct("customers", "customer_unique_id", "customer_state", "customer_city")
+    orders = t.orders.select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
-    )
-    items = t.distinct("order_items", "product_id", "seller_id", "price", "freight_value")
+    ).join(people, "customer_id")
     if one_review_per_order:
         reviews = first_review_scores(t)
     else:
-        reviews = t.distinct("order_reviews", "review_score").select("order_id", "review_score")
-    people = t.distinct("customers", "customer_unique_id", "customer_state", "customer_city")
-    # Join each side to its dimensions while its rows are still narrow, then
-    # meet on order_id: the joins on order_id share one partitioning, and
-    # the rows multiplied by reviews are never shuffled again.
-    items = items.join(english_category(t), "product_id").join(
-        t.sellers.select("seller_id", "seller_state"), "seller_id"
-    )
-    orders = orders.join(people, "customer_id")
+        reviews = t.once("order_reviews", t.reviews.select("review_id", "order_id", "review_score"), "order_id")
+        reviews = reviews.select("order_id", "review_score")
+    items, orders = t.once("order_items", items, "order_id"), t.once("market_orders", orders, "order_id")
     rows = items.join(orders, "order_id").join(reviews, "order_id", "left")
     buy = F.col("order_purchase_timestamp")
     return rows.select(

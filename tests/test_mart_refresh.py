@@ -66,6 +66,17 @@ def test_first_refresh_builds_the_mart_once(spark, sf0001, scratch_dir, monkeypa
     assert len(compared) == 1 and compared[0].inputFiles()[0].startswith(f"file://{scratch_dir}")
 
 
+def test_a_later_refresh_builds_the_mart_once(spark, sf0001, scratch_dir, monkeypatch):
+    t = Marketplace.from_path(spark, sf0001)
+    stored = mart_refresh.StoredOrderMaster(spark, scratch_dir)
+    stored.refresh(with_orders(t, lambda o: o.where("order_purchase_timestamp < '2021-03-01'")))
+    read = []
+    monkeypatch.setattr(mart_refresh, "month_fingerprints", lambda m, f=mart_refresh.month_fingerprints: read.extend(m.inputFiles()) or f(m))
+    assert changed(stored.refresh(t))
+    # Months are compared, and those that changed written, from rows built before.
+    assert read and not any(f"{sf0001}/" in file for file in read)
+
+
 def test_a_filter_on_the_month_reads_only_that_month(spark, sf0001, scratch_dir):
     stored = mart_refresh.StoredOrderMaster(spark, scratch_dir)
     stored.refresh(Marketplace.from_path(spark, sf0001))
