@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.ordering import stable
+from marketlens.operators.ordering import COMPRESSION, stable
 from marketlens.operators.profiling import count_where, missing_from, one_row
 from marketlens.plans.customers import customer_segments, cohort_retention_mart
 from marketlens.plans.marts import order_master
@@ -190,23 +190,31 @@ def split_rows(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     non-NULL customer or seller state is not two characters.  Quarantined rows
     name the rules they break in ``_ml_rules``.
 
-    Broken rows are rare, so conflicting keys are found first and stored;
-    the table itself is then shuffled once, to remove repeated rows.
+    Most keys occur once.  A hash of each key is counted first, which moves
+    little, and only rows whose hash repeats are compared with each other.
     """
     _, key = schemas.TABLES[name]
-    checks = _value_rules(name)
-    marked = df.withColumn("_ml_conflict", F.lit(False))
-    if key:
-        shared = stable(conflicting_keys(name, df)).withColumn("_ml_shared", F.lit(True))
-        checks.append(("conflicting_key", F.col("_ml_conflict")))
-        same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(shared[k]) for k in key])
-        marked = df.join(shared, same, "left").select(
-            *[df[c] for c in df.columns], F.coalesce("_ml_shared", F.lit(False)).alias("_ml_conflict")
-        )
-    broken = F.array_compact(F.array(*[F.when(c, F.lit(rule)) for rule, c in checks])) if checks else F.array()
-    marked = marked.select(*df.columns, broken.cast("array<string>").alias("_ml_rules"))
-    good = marked.where(F.size("_ml_rules") == 0).select(*df.columns).distinct()
-    return good, marked.where(F.size("_ml_rules") > 0).distinct()
+    if key is None:
+        good, broken = _marked(name, df, F.lit(False))
+        return good.distinct(), broken.distinct()
+    hashed = df.withColumn("_ml_hash", F.xxhash64(*key))
+    repeats = stable(hashed.groupBy("_ml_hash").count().where("count > 1").select("_ml_hash"))
+    good, broken = _marked(name, hashed.join(repeats, "_ml_hash", "left_anti").select(*df.columns), F.lit(False))
+    again = stable(hashed.join(repeats, "_ml_hash", "left_semi").select(*df.columns).distinct())
+    shared = stable(conflicting_keys(name, again)).withColumn("_ml_shared", F.lit(True))
+    same = reduce(lambda a, b: a & b, [again[k].eqNullSafe(shared[k]) for k in key])
+    again = again.join(shared, same, "left").select(*[again[c] for c in df.columns], "_ml_shared")
+    good_again, broken_again = _marked(name, again, F.coalesce("_ml_shared", F.lit(False)))
+    return good.unionByName(good_again), broken.unionByName(broken_again)
+
+
+def _marked(name: str, df: DataFrame, conflict: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows that break no rule, and the others with the rules they break in ``_ml_rules``."""
+    columns = schemas.TABLES[name][0].fieldNames()
+    checks = [*_value_rules(name), ("conflicting_key", conflict)]
+    broken = F.array_compact(F.array(*[F.when(c, F.lit(rule)) for rule, c in checks]))
+    marked = df.select(*columns, broken.cast("array<string>").alias("_ml_rules"))
+    return marked.where(F.size("_ml_rules") == 0).select(*columns), marked.where(F.size("_ml_rules") > 0)
 
 
 #: Stored order of tables that are often filtered: each file, and each part of it,
@@ -224,7 +232,7 @@ def store_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
     """Write one table to ``folder``, in its stored order, and return it read back."""
     if name in SORTED_BY:
         rows = rows.repartitionByRange(*SORTED_BY[name]).sortWithinPartitions(*SORTED_BY[name])
-    rows.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    rows.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet", compression=COMPRESSION)
     return read_table(rows.sparkSession, folder, name)
 
 
@@ -332,7 +340,7 @@ def write_marts(t: Marketplace, folder: str, as_of=None) -> dict[str, list[str]]
         mart = builders[name]()
         spark, path = mart.sparkSession, f"{folder}/{name}.parquet"
         by = ["order_year"] if name == "order_master" else []
-        mart.write.partitionBy(*by).parquet(path)
+        mart.write.partitionBy(*by).parquet(path, compression=COMPRESSION)
         if by and spark.read.schema(mart.schema).parquet(path).isEmpty():
             # A partitioned write of no rows leaves no file that tells the columns.
             spark.createDataFrame([], mart.schema).write.mode("append").parquet(path)

@@ -55,7 +55,11 @@ def compare(name: str, records: DataFrame, stored: DataFrame) -> Arrivals:
     """Validate new records by themselves, then tell which of them are new or differ."""
     records = stable(records)
     good, broken = map(stable, warehouse.split_rows(name, records))
-    known = stored.join(good, _equal(stored, good, _key(name)), "left_semi")
+    # Few stored rows have a key that arrived, so a hash of the key finds those to compare.
+    key = F.xxhash64(*_key(name)).alias("_ml_hash")
+    met = stable(stored.select(key).join(good.select(key), "_ml_hash", "left_semi").distinct())
+    likely = stored.select("*", key).join(met, "_ml_hash", "left_semi").drop("_ml_hash")
+    known = likely.join(good, _equal(likely, good, _key(name)), "left_semi")
     known = stable(known.withColumn("_ml_known", F.lit(True)))  # at most as many rows as arrived
     same = _equal(good, known, good.columns)
     change = F.when(known["_ml_known"].isNull(), INSERTED).when(same, UNCHANGED).otherwise(REPLACED)
@@ -68,7 +72,7 @@ def compare(name: str, records: DataFrame, stored: DataFrame) -> Arrivals:
 def merged(name: str, stored: DataFrame, arrived: Arrivals) -> DataFrame:
     """The stored rows with those that arrived added or put in their place."""
     if arrived.changes.get(REPLACED):
-        replaced = arrived.rows.where(F.col("_ml_change") == REPLACED)
+        replaced = stable(arrived.rows.where(F.col("_ml_change") == REPLACED).select(*_key(name)))
         stored = stored.join(replaced, _equal(stored, replaced, _key(name)), "left_anti")
     return stored.unionByName(arrived.rows.where(F.col("_ml_change") != UNCHANGED).drop("_ml_change"))
 
@@ -113,7 +117,7 @@ def update_warehouse(spark: SparkSession, target: str, records: Mapping[str, Dat
         kept.unionByName(new_broken).write.parquet(f"{folder}/quarantine")
         marts = VersionedFolder(spark, f"{folder}/{MARTS}")
         mart_folder = marts.begin()
-        columns = warehouse.write_marts(Marketplace.from_path(spark, folder), mart_folder)
+        columns = warehouse.write_marts(Marketplace.from_path(spark, folder, unique=True), mart_folder)
         marts.commit(mart_folder)
         versions.commit(folder)
         warehouse.register_marts(spark, mart_folder, columns)

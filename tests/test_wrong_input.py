@@ -59,6 +59,15 @@ def test_rows_to_quarantine(spark):
     assert found == [("", "null_key"), ("c2", "conflicting_key"), ("c2", "conflicting_key"), ("c4", "customer_state_length")]
 
 
+def test_rows_with_a_key_of_their_own_are_not_moved(spark, sf0001):
+    from marketlens.sources.tables import read_table
+
+    good, _ = warehouse.split_rows("market_orders", read_table(spark, sf0001, "market_orders"))
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert good.count() == good.select("order_id").distinct().count() > 0
+
+
 def test_one_person_with_half_of_all_orders(spark, sf0001):
     """The join by person may be split, as the aggregation has its own shuffle."""
     from marketlens.sources.tables import Marketplace
